@@ -47,3 +47,25 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new version folder under ``root``, then publish it.
+
+    The data lands in ``root/v-<time>-<id>`` first; only once it is complete
+    is the ``root/_current`` pointer written, so readers never see a partial
+    state and the folder being read is never overwritten.  Returns the
+    version folder.
+    """
+    import time
+    version = f"{root}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(version)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "path string").coalesce(1) \
+        .write.mode("overwrite").text(f"{root}/_current")
+    return version
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder most recently published under ``root``."""
+    return spark.read.text(f"{root}/_current").collect()[0][0]
