@@ -2,5 +2,6 @@
 
 from lakesync.functions.columns import (
     canonical, dotted, full_match, has_map, is_prefix, java_trim, map_has_key, parent_path,
+    strip_fields,
     path_prefixes, strip_whitespace, validate_regex,
 )

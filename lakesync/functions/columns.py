@@ -112,3 +112,26 @@ def has_map(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.StructType):
         return any(has_map(f.dataType) for f in dtype.fields)
     return False
+
+
+def strip_fields(col: Column, dtype: T.DataType, paths) -> tuple[Column, T.DataType]:
+    """Rebuild a struct without the dotted field ``paths``; absent paths are ignored.
+
+    The result is a plain ``struct(...)`` expression, which stays small where
+    chained ``dropFields`` calls would grow the generated code.
+    """
+    paths = list(paths)
+    if not paths or not isinstance(dtype, T.StructType):
+        return col, dtype
+    drop = {p for p in paths if "." not in p}
+    cols, fields = [], []
+    for f in dtype.fields:
+        if f.name in drop:
+            continue
+        sub = [p.split(".", 1)[1] for p in paths if p.startswith(f.name + ".")]
+        c, t = strip_fields(col[f.name], f.dataType, sub) if sub else (col[f.name], f.dataType)
+        cols.append(c.alias(f.name))
+        fields.append(T.StructField(f.name, t))
+    if not cols:
+        return F.lit(None).cast("struct<>"), T.StructType([])
+    return F.when(col.isNotNull(), F.struct(*cols)), T.StructType(fields)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions import canonical, has_map
+from lakesync.functions import canonical, has_map, strip_fields
 
 CREATE_ONLY = "CREATE_ONLY"
 CREATE_AND_OVERWRITE = "CREATE_AND_OVERWRITE"
@@ -54,14 +54,16 @@ WORK_ACTIONS = (CREATE, OVERWRITE, REMOVE)
 
 
 def side_by_side(source: DataFrame, target: DataFrame, key: Sequence[str],
-                 conflicts: str = "drop") -> DataFrame:
+                 conflicts: str = "drop", ignore: Sequence[str] = ()) -> DataFrame:
     """One row per key present on either side.
 
     Columns: the key, ``source`` and ``target`` (the payload struct of each
     side, null where absent), ``_s_cmp`` and ``_t_cmp`` (their comparable
     form, maps as sorted entries) and ``conflict`` (true when a side holds two
-    different rows for the key).  ``conflicts`` is ``"drop"`` to leave such
-    keys out, or ``"keep"`` to return them flagged.
+    different rows for the key).  ``_s_cmp`` and ``_t_cmp`` leave out the
+    dotted ``ignore`` paths, so they compare what a change check compares.
+    ``conflicts`` is ``"drop"`` to leave such keys out, or ``"keep"`` to
+    return them flagged.
     """
     key = list(key)
     payload_cols = [c for c in source.columns if c not in key]
@@ -84,15 +86,21 @@ def side_by_side(source: DataFrame, target: DataFrame, key: Sequence[str],
         pay_type = both.schema["_pay"].dataType
         cmp = canonical(F.col("_pay"), pay_type)
         s_cmp, t_cmp = F.when(is_src, cmp), F.when(~is_src, cmp)
-        aggs += [F.min(s_cmp).alias("_s_cmp"), F.max(s_cmp).alias("_s_hi"),
-                 F.min(t_cmp).alias("_t_cmp"), F.max(t_cmp).alias("_t_hi")]
+        aggs += [F.min(s_cmp).alias("_s_lo"), F.max(s_cmp).alias("_s_hi"),
+                 F.min(t_cmp).alias("_t_lo"), F.max(t_cmp).alias("_t_hi")]
+        if ignore:
+            stripped, stripped_type = strip_fields(F.col("_pay"), pay_type, ignore)
+            cmp2 = canonical(stripped, stripped_type)
+            aggs += [F.min(F.when(is_src, cmp2)).alias("_s_cmp"), F.min(F.when(~is_src, cmp2)).alias("_t_cmp")]
         if has_map(pay_type):
             aggs += [F.min_by("_pay", s_cmp).alias("source"), F.min_by("_pay", t_cmp).alias("target")]
     grouped = both.groupBy(*key).agg(*aggs)
     if payload_cols:
-        conflict = ~(F.col("_s_cmp").eqNullSafe(F.col("_s_hi")) & F.col("_t_cmp").eqNullSafe(F.col("_t_hi")))
+        conflict = ~(F.col("_s_lo").eqNullSafe(F.col("_s_hi")) & F.col("_t_lo").eqNullSafe(F.col("_t_hi")))
         if "source" not in grouped.columns:
-            grouped = grouped.withColumn("source", F.col("_s_cmp")).withColumn("target", F.col("_t_cmp"))
+            grouped = grouped.withColumn("source", F.col("_s_lo")).withColumn("target", F.col("_t_lo"))
+        if "_s_cmp" not in grouped.columns:
+            grouped = grouped.withColumn("_s_cmp", F.col("_s_lo")).withColumn("_t_cmp", F.col("_t_lo"))
     else:
         conflict = F.lit(False)
         grouped = grouped.withColumn("source", F.when(F.col("_s_n") > 0, F.struct())) \
@@ -124,15 +132,13 @@ def _equal_types(a: T.DataType, b: T.DataType) -> bool:
     return a.simpleString() == b.simpleString()
 
 
-def payload_unchanged(ignore: Sequence[str] = ()) -> Column:
-    """True when both sides' payloads are equal once ``ignore`` paths are dropped.
+def payload_unchanged() -> Column:
+    """True when both sides' comparable payloads are equal.
 
-    Maps compare without order, arrays with order; absent paths are ignored.
+    Maps compare without order, arrays with order; ignored paths were left
+    out by ``side_by_side``.
     """
-    s, t = F.col("_s_cmp"), F.col("_t_cmp")
-    if ignore:
-        s, t = s.dropFields(*ignore), t.dropFields(*ignore)
-    return s.eqNullSafe(t)
+    return F.col("_s_cmp").eqNullSafe(F.col("_t_cmp"))
 
 
 def diff(source: DataFrame, target: DataFrame, key: Sequence[str],
@@ -154,7 +160,7 @@ def diff(source: DataFrame, target: DataFrame, key: Sequence[str],
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}")
-    sbs = side_by_side(source, target, key, conflicts)
+    sbs = side_by_side(source, target, key, conflicts, ignore if diff_only else ())
     s_in, t_in = F.col("source").isNotNull(), F.col("target").isNotNull()
     both_action = SKIP if strategy == CREATE_ONLY else (CREATE if edge else OVERWRITE)
     target_only = REMOVE if strategy == REPLICATE else SKIP_AND_SKIP_CHILDREN
@@ -166,7 +172,7 @@ def diff(source: DataFrame, target: DataFrame, key: Sequence[str],
         action = action.when(~F.coalesce(scope, F.lit(False)), F.lit(SKIP_AND_SKIP_CHILDREN))
     if not edge:
         if unchanged is None and diff_only:
-            unchanged = payload_unchanged(ignore)
+            unchanged = payload_unchanged()
         if unchanged is not None:
             action = action.when(s_in & t_in & F.coalesce(unchanged, F.lit(False)),
                                  F.lit(SKIP_NOT_MODIFIED))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions import canonical
+from lakesync.functions import canonical, strip_fields
 
 
 def _has_path(dtype: T.DataType, parts: list[str]) -> bool:
@@ -39,7 +39,6 @@ def canonicalize_records(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame
             continue
         col, dtype = F.col(f.name), f.dataType
         if f.name in nested:
-            col = col.dropFields(*nested[f.name])
-            dtype = df.select(col.alias("x")).schema["x"].dataType
+            col, dtype = strip_fields(col, dtype, nested[f.name])
         cols.append(canonical(col, dtype).alias(f.name))
     return df.select(*cols)
