@@ -107,3 +107,23 @@ def apply_table_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     L = listings(spark, base_dir)
     plan = table_plan(spark, base_dir, conflicts="keep")
     return parse_table_text(D.apply_diff(table_rows(L, TARGET), plan, TABLE_KEY))
+
+
+def load_snapshot(spark: SparkSession, base_dir: str, side: str = SOURCE, out_dir: str | None = None) -> DataFrame:
+    """Publish a clean keyed snapshot of one side's raw table listing.
+
+    The listing is read with its declared schema.  Repeated rows count once;
+    keys that still hold different rows are quarantined (written with the
+    reason ``conflicting rows``) and left out.  The snapshot goes to a new
+    version folder that is published last, and is returned as read back.
+    """
+    from lakesync.session import new_run_dir, publish
+    L = listings(spark, base_dir)
+    rows = table_rows(L, side)
+    clean, conflicting = D.distinct_keyed(rows, TABLE_KEY)
+    out_dir = out_dir or new_run_dir(spark, "snapshot")
+    quarantined = D.rows_of_keys(rows, conflicting, TABLE_KEY).distinct() \
+        .withColumn("reason", F.lit("conflicting rows"))
+    quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    snap = parse_table_text(clean).select(F.lit(side).alias("side"), *clean.columns)
+    return spark.read.parquet(publish(snap, f"{out_dir}/tables"))
