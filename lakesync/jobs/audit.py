@@ -16,12 +16,15 @@ from lakesync.session import new_run_dir
 from lakesync.sources import identifiers as IDS
 from lakesync.sources.version_state import read_version_state, write_version_state
 
-PATH = F.from_json(F.col("namespace"), "array<string>")
+def path_col():
+    """The ``namespace`` JSON text parsed into a path array."""
+    return F.from_json(F.col("namespace"), "array<string>")
+
 INITIAL_ATTRIBUTE = "InitialAttribute_"
 
 
 def _keys(L, table: str, side: str, kind: str | None = None):
-    df = L.raw(table, side).select("catalog", PATH.alias("namespace"), "name")
+    df = L.raw(table, side).select("catalog", path_col().alias("namespace"), "name")
     return df if kind is None else df.select(F.lit(kind).alias("kind"), "*")
 
 
@@ -101,7 +104,7 @@ def audit_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     base = (L.catalogs(SOURCE).select(F.col("name").alias("catalog"),
                                       F.col("properties")["default-base-location"].alias("_base"))
             .groupBy("catalog").agg(F.max("_base").alias("_base")))
-    rows = [L.raw(t, SOURCE).select(F.lit(k).alias("kind"), "catalog", PATH.alias("namespace"), "name", "location")
+    rows = [L.raw(t, SOURCE).select(F.lit(k).alias("kind"), "catalog", path_col().alias("namespace"), "name", "location")
             for t, k in (("deploy_tables", "table"), ("deploy_views", "view"))]
     ent = rows[0].unionByName(rows[1]).distinct()
     expected = F.concat(F.col("_base"), F.lit("/"), F.array_join(F.concat("namespace", F.array("name")), "/"))
@@ -121,11 +124,11 @@ def verify_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     L = listings(spark, base_dir)
     def ns(side):
         return L.raw("deploy_namespaces", side).select("catalog", "namespace", "properties").distinct() \
-            .select("catalog", PATH.alias("namespace"), F.from_json("properties", "map<string,string>")
+            .select("catalog", path_col().alias("namespace"), F.from_json("properties", "map<string,string>")
                     .alias("properties"))
     def tb(side):
         return L.raw("deploy_tables", side).select("catalog", "namespace", "name", "location", "properties") \
-            .distinct().select("catalog", PATH.alias("namespace"), "name", "location",
+            .distinct().select("catalog", path_col().alias("namespace"), "name", "location",
                                F.from_json("properties", "map<string,string>").alias("properties"))
     n = P.verify_entities(ns(SOURCE), ns(TARGET), NAMESPACE_KEY, INITIAL_ATTRIBUTE) \
         .select(F.lit("namespace").alias("kind"), "catalog", "namespace",
@@ -145,7 +148,7 @@ def property_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _source_identifiers(L) -> DataFrame:
     return L.raw("deploy_tables", SOURCE).select(
-        "catalog", dotted(PATH, F.col("name")).alias("table_identifier")).distinct()
+        "catalog", dotted(path_col(), F.col("name")).alias("table_identifier")).distinct()
 
 
 def stale_version_tags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +171,7 @@ def latest_version_state(spark: SparkSession, base_dir: str, out_dir: str | None
     """Merge the source's current table tags into the stored state and save it as CSV."""
     L = listings(spark, base_dir)
     updates = L.raw("deploy_tables", SOURCE).where(F.col("etag").isNotNull()).select(
-        "catalog", dotted(PATH, F.col("name")).alias("table_identifier"), "etag").distinct()
+        "catalog", dotted(path_col(), F.col("name")).alias("table_identifier"), "etag").distinct()
     merged = merge_tags(L.sync_tags(), updates)
     path = f"{out_dir or new_run_dir(spark, 'version_state')}/tags.csv"
     write_version_state(merged, path)
@@ -192,13 +195,13 @@ def lookup_entities(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("kind"), "catalog", "namespace",
         F.when(op.isin("table_exists", "fetch_table"), F.col("name")).alias("name")) \
         .where(F.col("kind").isNotNull()).distinct()
-    tb = (L.raw("deploy_tables", SOURCE).select("catalog", PATH.alias("namespace"), "name", "metadata_location")
+    tb = (L.raw("deploy_tables", SOURCE).select("catalog", path_col().alias("namespace"), "name", "metadata_location")
           .groupBy(*TABLE_KEY).agg(F.min("metadata_location").alias("_lo"), F.max("metadata_location").alias("_hi"),
                                    F.count_if(F.col("metadata_location").isNull()).alias("_nulls"))
           .select(F.lit("table").alias("kind"), *TABLE_KEY, F.lit(True).alias("found"),
                   F.when((F.col("_lo") == F.col("_hi")) & (F.col("_nulls") == 0), F.col("_lo"))
                   .alias("metadata_location")))
-    ns = L.raw("deploy_namespaces", SOURCE).select(PATH.alias("namespace"), "catalog").distinct().select(
+    ns = L.raw("deploy_namespaces", SOURCE).select(path_col().alias("namespace"), "catalog").distinct().select(
         F.lit("namespace").alias("kind"), "catalog", "namespace", F.lit(None).cast("string").alias("name"),
         F.lit(True).alias("found"), F.lit(None).cast("string").alias("metadata_location"))
     known = tb.unionByName(ns)
@@ -217,9 +220,9 @@ def dangling_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_grants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grants on namespaces, tables or views that do not exist in the same deployment."""
     L = listings(spark, base_dir)
-    ns = L.raw("deploy_namespaces").select("side", "catalog", PATH.alias("namespace"))
-    tb = L.raw("deploy_tables").select("side", "catalog", PATH.alias("namespace"), "name")
-    vw = L.raw("deploy_views").select("side", "catalog", PATH.alias("namespace"), "name")
+    ns = L.raw("deploy_namespaces").select("side", "catalog", path_col().alias("namespace"))
+    tb = L.raw("deploy_tables").select("side", "catalog", path_col().alias("namespace"), "name")
+    vw = L.raw("deploy_views").select("side", "catalog", path_col().alias("namespace"), "name")
     return A.orphan_grants(L.grants(), ns, tb, vw)
 
 

@@ -10,14 +10,17 @@ from lakesync.plans import migrate as M
 from lakesync.session import new_run_dir, publish
 from lakesync.sources.identifiers import write_identifier_lists
 
-PATH = F.from_json(F.col("namespace"), "array<string>")
+def path_col():
+    """The ``namespace`` JSON text parsed into a path array."""
+    return F.from_json(F.col("namespace"), "array<string>")
+
 TABLE_COLS = ["namespace", "name", "metadata_location", "etag", "uuid", "location", "fields",
               "identifier_field_ids", "properties"]
 
 
 def _side(L, side: str, catalog: str) -> DataFrame:
     return (L.raw("deploy_tables", side).where(F.col("catalog") == catalog).drop("side", "catalog")
-            .withColumn("namespace", PATH).distinct())
+            .withColumn("namespace", path_col()).distinct())
 
 
 def register_tables(spark: SparkSession, base_dir: str, catalog: str = "lake_staging",
@@ -39,7 +42,7 @@ def register_tables(spark: SparkSession, base_dir: str, catalog: str = "lake_sta
     new_tables = tgt.select(*TABLE_COLS).unionByName(M.registered_rows(outcomes, TABLE_COLS))
     publish(new_tables.withColumn("catalog", F.lit(catalog)), f"{out_dir}/target_tables")
     tgt_ns = L.raw("deploy_namespaces", TARGET).where(F.col("catalog") == catalog).select(
-        PATH.alias("namespace"), "properties", "tables_listed")
+        path_col().alias("namespace"), "properties", "tables_listed")
     created = M.namespaces_to_create(outcomes, tgt_ns).select(
         "namespace", F.lit(None).cast("string").alias("properties"), F.lit(True).alias("tables_listed"))
     publish(tgt_ns.unionByName(created).withColumn("catalog", F.lit(catalog)), f"{out_dir}/target_namespaces")

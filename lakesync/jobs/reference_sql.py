@@ -1,0 +1,241 @@
+"""Reference SQL (DuckDB) stating what some jobs return, over the raw listings as views.
+
+Each constant is an independent statement of a job's result, written the
+plain relational way (full outer joins, window counts), used by the tests
+to check the Spark jobs.  Views carry the listing names (``deploy_tables``
+and so on) with nested values as JSON text.
+"""
+
+NS = "CAST(json_transform(namespace, '[\"VARCHAR\"]') AS VARCHAR[])"
+
+CLEAN_TABLES = f"""
+  {{name}} AS (
+    SELECT *, count(*) OVER (PARTITION BY catalog, namespace, name) AS n
+    FROM (SELECT DISTINCT catalog, {NS} AS namespace, name, metadata_location, etag, uuid, location,
+                          fields, identifier_field_ids, properties, 1 AS p
+          FROM deploy_tables WHERE side = '{{side}}'))"""
+
+_SRC = CLEAN_TABLES.format(name="s", side="source")
+_TGT = CLEAN_TABLES.format(name="t", side="target")
+# Keys holding two different rows on either side are left out of a plan.
+_NO_CONFLICT = "coalesce(s.n, 1) = 1 AND coalesce(t.n, 1) = 1"
+_KEY_MATCH = ("s.catalog IS NOT DISTINCT FROM t.catalog AND s.namespace IS NOT DISTINCT FROM t.namespace "
+              "AND s.name IS NOT DISTINCT FROM t.name")
+
+TABLE_REPLICATE_PLAN = f"""
+WITH {_SRC}, {_TGT}
+SELECT coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.namespace, t.namespace) AS namespace,
+       coalesce(s.name, t.name) AS name,
+       CASE WHEN s.p IS NULL THEN 'REMOVE' WHEN t.p IS NULL THEN 'CREATE' ELSE 'OVERWRITE' END AS action,
+       CASE WHEN s.p IS NULL THEN t.metadata_location ELSE s.metadata_location END AS metadata_location,
+       CASE WHEN s.p IS NULL THEN t.etag ELSE s.etag END AS etag
+FROM s FULL OUTER JOIN t ON {_KEY_MATCH}
+WHERE {_NO_CONFLICT}
+"""
+
+TABLE_ACTIONS_PER_CATALOG = f"""
+WITH {_SRC}, {_TGT},
+plan AS (
+  SELECT coalesce(s.catalog, t.catalog) AS catalog,
+         CASE WHEN s.p IS NULL THEN 'REMOVE' WHEN t.p IS NULL THEN 'CREATE'
+              WHEN s.etag = t.etag THEN 'SKIP_NOT_MODIFIED' ELSE 'OVERWRITE' END AS action
+  FROM s FULL OUTER JOIN t ON {_KEY_MATCH}
+  WHERE {_NO_CONFLICT})
+SELECT catalog, action, count(*) AS n,
+       CAST(CASE WHEN action = 'SKIP_NOT_MODIFIED' THEN 0 ELSE count(*) END AS BIGINT) AS work
+FROM plan GROUP BY catalog, action
+"""
+
+NAMESPACE_CREATE_ONLY_PLAN = f"""
+WITH s AS (SELECT DISTINCT catalog, {NS} AS namespace, 1 AS p FROM deploy_namespaces WHERE side = 'source'),
+     t AS (SELECT DISTINCT catalog, {NS} AS namespace, 1 AS p FROM deploy_namespaces WHERE side = 'target')
+SELECT coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.namespace, t.namespace) AS namespace,
+       CASE WHEN s.p IS NULL THEN 'SKIP_AND_SKIP_CHILDREN' WHEN t.p IS NULL THEN 'CREATE' ELSE 'SKIP' END AS action
+FROM s FULL OUTER JOIN t ON s.catalog IS NOT DISTINCT FROM t.catalog AND s.namespace IS NOT DISTINCT FROM t.namespace
+"""
+
+ENTITY_OVERWRITE_PLAN = """
+WITH s AS (SELECT DISTINCT kind, catalog, name, 1 AS p FROM access_entities WHERE side = 'source'),
+     t AS (SELECT DISTINCT kind, catalog, name, 1 AS p FROM access_entities WHERE side = 'target')
+SELECT coalesce(s.kind, t.kind) AS kind, coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.name, t.name) AS name,
+       CASE WHEN s.p IS NULL THEN 'SKIP_AND_SKIP_CHILDREN' WHEN t.p IS NULL THEN 'CREATE' ELSE 'OVERWRITE' END AS action
+FROM s FULL OUTER JOIN t ON s.kind IS NOT DISTINCT FROM t.kind AND s.catalog IS NOT DISTINCT FROM t.catalog
+                         AND s.name IS NOT DISTINCT FROM t.name
+"""
+
+LINK_REPLICATE_PLAN = """
+WITH s AS (SELECT DISTINCT kind, principal, principal_role, catalog, catalog_role, 1 AS p FROM access_links WHERE side = 'source'),
+     t AS (SELECT DISTINCT kind, principal, principal_role, catalog, catalog_role, 1 AS p FROM access_links WHERE side = 'target')
+SELECT coalesce(s.kind, t.kind) AS kind, coalesce(s.principal, t.principal) AS principal,
+       coalesce(s.principal_role, t.principal_role) AS principal_role, coalesce(s.catalog, t.catalog) AS catalog,
+       coalesce(s.catalog_role, t.catalog_role) AS catalog_role,
+       CASE WHEN s.p IS NULL THEN 'REMOVE' ELSE 'CREATE' END AS action
+FROM s FULL OUTER JOIN t ON s.kind IS NOT DISTINCT FROM t.kind AND s.principal IS NOT DISTINCT FROM t.principal
+  AND s.principal_role IS NOT DISTINCT FROM t.principal_role AND s.catalog IS NOT DISTINCT FROM t.catalog
+  AND s.catalog_role IS NOT DISTINCT FROM t.catalog_role
+"""
+
+TABLE_CHANGED_SINCE_LAST_SYNC = f"""
+WITH {_SRC},
+tags AS (SELECT catalog, table_identifier, any_value(etag) AS etag FROM sync_tags
+         GROUP BY catalog, table_identifier HAVING count(*) = 1)
+SELECT s.catalog, s.namespace, s.name,
+       NOT coalesce(tags.etag = s.etag, false) AS changed
+FROM s LEFT JOIN tags ON tags.catalog = s.catalog AND s.n = 1
+                     AND tags.table_identifier = array_to_string(list_concat(s.namespace, [s.name]), '.')
+WHERE s.n = 1
+"""
+
+TABLES_MATCHING_PATTERN = f"""
+SELECT DISTINCT catalog, {NS} AS namespace, name,
+       array_to_string(list_concat({NS}, [name]), '.') AS identifier
+FROM deploy_tables
+WHERE side = 'source'
+  AND regexp_full_match(array_to_string(list_concat({NS}, [name]), '.'), 'core\\..*|.*\\.orders_[a-z]+')
+"""
+
+CATALOGS_IN_SCOPE = """
+WITH s AS (SELECT DISTINCT name, 1 AS p FROM deploy_catalogs WHERE side = 'source'),
+     t AS (SELECT DISTINCT name, 1 AS p FROM deploy_catalogs WHERE side = 'target')
+SELECT coalesce(s.name, t.name) AS name,
+       CASE WHEN NOT regexp_full_match(coalesce(s.name, t.name), 'lake_.*') THEN 'SKIP_AND_SKIP_CHILDREN'
+            WHEN s.p IS NULL THEN 'REMOVE' WHEN t.p IS NULL THEN 'CREATE' ELSE 'OVERWRITE' END AS action
+FROM s FULL OUTER JOIN t ON s.name = t.name
+"""
+
+IDENTIFIERS_PER_FILE = """
+SELECT DISTINCT file_name, ident AS identifier, string_split(ident, '.') AS parts
+FROM (SELECT file_name, regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS ident
+      FROM identifier_lines)
+WHERE ident <> ''
+"""
+
+STALE_STORED_TAGS = f"""
+SELECT catalog, table_identifier, etag FROM sync_tags
+WHERE NOT EXISTS (
+  SELECT 1 FROM deploy_tables d
+  WHERE d.side = 'source' AND d.catalog = sync_tags.catalog
+    AND array_to_string(list_concat({NS.replace('namespace', 'd.namespace')}, [d.name]), '.') = sync_tags.table_identifier)
+"""
+
+TOP_ACCESSED_TABLES = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+t AS (SELECT catalog, {NS} AS namespace, name, count(*) AS accesses FROM r WHERE name IS NOT NULL
+      GROUP BY ALL),
+tot AS (SELECT sum(accesses) AS total FROM t)
+SELECT CAST(row_number() OVER (ORDER BY accesses DESC, catalog, namespace, name) AS INTEGER) AS rank,
+       catalog, namespace, name, accesses, round(100.0 * accesses / total, 2) AS pct
+FROM t, tot
+ORDER BY accesses DESC, catalog, namespace, name LIMIT 5
+"""
+
+ACCESSES_PER_BIN = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+a AS (SELECT item FROM r WHERE item IS NOT NULL),
+m AS (SELECT max(item) + 1 AS items, count(*) AS total FROM a),
+b AS (SELECT CAST(least(floor(item / items * 10), 9) AS INTEGER) AS bin FROM a, m),
+c AS (SELECT bin, count(*) AS accesses FROM b GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, coalesce(c.accesses, 0) AS accesses,
+       coalesce(c.accesses, 0) / (SELECT total FROM m) AS share
+FROM range(10) g(bin) LEFT JOIN c ON c.bin = g.bin
+"""
+
+LATENCY_PERCENTILES = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log)
+SELECT op_group, operation, count(*) AS requests, count(*) FILTER (WHERE status >= 400) AS errors,
+       quantile_cont(latency_ms, 0.25) AS p25, quantile_cont(latency_ms, 0.5) AS p50,
+       quantile_cont(latency_ms, 0.75) AS p75, quantile_cont(latency_ms, 0.99) AS p99
+FROM r GROUP BY ROLLUP (op_group, operation)
+"""
+
+NAMESPACE_NEIGHBOURS = f"""
+WITH ns AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'source'),
+p AS (SELECT catalog, namespace, CASE WHEN len(namespace) > 1 THEN namespace[1:len(namespace) - 1] END AS parent FROM ns),
+c AS (SELECT catalog, parent, count(*) AS n FROM p GROUP BY catalog, parent)
+SELECT p.catalog, p.namespace, p.parent, CAST(len(p.namespace) - 1 AS INTEGER) AS depth,
+       coalesce(k.n, 0) AS children, s.n - 1 AS siblings, coalesce(k.n, 0) = 0 AS leaf
+FROM p LEFT JOIN c k ON k.catalog = p.catalog AND k.parent = p.namespace
+       LEFT JOIN c s ON s.catalog = p.catalog AND s.parent IS NOT DISTINCT FROM p.parent
+"""
+
+NAMESPACES_TO_CREATE = f"""
+WITH need AS (SELECT DISTINCT {NS} AS ns FROM deploy_tables WHERE side = 'source' AND catalog = 'lake_staging'),
+pre AS (SELECT DISTINCT ns[1:i] AS namespace FROM need, range(1, len(ns) + 1) r(i) WHERE len(ns) > 0),
+have AS (SELECT DISTINCT {NS} AS namespace FROM deploy_namespaces WHERE side = 'target' AND catalog = 'lake_staging')
+SELECT namespace FROM pre WHERE namespace NOT IN (SELECT namespace FROM have)
+"""
+
+PRIVILEGES_PER_PRINCIPAL = f"""
+WITH l AS (SELECT DISTINCT * FROM access_links WHERE side = 'source'),
+g AS (SELECT DISTINCT catalog, catalog_role, type, {NS} AS namespace, object_name, privilege
+      FROM access_grants WHERE side = 'source')
+SELECT DISTINCT a.principal, g.catalog, g.type, g.namespace, g.object_name, g.privilege
+FROM l a JOIN l b ON a.kind = 'principal_role' AND b.kind = 'catalog_role' AND a.principal_role = b.principal_role
+JOIN g ON g.catalog = b.catalog AND g.catalog_role = b.catalog_role
+"""
+
+CHILDREN_OF_LISTED_PARENTS = f"""
+WITH req AS (SELECT DISTINCT operation, catalog, {NS} AS namespace FROM request_log
+             WHERE operation IN ('list_namespaces', 'list_tables', 'list_views')),
+ns AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'source'),
+kids AS (
+  SELECT 'list_namespaces' AS operation, catalog, namespace[1:len(namespace) - 1] AS namespace,
+         namespace[len(namespace)] AS child FROM ns
+  UNION SELECT 'list_tables', catalog, {NS}, name FROM deploy_tables WHERE side = 'source'
+  UNION SELECT 'list_views', catalog, {NS}, name FROM deploy_views WHERE side = 'source')
+SELECT DISTINCT req.operation, req.catalog, req.namespace, kids.child
+FROM req JOIN kids ON kids.operation = req.operation AND kids.catalog = req.catalog AND kids.namespace = req.namespace
+"""
+
+MISSING_LINK_ENDS = """
+WITH l AS (SELECT DISTINCT side, kind, principal, principal_role, catalog, catalog_role FROM access_links),
+e AS (SELECT DISTINCT side, kind, catalog, name FROM access_entities),
+m AS (
+  SELECT l.*, 'principal' AS missing FROM l WHERE kind = 'principal_role' AND NOT EXISTS (
+    SELECT 1 FROM e WHERE e.side = l.side AND e.kind = 'principal' AND e.name = l.principal)
+  UNION ALL
+  SELECT l.*, 'principal_role' FROM l WHERE kind IN ('principal_role', 'catalog_role') AND NOT EXISTS (
+    SELECT 1 FROM e WHERE e.side = l.side AND e.kind = 'principal_role' AND e.name = l.principal_role)
+  UNION ALL
+  SELECT l.*, 'catalog_role' FROM l WHERE kind = 'catalog_role' AND NOT EXISTS (
+    SELECT 1 FROM e WHERE e.side = l.side AND e.kind = 'catalog_role' AND e.catalog = l.catalog
+                      AND e.name = l.catalog_role))
+SELECT DISTINCT * FROM m
+"""
+
+DROPPED_WITH_CATALOGS = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'catalog' AS kind, name AS catalog, CAST(NULL AS VARCHAR[]) AS namespace, name FROM deploy_catalogs
+  WHERE side = 'target' AND name IN ('Sandbox', 'archive_2019')
+  UNION ALL SELECT 'namespace', catalog, {NS}, NULL FROM deploy_namespaces
+  WHERE side = 'target' AND catalog IN ('Sandbox', 'archive_2019')
+  UNION ALL SELECT 'table', catalog, {NS}, name FROM deploy_tables
+  WHERE side = 'target' AND catalog IN ('Sandbox', 'archive_2019')
+  UNION ALL SELECT 'view', catalog, {NS}, name FROM deploy_views
+  WHERE side = 'target' AND catalog IN ('Sandbox', 'archive_2019')
+  UNION ALL SELECT 'catalog_role', catalog, NULL, name FROM access_entities
+  WHERE side = 'target' AND kind = 'catalog_role' AND catalog IN ('Sandbox', 'archive_2019')
+    AND name <> 'catalog_admin')
+"""
+
+ORACLES = {
+    "diff_replicate": TABLE_REPLICATE_PLAN,
+    "diff_summary": TABLE_ACTIONS_PER_CATALOG,
+    "diff_create_only": NAMESPACE_CREATE_ONLY_PLAN,
+    "diff_create_and_overwrite": ENTITY_OVERWRITE_PLAN,
+    "diff_edges": LINK_REPLICATE_PLAN,
+    "changed_since": TABLE_CHANGED_SINCE_LAST_SYNC,
+    "select_tables": TABLES_MATCHING_PATTERN,
+    "scope_catalogs": CATALOGS_IN_SCOPE,
+    "read_identifier_list": IDENTIFIERS_PER_FILE,
+    "stale_version_tags": STALE_STORED_TAGS,
+    "hottest_tables": TOP_ACCESSED_TABLES,
+    "access_histogram": ACCESSES_PER_BIN,
+    "latency_report": LATENCY_PERCENTILES,
+    "tree_relations": NAMESPACE_NEIGHBOURS,
+    "missing_namespaces": NAMESPACES_TO_CREATE,
+    "resolve_access": PRIVILEGES_PER_PRINCIPAL,
+    "list_children": CHILDREN_OF_LISTED_PARENTS,
+    "dangling_links": MISSING_LINK_ENDS,
+    "cascade_catalogs": DROPPED_WITH_CATALOGS,
+}

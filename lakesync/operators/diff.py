@@ -182,8 +182,9 @@ def diff(source: DataFrame, target: DataFrame, key: Sequence[str],
     return sbs.select(*key, action.alias("action"), "source", "target", "conflict")
 
 
-def payload_of_action(action: Column = F.col("action")) -> Column:
+def payload_of_action(action: Column | None = None) -> Column:
     """The payload to apply: the target's for REMOVE, the source's otherwise."""
+    action = F.col("action") if action is None else action
     return F.when(action == REMOVE, F.col("target")).otherwise(F.coalesce(F.col("source"), F.col("target")))
 
 
