@@ -241,3 +241,32 @@ def applicable_policies(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("catalog", "policy_namespace", "policy_name", "policy_type",
                 F.col("a.target_type").alias("target_type"), F.col("a.target_path").alias("target_path"))
     return P.nearest_policies(_keys(L, "deploy_tables", SOURCE), att)
+
+
+def read_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Principals, principal roles and catalog roles of both deployments as typed rows.
+
+    Properties become a map; each entity carries the number of its
+    assignments and grants on the same side, read from the typed link and
+    grant listings.
+    """
+    L = listings(spark, base_dir)
+    ents = L.entities()
+    links = L.raw("access_links")
+    held = (links.where(F.col("kind") == "principal_role")
+            .select("side", F.lit("principal").alias("kind"), F.lit(None).cast("string").alias("catalog"),
+                    F.col("principal").alias("name"))
+            .unionByName(links.select("side", F.lit("principal_role").alias("kind"),
+                                      F.lit(None).cast("string").alias("catalog"),
+                                      F.col("principal_role").alias("name")))
+            .unionByName(links.where(F.col("kind") == "catalog_role")
+                         .select("side", F.lit("catalog_role").alias("kind"), "catalog",
+                                 F.col("catalog_role").alias("name")))
+            .groupBy("side", "kind", "catalog", "name").agg(F.count(F.lit(1)).alias("assignments")))
+    grants = (L.raw("access_grants").groupBy("side", "catalog", F.col("catalog_role").alias("name"))
+              .agg(F.count(F.lit(1)).alias("grants")).withColumn("kind", F.lit("catalog_role")))
+    keys = ["side", "kind", "catalog", "name"]
+    cond1 = [ents[k].eqNullSafe(held[k]) for k in keys]
+    out = ents.join(held, cond1, "left").select(ents["*"], F.coalesce("assignments", F.lit(0)).alias("assignments"))
+    cond2 = [out[k].eqNullSafe(grants[k]) for k in keys]
+    return out.join(grants, cond2, "left").select(out["*"], F.coalesce("grants", F.lit(0)).alias("grants"))
