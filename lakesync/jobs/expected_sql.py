@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what some jobs return, over the raw listings as views.
+"""Expected-result SQL (DuckDB) stating what some jobs return, over the raw listings as views.
 
 Each constant is an independent statement of a job's result, written the
 plain relational way (full outer joins, window counts), used by the tests
