@@ -239,3 +239,239 @@ ORACLES = {
     "dangling_links": MISSING_LINK_ENDS,
     "cascade_catalogs": DROPPED_WITH_CATALOGS,
 }
+
+
+def _map(col: str) -> str:
+    return f"json_transform({col}, '\"MAP(VARCHAR, VARCHAR)\"')"
+
+
+def _ns(col: str) -> str:
+    return f"CAST(json_transform({col}, '[\"VARCHAR\"]') AS VARCHAR[])"
+
+
+ENTITIES_UNCHANGED = f"""
+WITH s AS (SELECT DISTINCT kind, catalog, name, list_sort(map_entries({_map('properties')})) AS p, 1 AS x
+           FROM access_entities WHERE side = 'source'),
+     t AS (SELECT DISTINCT kind, catalog, name, list_sort(map_entries({_map('properties')})) AS p, 1 AS x
+           FROM access_entities WHERE side = 'target')
+SELECT coalesce(s.kind, t.kind) AS kind, coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.name, t.name) AS name,
+       CASE WHEN s.x IS NULL THEN 'REMOVE' WHEN t.x IS NULL THEN 'CREATE'
+            WHEN s.p IS NOT DISTINCT FROM t.p THEN 'SKIP_NOT_MODIFIED' ELSE 'OVERWRITE' END AS action
+FROM s FULL OUTER JOIN t ON s.kind IS NOT DISTINCT FROM t.kind AND s.catalog IS NOT DISTINCT FROM t.catalog
+                         AND s.name IS NOT DISTINCT FROM t.name
+"""
+
+CATALOG_RULE_BREAKS = f"""
+WITH c AS (SELECT side, name, type, {_map('properties')} AS props,
+                  json_extract_string(storage, '$.storage_type') AS st,
+                  json_extract_string(storage, '$.role_arn') AS role_arn,
+                  json_extract_string(storage, '$.tenant_id') AS tenant,
+                  storage IS NULL OR json_type(storage) <> 'OBJECT' AS no_storage
+           FROM deploy_catalogs)
+SELECT DISTINCT side, name, rule FROM (
+  SELECT side, name, 'name_length' AS rule FROM c WHERE length(coalesce(name, '')) < 1 OR length(name) > 256
+  UNION ALL SELECT side, name, 'reserved_name' FROM c WHERE starts_with(lower(name), 'system$')
+  UNION ALL SELECT side, name, 'type' FROM c WHERE type IS NULL OR type NOT IN ('INTERNAL', 'EXTERNAL')
+  UNION ALL SELECT side, name, 'base_location' FROM c
+            WHERE props IS NULL OR NOT map_contains(props, 'default-base-location')
+  UNION ALL SELECT side, name, 'storage_type' FROM c
+            WHERE no_storage OR st IS NULL OR st NOT IN ('S3', 'GCS', 'AZURE', 'FILE')
+  UNION ALL SELECT side, name, 'role_arn' FROM c WHERE st = 'S3' AND role_arn IS NULL
+  UNION ALL SELECT side, name, 'tenant_id' FROM c WHERE st = 'AZURE' AND tenant IS NULL)
+"""
+
+_KINDS = ["NAMESPACE", "TABLE", "VIEW"]
+_CATALOG_ALLOWED = (["CATALOG_" + p for p in ("MANAGE_ACCESS", "MANAGE_CONTENT", "MANAGE_METADATA",
+                                               "READ_PROPERTIES", "WRITE_PROPERTIES")]
+                    + [k + "_" + p for k in _KINDS for p in ("CREATE", "DROP", "LIST", "READ_PROPERTIES",
+                                                             "WRITE_PROPERTIES", "FULL_METADATA")]
+                    + ["TABLE_READ_DATA", "TABLE_WRITE_DATA"])
+_ALLOWED = (
+    [("catalog", p) for p in _CATALOG_ALLOWED]
+    + [("namespace", p) for p in _CATALOG_ALLOWED if p not in ("CATALOG_READ_PROPERTIES", "CATALOG_WRITE_PROPERTIES")]
+    + [("table", p) for p in ["CATALOG_MANAGE_ACCESS"] + ["TABLE_" + q for q in (
+        "DROP", "LIST", "READ_PROPERTIES", "WRITE_PROPERTIES", "READ_DATA", "WRITE_DATA", "FULL_METADATA")]]
+    + [("view", p) for p in ["CATALOG_MANAGE_ACCESS"] + ["VIEW_" + q for q in (
+        "DROP", "LIST", "READ_PROPERTIES", "WRITE_PROPERTIES", "FULL_METADATA")]])
+_ALLOWED_VALUES = ", ".join(f"('{t}', '{p}')" for t, p in _ALLOWED)
+
+GRANT_PROBLEMS = f"""
+WITH g AS (SELECT DISTINCT side, catalog, catalog_role, type, {NS} AS namespace, object_name, privilege
+           FROM access_grants),
+ok AS (SELECT * FROM (VALUES {_ALLOWED_VALUES}) v(type, privilege))
+SELECT DISTINCT * FROM (
+  SELECT g.*, 'privilege' AS problem FROM g
+  WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.type = g.type AND ok.privilege = g.privilege)
+  UNION ALL
+  SELECT g.*, 'path' FROM g
+  WHERE (type = 'namespace' AND (namespace IS NULL OR len(namespace) = 0))
+     OR (type IN ('table', 'view') AND (namespace IS NULL OR object_name IS NULL)))
+"""
+
+PROTECTED_KEYS = f"""
+SELECT kind, catalog, name,
+       CASE WHEN kind = 'principal_role' THEN 'SKIP' ELSE 'SKIP_AND_SKIP_CHILDREN' END AS action,
+       CASE WHEN reserved THEN 'reserved_name' ELSE 'marker' END AS reason
+FROM (SELECT kind, catalog, name,
+             bool_or((kind = 'principal' AND name = 'root') OR (kind = 'principal_role' AND name = 'service_admin')
+                     OR (kind = 'catalog_role' AND name = 'catalog_admin')) AS reserved,
+             bool_or(coalesce(map_contains({_map('properties')}, 'IS_OMNIPOTENT_PRINCIPAL'), false)) AS marked
+      FROM access_entities GROUP BY kind, catalog, name)
+WHERE reserved OR marked
+"""
+
+SEEDED_PROPERTIES = f"""
+WITH e AS (
+  SELECT 'namespace' AS kind, catalog, {NS} AS namespace, CAST(NULL AS VARCHAR) AS name, {_map('properties')} AS m
+  FROM deploy_namespaces WHERE side = 'source'
+  UNION ALL SELECT 'table', catalog, {NS}, name, {_map('properties')} FROM deploy_tables WHERE side = 'source'
+  UNION ALL SELECT 'view', catalog, {NS}, name, {_map('properties')} FROM deploy_views WHERE side = 'source'),
+u AS (SELECT kind, catalog, namespace, name, UNNEST(map_entries(m)) AS e FROM e)
+SELECT DISTINCT kind, catalog, namespace, name, e.key AS key, e.value AS value FROM u
+WHERE starts_with(e.key, 'InitialAttribute_')
+"""
+
+MISPLACED_ENTITIES = f"""
+WITH base AS (SELECT name AS catalog, max(json_extract_string(properties, '$."default-base-location"')) AS b
+              FROM deploy_catalogs WHERE side = 'source' GROUP BY name),
+e AS (SELECT DISTINCT 'table' AS kind, catalog, {NS} AS namespace, name, location FROM deploy_tables
+      WHERE side = 'source'
+      UNION SELECT DISTINCT 'view', catalog, {NS}, name, location FROM deploy_views WHERE side = 'source'),
+x AS (SELECT e.*, base.b || '/' || array_to_string(list_concat(e.namespace, [e.name]), '/') AS expected
+      FROM e LEFT JOIN base ON base.catalog = e.catalog)
+SELECT kind, catalog, namespace, name, location, expected FROM x
+WHERE expected IS NULL OR location IS DISTINCT FROM expected
+"""
+
+NAMESPACE_PROPERTY_DIFFERENCES = f"""
+WITH s AS (SELECT DISTINCT catalog, {NS} AS namespace, coalesce({_map('properties')}, MAP {{}}) AS m
+           FROM deploy_namespaces WHERE side = 'source'),
+     t AS (SELECT DISTINCT catalog, {NS} AS namespace, coalesce({_map('properties')}, MAP {{}}) AS m
+           FROM deploy_namespaces WHERE side = 'target'),
+j AS (SELECT s.catalog, s.namespace, s.m AS sm, t.m AS tm FROM s JOIN t
+      ON s.catalog IS NOT DISTINCT FROM t.catalog AND s.namespace IS NOT DISTINCT FROM t.namespace),
+k AS (SELECT catalog, namespace, sm, tm, UNNEST(list_distinct(list_concat(map_keys(sm), map_keys(tm)))) AS key FROM j)
+SELECT catalog, namespace, key, sm[key] AS source_value, tm[key] AS target_value FROM k
+WHERE sm[key] IS DISTINCT FROM tm[key]
+"""
+
+GRANTS_ON_MISSING_OBJECTS = f"""
+WITH g AS (SELECT DISTINCT side, catalog, catalog_role, type, {NS} AS namespace, object_name, privilege
+           FROM access_grants),
+n AS (SELECT DISTINCT side, catalog, {NS} AS namespace FROM deploy_namespaces),
+t AS (SELECT DISTINCT side, catalog, {NS} AS namespace, name FROM deploy_tables),
+v AS (SELECT DISTINCT side, catalog, {NS} AS namespace, name FROM deploy_views)
+SELECT * FROM g
+WHERE (type = 'namespace' AND namespace IS NOT NULL AND len(namespace) > 0 AND NOT EXISTS (
+         SELECT 1 FROM n WHERE n.side = g.side AND n.catalog = g.catalog AND n.namespace = g.namespace))
+   OR (type = 'table' AND namespace IS NOT NULL AND object_name IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM t WHERE t.side = g.side AND t.catalog = g.catalog AND t.namespace = g.namespace
+                         AND t.name = g.object_name))
+   OR (type = 'view' AND namespace IS NOT NULL AND object_name IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM v WHERE v.side = g.side AND v.catalog = g.catalog AND v.namespace = g.namespace
+                         AND v.name = g.object_name))
+"""
+
+EXISTENCE_ANSWERS = f"""
+WITH r AS (
+  SELECT DISTINCT CASE WHEN operation IN ('table_exists', 'fetch_table') THEN 'table' ELSE 'namespace' END AS kind,
+         catalog, {NS} AS namespace,
+         CASE WHEN operation IN ('table_exists', 'fetch_table') THEN name END AS name
+  FROM request_log
+  WHERE operation IN ('table_exists', 'fetch_table', 'namespace_exists', 'fetch_namespace',
+                      'fetch_namespace_properties')),
+t AS (SELECT catalog, {NS} AS namespace, name, count(DISTINCT metadata_location) AS n,
+             any_value(metadata_location) AS ml FROM deploy_tables WHERE side = 'source' GROUP BY ALL),
+n AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'source')
+SELECT r.kind, r.catalog, r.namespace, r.name,
+       CASE WHEN r.kind = 'table' THEN t.catalog IS NOT NULL ELSE n.catalog IS NOT NULL END AS found,
+       CASE WHEN r.kind = 'table' AND t.n = 1 THEN t.ml END AS metadata_location
+FROM r
+LEFT JOIN t ON r.kind = 'table' AND t.catalog IS NOT DISTINCT FROM r.catalog
+           AND t.namespace IS NOT DISTINCT FROM r.namespace AND t.name IS NOT DISTINCT FROM r.name
+LEFT JOIN n ON r.kind = 'namespace' AND n.catalog IS NOT DISTINCT FROM r.catalog
+           AND n.namespace IS NOT DISTINCT FROM r.namespace
+"""
+
+ENTITIES_PER_CATALOG_AND_DEPTH = f"""
+WITH ns AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'source'),
+par AS (SELECT DISTINCT catalog, namespace[1:len(namespace) - 1] AS p FROM ns WHERE len(namespace) > 1),
+rows AS (
+  SELECT catalog, len(namespace) AS depth, 1 AS ns,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM par WHERE par.catalog = ns.catalog AND par.p = ns.namespace)
+              THEN 1 ELSE 0 END AS leaf, 0 AS tb, 0 AS vw FROM ns
+  UNION ALL SELECT catalog, len(namespace), 0, 0, 1, 0
+  FROM (SELECT DISTINCT catalog, {NS} AS namespace, name FROM deploy_tables WHERE side = 'source')
+  UNION ALL SELECT catalog, len(namespace), 0, 0, 0, 1
+  FROM (SELECT DISTINCT catalog, {NS} AS namespace, name FROM deploy_views WHERE side = 'source'))
+SELECT catalog, CAST(depth AS INTEGER) AS depth, sum(ns) AS namespaces, sum(leaf) AS leaves, sum(tb) AS tables,
+       sum(vw) AS views
+FROM rows GROUP BY ROLLUP (catalog, depth)
+"""
+
+PRINCIPAL_PLAN = f"""
+WITH s AS (SELECT DISTINCT name, list_sort(map_entries({_map('properties')})) AS p,
+                  coalesce(map_contains({_map('properties')}, 'IS_OMNIPOTENT_PRINCIPAL'), false) AS mk, 1 AS x
+           FROM access_entities WHERE side = 'source' AND kind = '{{kind}}'),
+     t AS (SELECT DISTINCT name, list_sort(map_entries({_map('properties')})) AS p,
+                  coalesce(map_contains({_map('properties')}, 'IS_OMNIPOTENT_PRINCIPAL'), false) AS mk, 1 AS x
+           FROM access_entities WHERE side = 'target' AND kind = '{{kind}}')
+SELECT coalesce(s.name, t.name) AS name,
+       CASE WHEN coalesce(s.name, t.name) = '{{reserved}}' OR coalesce(s.mk, false) OR coalesce(t.mk, false)
+            THEN '{{protected}}'
+            WHEN s.x IS NULL THEN 'REMOVE' WHEN t.x IS NULL THEN 'CREATE'
+            WHEN s.p IS NOT DISTINCT FROM t.p THEN 'SKIP_NOT_MODIFIED' ELSE 'OVERWRITE' END AS action
+FROM s FULL OUTER JOIN t ON s.name = t.name
+"""
+
+_STORAGE_KEPT = ('{"storage_type":"VARCHAR","allowed_locations":["VARCHAR"],"role_arn":"VARCHAR",'
+                 '"region":"VARCHAR","tenant_id":"VARCHAR"}')
+_CONNECTION = ('{"connection_type":"VARCHAR","uri":"VARCHAR","remote_catalog_name":"VARCHAR",'
+               '"auth":{"type":"VARCHAR","token_uri":"VARCHAR","client_id":"VARCHAR","scopes":["VARCHAR"]}}')
+
+CATALOG_PLAN = f"""
+WITH c AS (SELECT DISTINCT side, name, type, list_sort(map_entries({_map('properties')})) AS p,
+                  json_transform(storage, '{_STORAGE_KEPT}') AS st, json_transform(connection, '{_CONNECTION}') AS cn
+           FROM deploy_catalogs),
+s AS (SELECT *, 1 AS x FROM c WHERE side = 'source'), t AS (SELECT *, 1 AS x FROM c WHERE side = 'target')
+SELECT coalesce(s.name, t.name) AS name,
+       CASE WHEN s.x IS NULL THEN 'REMOVE' WHEN t.x IS NULL THEN 'CREATE'
+            WHEN s.type IS NOT DISTINCT FROM t.type AND s.p IS NOT DISTINCT FROM t.p
+                 AND s.st IS NOT DISTINCT FROM t.st AND s.cn IS NOT DISTINCT FROM t.cn THEN 'SKIP_NOT_MODIFIED'
+            ELSE 'OVERWRITE' END AS action
+FROM s FULL OUTER JOIN t ON s.name = t.name
+"""
+
+NAMESPACE_CHANGES_UNDER_KEPT_CATALOGS = f"""
+WITH cs AS (SELECT DISTINCT name FROM deploy_catalogs WHERE side = 'source'),
+     ct AS (SELECT DISTINCT name FROM deploy_catalogs WHERE side = 'target'),
+kept AS (SELECT name FROM cs),
+s AS (SELECT DISTINCT catalog, {NS} AS namespace, 1 AS x FROM deploy_namespaces WHERE side = 'source'),
+t AS (SELECT DISTINCT catalog, {NS} AS namespace, 1 AS x FROM deploy_namespaces WHERE side = 'target'),
+plan AS (SELECT coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.namespace, t.namespace) AS namespace,
+                CASE WHEN s.x IS NULL THEN 'REMOVE' WHEN t.x IS NULL THEN 'CREATE' ELSE 'OVERWRITE' END AS action
+         FROM s FULL OUTER JOIN t ON s.catalog IS NOT DISTINCT FROM t.catalog
+                                 AND s.namespace IS NOT DISTINCT FROM t.namespace)
+SELECT catalog, namespace, action FROM plan p
+WHERE catalog IN (SELECT name FROM kept)
+  AND NOT EXISTS (SELECT 1 FROM plan q WHERE q.action = 'REMOVE' AND q.catalog = p.catalog
+                  AND len(p.namespace) > 1 AND q.namespace = p.namespace[1:len(p.namespace) - 1])
+"""
+
+ORACLES.update({
+    "detect_unchanged": ENTITIES_UNCHANGED,
+    "validate_entities": CATALOG_RULE_BREAKS,
+    "validate_grants": GRANT_PROBLEMS,
+    "protect_entities": PROTECTED_KEYS,
+    "project_properties": SEEDED_PROPERTIES,
+    "audit_locations": MISPLACED_ENTITIES,
+    "property_drift": NAMESPACE_PROPERTY_DIFFERENCES,
+    "orphan_grants": GRANTS_ON_MISSING_OBJECTS,
+    "lookup_entities": EXISTENCE_ANSWERS,
+    "inventory_rollup": ENTITIES_PER_CATALOG_AND_DEPTH,
+    "sync_principals": PRINCIPAL_PLAN.format(kind="principal", reserved="root", protected="SKIP_AND_SKIP_CHILDREN"),
+    "sync_principal_roles": PRINCIPAL_PLAN.format(kind="principal_role", reserved="service_admin",
+                                                  protected="SKIP"),
+    "sync_catalogs": CATALOG_PLAN,
+    "prune_subtrees": NAMESPACE_CHANGES_UNDER_KEPT_CATALOGS,
+})

@@ -91,8 +91,11 @@ def marked_roles(src_entities: DataFrame, tgt_entities: DataFrame) -> DataFrame:
 
 
 def _protect_edges(plan: DataFrame, roles: DataFrame) -> DataFrame:
+    """Edges to a reserved or marked principal role become ``SKIP``."""
     flagged = plan.join(roles.withColumn("_prot", F.lit(True)), ["principal_role"], "left")
-    return flagged.withColumn("action", F.when(F.col("_prot"), F.lit(D.SKIP)).otherwise(F.col("action"))) \
+    protected = F.coalesce(F.col("_prot"), F.lit(False)) | F.coalesce(
+        F.col("principal_role") == "service_admin", F.lit(False))
+    return flagged.withColumn("action", F.when(protected, F.lit(D.SKIP)).otherwise(F.col("action"))) \
         .drop("_prot")
 
 
@@ -137,10 +140,9 @@ def plan_namespaces(src: DataFrame, tgt: DataFrame, catalogs: DataFrame, opts: S
     """
     empty = F.create_map().cast("map<string,string>")
     key = ["catalog", "namespace"]
-    s = src.select(*key, F.coalesce(F.col("properties"), empty).alias("properties"))
-    t = tgt.select(*key, F.coalesce(F.col("properties"), empty).alias("properties"))
-    s, t = scoped(s, t, catalogs, {"catalog": "name"})
-    plan = D.diff(s, t, key, opts.strategy, diff_only=opts.diff_only, conflicts="keep")
+    cols = [*key, "properties", F.coalesce(F.col("properties"), empty).alias("_props")]
+    s, t = scoped(src.select(*cols), tgt.select(*cols), catalogs, {"catalog": "name"})
+    plan = D.diff(s, t, key, opts.strategy, diff_only=opts.diff_only, ignore=["properties"], conflicts="keep")
     removed = plan.where(F.col("action") == D.REMOVE).select(
         F.col("catalog").alias("_c"), F.col("namespace").alias("_p"))
     n = F.size("namespace")
