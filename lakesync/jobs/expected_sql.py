@@ -475,3 +475,326 @@ ORACLES.update({
     "sync_catalogs": CATALOG_PLAN,
     "prune_subtrees": NAMESPACE_CHANGES_UNDER_KEPT_CATALOGS,
 })
+
+
+_CATALOG_ACTIONS = CATALOG_PLAN.strip()
+
+_ROLE_PLAN = f"""
+  cat AS ({_CATALOG_ACTIONS}),
+  visited_cat AS (SELECT name FROM cat WHERE action IN ('CREATE', 'OVERWRITE', 'SKIP_NOT_MODIFIED')),
+  recreated_cat AS (SELECT name FROM cat WHERE action IN ('CREATE', 'OVERWRITE')),
+  rs AS (SELECT DISTINCT catalog, name, list_sort(map_entries({_map('properties')})) AS p,
+                coalesce(map_contains({_map('properties')}, 'IS_OMNIPOTENT_PRINCIPAL'), false) AS mk, 1 AS x
+         FROM access_entities WHERE side = 'source' AND kind = 'catalog_role'
+           AND catalog IN (SELECT name FROM visited_cat)),
+  rt AS (SELECT DISTINCT catalog, name, list_sort(map_entries({_map('properties')})) AS p,
+                coalesce(map_contains({_map('properties')}, 'IS_OMNIPOTENT_PRINCIPAL'), false) AS mk, 1 AS x
+         FROM access_entities WHERE side = 'target' AND kind = 'catalog_role'
+           AND catalog IN (SELECT name FROM visited_cat) AND catalog NOT IN (SELECT name FROM recreated_cat)),
+  roles AS (
+    SELECT coalesce(rs.catalog, rt.catalog) AS catalog, coalesce(rs.name, rt.name) AS name,
+           CASE WHEN coalesce(rs.name, rt.name) = 'catalog_admin' OR coalesce(rs.mk, false) OR coalesce(rt.mk, false)
+                THEN 'SKIP_AND_SKIP_CHILDREN'
+                WHEN rs.x IS NULL THEN 'REMOVE' WHEN rt.x IS NULL THEN 'CREATE'
+                WHEN rs.p IS NOT DISTINCT FROM rt.p THEN 'SKIP_NOT_MODIFIED' ELSE 'OVERWRITE' END AS action
+    FROM rs FULL OUTER JOIN rt ON rs.catalog = rt.catalog AND rs.name = rt.name),
+  visited_role AS (SELECT catalog, name FROM roles WHERE action IN ('CREATE', 'OVERWRITE', 'SKIP_NOT_MODIFIED')),
+  recreated_role AS (SELECT catalog, name FROM roles WHERE action IN ('CREATE', 'OVERWRITE'))"""
+
+CATALOG_ROLE_PLAN = f"WITH {_ROLE_PLAN}\nSELECT catalog, name, action FROM roles"
+
+_MARKED_ROLES = f"""
+  marked AS (SELECT DISTINCT name FROM access_entities WHERE kind = 'principal_role'
+             AND (name = 'service_admin'
+                  OR coalesce(map_contains({_map('properties')}, 'IS_OMNIPOTENT_PRINCIPAL'), false)))"""
+
+CATALOG_ROLE_HOLDERS_PLAN = f"""
+WITH {_ROLE_PLAN}, {_MARKED_ROLES},
+  es AS (SELECT DISTINCT catalog, catalog_role, principal_role, 1 AS x FROM access_links l
+         WHERE side = 'source' AND kind = 'catalog_role'
+           AND EXISTS (SELECT 1 FROM visited_role v WHERE v.catalog = l.catalog AND v.name = l.catalog_role)),
+  et AS (SELECT DISTINCT catalog, catalog_role, principal_role, 1 AS x FROM access_links l
+         WHERE side = 'target' AND kind = 'catalog_role'
+           AND EXISTS (SELECT 1 FROM visited_role v WHERE v.catalog = l.catalog AND v.name = l.catalog_role)
+           AND NOT EXISTS (SELECT 1 FROM recreated_role v WHERE v.catalog = l.catalog AND v.name = l.catalog_role))
+SELECT coalesce(es.catalog, et.catalog) AS catalog, coalesce(es.catalog_role, et.catalog_role) AS catalog_role,
+       coalesce(es.principal_role, et.principal_role) AS principal_role,
+       CASE WHEN coalesce(es.principal_role, et.principal_role) IN (SELECT name FROM marked)
+                 OR coalesce(es.principal_role, et.principal_role) = 'service_admin' THEN 'SKIP'
+            WHEN es.x IS NULL THEN 'REMOVE' ELSE 'CREATE' END AS action
+FROM es FULL OUTER JOIN et ON es.catalog = et.catalog AND es.catalog_role = et.catalog_role
+  AND es.principal_role IS NOT DISTINCT FROM et.principal_role
+"""
+
+GRANT_PLAN = f"""
+WITH {_ROLE_PLAN},
+  gs AS (SELECT DISTINCT catalog, catalog_role, type, {NS} AS namespace, object_name, privilege, 1 AS x
+         FROM access_grants g WHERE side = 'source'
+           AND EXISTS (SELECT 1 FROM visited_role v WHERE v.catalog = g.catalog AND v.name = g.catalog_role)),
+  gt AS (SELECT DISTINCT catalog, catalog_role, type, {NS} AS namespace, object_name, privilege, 1 AS x
+         FROM access_grants g WHERE side = 'target'
+           AND EXISTS (SELECT 1 FROM visited_role v WHERE v.catalog = g.catalog AND v.name = g.catalog_role)
+           AND NOT EXISTS (SELECT 1 FROM recreated_role v WHERE v.catalog = g.catalog AND v.name = g.catalog_role))
+SELECT coalesce(gs.catalog, gt.catalog) AS catalog, coalesce(gs.catalog_role, gt.catalog_role) AS catalog_role,
+       coalesce(gs.type, gt.type) AS type, coalesce(gs.namespace, gt.namespace) AS namespace,
+       coalesce(gs.object_name, gt.object_name) AS object_name, coalesce(gs.privilege, gt.privilege) AS privilege,
+       CASE WHEN gs.x IS NULL THEN 'REMOVE' ELSE 'CREATE' END AS action
+FROM gs FULL OUTER JOIN gt ON gs.catalog = gt.catalog AND gs.catalog_role = gt.catalog_role
+  AND gs.type IS NOT DISTINCT FROM gt.type AND gs.namespace IS NOT DISTINCT FROM gt.namespace
+  AND gs.object_name IS NOT DISTINCT FROM gt.object_name AND gs.privilege IS NOT DISTINCT FROM gt.privilege
+"""
+
+ROLE_ASSIGNMENT_PLAN = f"""
+WITH pr AS ({PRINCIPAL_PLAN.format(kind="principal", reserved="root", protected="SKIP_AND_SKIP_CHILDREN").strip()}),
+  {_MARKED_ROLES.strip()},
+  es AS (SELECT DISTINCT principal, principal_role, 1 AS x FROM access_links
+         WHERE side = 'source' AND kind = 'principal_role'
+           AND principal IN (SELECT name FROM pr WHERE action IN ('CREATE', 'OVERWRITE', 'SKIP_NOT_MODIFIED'))),
+  et AS (SELECT DISTINCT principal, principal_role, 1 AS x FROM access_links
+         WHERE side = 'target' AND kind = 'principal_role'
+           AND principal IN (SELECT name FROM pr WHERE action = 'SKIP_NOT_MODIFIED'))
+SELECT coalesce(es.principal, et.principal) AS principal, coalesce(es.principal_role, et.principal_role) AS principal_role,
+       CASE WHEN coalesce(es.principal_role, et.principal_role) IN (SELECT name FROM marked)
+                 OR coalesce(es.principal_role, et.principal_role) = 'service_admin' THEN 'SKIP'
+            WHEN es.x IS NULL THEN 'REMOVE' ELSE 'CREATE' END AS action
+FROM es FULL OUTER JOIN et ON es.principal = et.principal AND es.principal_role IS NOT DISTINCT FROM et.principal_role
+"""
+
+NAMESPACE_SYNC_PLAN = f"""
+WITH cat AS ({_CATALOG_ACTIONS}),
+  s AS (SELECT DISTINCT catalog, {NS} AS namespace, {_map('properties')} AS m, 1 AS x FROM deploy_namespaces
+        WHERE side = 'source'
+          AND catalog IN (SELECT name FROM cat WHERE action IN ('CREATE', 'OVERWRITE', 'SKIP_NOT_MODIFIED'))),
+  t AS (SELECT DISTINCT catalog, {NS} AS namespace, {_map('properties')} AS m, 1 AS x FROM deploy_namespaces
+        WHERE side = 'target' AND catalog IN (SELECT name FROM cat WHERE action = 'SKIP_NOT_MODIFIED')),
+  plan AS (
+    SELECT coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.namespace, t.namespace) AS namespace,
+           CASE WHEN s.x IS NULL THEN 'REMOVE' WHEN t.x IS NULL THEN 'CREATE'
+                WHEN list_sort(map_entries(coalesce(s.m, MAP {{}}))) = list_sort(map_entries(coalesce(t.m, MAP {{}})))
+                THEN 'SKIP_NOT_MODIFIED' ELSE 'OVERWRITE' END AS action, s.m AS sm
+    FROM s FULL OUTER JOIN t ON s.catalog = t.catalog AND s.namespace = t.namespace)
+SELECT catalog, namespace, action, CASE WHEN action IN ('CREATE', 'OVERWRITE') THEN sm END AS properties
+FROM plan p
+WHERE NOT EXISTS (SELECT 1 FROM plan q WHERE q.action = 'REMOVE' AND q.catalog = p.catalog
+                  AND len(p.namespace) > 1 AND q.namespace = p.namespace[1:len(p.namespace) - 1])
+"""
+
+TABLE_SYNC_PLAN = f"""
+WITH {_SRC}, {_TGT},
+  failed AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE NOT coalesce(tables_listed, false)),
+  tags AS (SELECT catalog, table_identifier, any_value(etag) AS etag FROM sync_tags
+           GROUP BY catalog, table_identifier HAVING count(*) = 1),
+  plan AS (
+    SELECT coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.namespace, t.namespace) AS namespace,
+           coalesce(s.name, t.name) AS name, s.p AS sp, t.p AS tp,
+           s.metadata_location AS sml, s.etag AS se, t.metadata_location AS tml, t.etag AS te
+    FROM s FULL OUTER JOIN t ON {_KEY_MATCH}
+    WHERE {_NO_CONFLICT})
+SELECT plan.catalog, plan.namespace, plan.name,
+       CASE WHEN sp IS NULL THEN 'REMOVE' WHEN tp IS NULL THEN 'CREATE'
+            WHEN tags.etag = se THEN 'SKIP_NOT_MODIFIED' ELSE 'OVERWRITE' END AS action,
+       CASE WHEN sp IS NULL THEN tml ELSE sml END AS metadata_location,
+       CASE WHEN sp IS NULL THEN te ELSE se END AS etag
+FROM plan LEFT JOIN tags ON tags.catalog = plan.catalog
+  AND tags.table_identifier = array_to_string(list_concat(plan.namespace, [plan.name]), '.')
+WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.catalog = plan.catalog AND f.namespace = plan.namespace)
+"""
+
+_TABLE_COLUMNS = (f"catalog, {NS} AS namespace, name, metadata_location, etag, uuid, location, "
+                  "json_transform(fields, '[{\"id\":\"INTEGER\",\"name\":\"VARCHAR\",\"type\":\"VARCHAR\","
+                  "\"required\":\"BOOLEAN\"}]') AS fields, "
+                  "json_transform(identifier_field_ids, '[\"INTEGER\"]') AS identifier_field_ids, "
+                  f"{_map('properties')} AS properties")
+
+TARGET_AFTER_REPLICATE = f"""
+WITH {_SRC}, {_TGT},
+  plan AS (SELECT coalesce(s.catalog, t.catalog) AS catalog, coalesce(s.namespace, t.namespace) AS namespace,
+                  coalesce(s.name, t.name) AS name,
+                  CASE WHEN s.p IS NULL THEN 'REMOVE' WHEN t.p IS NULL THEN 'CREATE' ELSE 'OVERWRITE' END AS action
+           FROM s FULL OUTER JOIN t ON {_KEY_MATCH} WHERE {_NO_CONFLICT}),
+  tgt AS (SELECT DISTINCT {_TABLE_COLUMNS} FROM deploy_tables WHERE side = 'target'),
+  src AS (SELECT DISTINCT {_TABLE_COLUMNS} FROM deploy_tables WHERE side = 'source')
+SELECT * FROM tgt WHERE NOT EXISTS (
+  SELECT 1 FROM plan WHERE plan.action IN ('REMOVE', 'OVERWRITE') AND plan.catalog IS NOT DISTINCT FROM tgt.catalog
+    AND plan.namespace IS NOT DISTINCT FROM tgt.namespace AND plan.name IS NOT DISTINCT FROM tgt.name)
+UNION ALL
+SELECT src.* FROM src JOIN plan ON plan.action IN ('CREATE', 'OVERWRITE')
+  AND plan.catalog IS NOT DISTINCT FROM src.catalog AND plan.namespace IS NOT DISTINCT FROM src.namespace
+  AND plan.name IS NOT DISTINCT FROM src.name
+"""
+
+MERGED_TAG_STATE = f"""
+WITH upd AS (SELECT DISTINCT catalog, array_to_string(list_concat({NS}, [name]), '.') AS table_identifier, etag
+             FROM deploy_tables WHERE side = 'source' AND etag IS NOT NULL),
+single AS (SELECT catalog, table_identifier, any_value(etag) AS etag FROM upd
+           GROUP BY catalog, table_identifier HAVING count(*) = 1)
+SELECT * FROM sync_tags s WHERE NOT EXISTS (
+  SELECT 1 FROM single u WHERE u.catalog = s.catalog AND u.table_identifier = s.table_identifier)
+UNION ALL SELECT * FROM single
+"""
+
+STORED_TAGS = "SELECT catalog, table_identifier, etag FROM sync_tags"
+
+REDACTED_HEADERS = f"""
+SELECT request_id,
+       map_from_entries(list_transform(map_entries({_map('headers')}), lambda e: {{'key': e.key,
+         'value': CASE WHEN lower(e.key) IN ('authorization', 'x-api-key', 'cookie', 'set-cookie')
+                       THEN '[REDACTED]' ELSE e.value END}})) AS headers
+FROM request_log
+"""
+
+PROPERTY_VERSIONS = f"""
+WITH c AS (SELECT DISTINCT ON (seq) * FROM property_commits),
+ch AS (
+  SELECT entity_kind, catalog, {NS} AS namespace, name, seq, ts, e.key AS property, e.value AS value
+  FROM (SELECT *, UNNEST(map_entries({_map('updates')})) AS e FROM c)
+  UNION ALL
+  SELECT entity_kind, catalog, {NS}, name, seq, ts, r, NULL
+  FROM (SELECT *, UNNEST(CAST(json_transform(removals, '["VARCHAR"]') AS VARCHAR[])) AS r FROM c))
+SELECT entity_kind, catalog, namespace, name, property, seq,
+       CAST(row_number() OVER w AS INTEGER) AS version, value, lag(value) OVER w AS previous_value,
+       ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM ch WINDOW w AS (PARTITION BY entity_kind, catalog, namespace, name, property ORDER BY seq)
+"""
+
+GENERATED_UPDATES = f"""
+WITH e AS (SELECT DISTINCT 'namespace' AS kind, catalog, {NS} AS namespace, CAST(NULL AS VARCHAR) AS name
+           FROM deploy_namespaces WHERE side = 'source'
+           UNION SELECT DISTINCT 'table', catalog, {NS}, name FROM deploy_tables WHERE side = 'source'
+           UNION SELECT DISTINCT 'view', catalog, {NS}, name FROM deploy_views WHERE side = 'source')
+SELECT kind, catalog, namespace, name, CAST(u AS INTEGER) AS round,
+       CASE WHEN kind = 'namespace' THEN MAP {{'UpdatedAttribute_' || u: CAST(u AS VARCHAR)}}
+            ELSE MAP {{'NewAttribute_' || u: 'NewValue_' || u}} END AS updates
+FROM e, range(3) r(u)
+"""
+
+NAMESPACE_CREATION_OUTCOMES = f"""
+WITH req AS (SELECT DISTINCT ON (catalog, namespace) catalog, {NS} AS namespace, properties
+             FROM deploy_namespaces WHERE side = 'source'),
+have AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'target'),
+known AS (SELECT catalog, namespace FROM have UNION SELECT catalog, namespace FROM req),
+cats AS (SELECT DISTINCT name FROM deploy_catalogs WHERE side = 'target')
+SELECT catalog, namespace, status,
+       CASE WHEN status = 'created' THEN {_map('properties')} END AS properties
+FROM (
+SELECT req.catalog, req.namespace, req.properties,
+       CASE WHEN EXISTS (SELECT 1 FROM have h WHERE h.catalog = req.catalog AND h.namespace = req.namespace)
+              THEN 'conflict'
+            WHEN req.catalog NOT IN (SELECT name FROM cats) OR EXISTS (
+              SELECT 1 FROM range(1, len(req.namespace)) r(i)
+              WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.catalog = req.catalog
+                                AND k.namespace = req.namespace[1:r.i])) THEN 'missing_parent'
+            ELSE 'created' END AS status
+FROM req)
+"""
+
+VERSIONED_UPDATE_OUTCOMES = """
+WITH req AS (SELECT DISTINCT ON (name) name, entity_version FROM deploy_catalogs WHERE side = 'source'),
+st AS (SELECT DISTINCT ON (name) name, entity_version FROM deploy_catalogs WHERE side = 'target')
+SELECT req.name,
+       CASE WHEN st.name IS NULL THEN 'not_found'
+            WHEN st.entity_version IS DISTINCT FROM req.entity_version THEN 'version_conflict'
+            ELSE 'updated' END AS status,
+       CAST(CASE WHEN st.name IS NOT NULL AND st.entity_version IS NOT DISTINCT FROM req.entity_version
+                 THEN st.entity_version + 1 ELSE st.entity_version END AS INTEGER) AS new_version
+FROM req LEFT JOIN st ON st.name = req.name
+"""
+
+NAMESPACE_DELETION_OUTCOMES = f"""
+WITH t AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'target'),
+s AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces WHERE side = 'source'),
+req AS (SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.catalog = t.catalog AND s.namespace = t.namespace)),
+busy AS (SELECT catalog, namespace[1:len(namespace) - 1] AS namespace FROM t WHERE len(namespace) > 1
+         UNION SELECT catalog, {NS} FROM deploy_tables WHERE side = 'target'
+         UNION SELECT catalog, {NS} FROM deploy_views WHERE side = 'target')
+SELECT req.catalog, req.namespace,
+       CASE WHEN EXISTS (SELECT 1 FROM busy b WHERE b.catalog = req.catalog AND b.namespace = req.namespace)
+            THEN 'not_empty' ELSE 'deleted' END AS status
+FROM req
+"""
+
+GRANTS_AFTER_CASCADING_REVOKE = f"""
+WITH g AS (SELECT DISTINCT catalog, catalog_role, type, {NS} AS namespace, object_name, privilege
+           FROM access_grants WHERE side = 'target'),
+r AS (SELECT * FROM g WHERE type = 'namespace' AND privilege = 'TABLE_READ_DATA' AND namespace IS NOT NULL
+      AND len(namespace) > 0)
+SELECT * FROM g WHERE NOT EXISTS (
+  SELECT 1 FROM r WHERE r.catalog = g.catalog AND r.catalog_role = g.catalog_role AND r.privilege = g.privilege
+    AND g.namespace IS NOT NULL AND len(g.namespace) >= len(r.namespace)
+    AND g.namespace[1:len(r.namespace)] = r.namespace)
+"""
+
+_IDS = """
+  ids AS (SELECT DISTINCT string_split(v, '.')[1:-2] AS namespace, string_split(v, '.')[-1] AS name
+          FROM (SELECT regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS v FROM identifier_lines)
+          WHERE v <> '')"""
+
+_REGISTER = f"""
+  {_IDS.strip()},
+  src AS (SELECT {NS} AS namespace, name, count(DISTINCT (metadata_location, etag, uuid, location, fields,
+                 identifier_field_ids, properties)) AS n, any_value(metadata_location) AS ml
+          FROM (SELECT DISTINCT * FROM deploy_tables WHERE side = 'source' AND catalog = 'lake_staging')
+          GROUP BY ALL),
+  tgt AS (SELECT DISTINCT {NS} AS namespace, name FROM deploy_tables WHERE side = 'target' AND catalog = 'lake_staging'),
+  outcome AS (
+    SELECT ids.namespace, ids.name,
+           CASE WHEN src.n = 1 AND NOT EXISTS (SELECT 1 FROM tgt WHERE tgt.namespace = ids.namespace
+                                                AND tgt.name = ids.name) THEN 'registered'
+                ELSE 'failed_to_register' END AS status, src.ml
+    FROM ids LEFT JOIN src ON src.namespace = ids.namespace AND src.name = ids.name)"""
+
+REGISTRATION_OUTCOMES = f"""
+WITH {_REGISTER}
+SELECT namespace, name, status, CASE WHEN status = 'registered' THEN ml END AS metadata_location FROM outcome
+"""
+
+MIGRATION_OUTCOMES = f"""
+WITH {_REGISTER}
+SELECT namespace, name, CASE WHEN status = 'registered' THEN 'migrated' ELSE status END AS status FROM outcome
+"""
+
+MIGRATION_COUNTS = f"""
+WITH {_REGISTER}
+SELECT count(*) FILTER (WHERE status = 'registered') AS registered,
+       count(*) FILTER (WHERE status = 'failed_to_register') AS failed_to_register,
+       CAST(0 AS BIGINT) AS failed_to_delete,
+       count(*) FILTER (WHERE status = 'failed_to_register') = 0
+         AND count(*) FILTER (WHERE status = 'registered') >= 1 AS success
+FROM outcome
+"""
+
+RETRY_LIST = f"""
+WITH {_REGISTER}
+SELECT 'failed_to_register' AS list, array_to_string(list_concat(namespace, [name]), '.') AS line
+FROM outcome WHERE status = 'failed_to_register'
+"""
+
+DRY_RUN_IDENTIFIERS = f"""
+SELECT DISTINCT array_to_string(list_concat({NS}, [name]), '.') AS identifier FROM deploy_tables
+WHERE side = 'source' AND catalog = 'lake_prod'
+  AND regexp_full_match(array_to_string(list_concat({NS}, [name]), '.'), 'core\\..*|sales_p00\\..*')
+"""
+
+ORACLES.update({
+    "sync_catalog_roles": CATALOG_ROLE_PLAN,
+    "sync_catalog_role_assignments": CATALOG_ROLE_HOLDERS_PLAN,
+    "sync_grants": GRANT_PLAN,
+    "sync_role_assignments": ROLE_ASSIGNMENT_PLAN,
+    "sync_namespaces": NAMESPACE_SYNC_PLAN,
+    "sync_tables": TABLE_SYNC_PLAN,
+    "apply_diff": TARGET_AFTER_REPLICATE,
+    "latest_version_state": MERGED_TAG_STATE,
+    "version_state_csv": STORED_TAGS,
+    "redact_secrets": REDACTED_HEADERS,
+    "commit_history": PROPERTY_VERSIONS,
+    "generate_commits": GENERATED_UPDATES,
+    "update_versioned": VERSIONED_UPDATE_OUTCOMES,
+    "delete_entities": NAMESPACE_DELETION_OUTCOMES,
+    "revoke_grants": GRANTS_AFTER_CASCADING_REVOKE,
+    "register_tables": REGISTRATION_OUTCOMES,
+    "migrate_tables": MIGRATION_OUTCOMES,
+    "migration_summary": MIGRATION_COUNTS,
+    "write_identifier_lists": RETRY_LIST,
+    "dry_run": DRY_RUN_IDENTIFIERS,
+    "create_entities": NAMESPACE_CREATION_OUTCOMES,
+})

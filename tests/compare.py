@@ -11,16 +11,18 @@ TABLES = ["deploy_catalogs", "deploy_namespaces", "deploy_tables", "deploy_views
 
 
 def norm(v, digits=6):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted(((k, norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     return v
 
 
