@@ -798,3 +798,117 @@ ORACLES.update({
     "dry_run": DRY_RUN_IDENTIFIERS,
     "create_entities": NAMESPACE_CREATION_OUTCOMES,
 })
+
+
+NEAREST_POLICY = f"""
+WITH tb AS (SELECT DISTINCT catalog, {NS} AS namespace, name FROM deploy_tables WHERE side = 'source'),
+att AS (SELECT p.catalog, {_ns('p.namespace')} AS policy_namespace, p.name AS policy_name, p.type AS policy_type,
+               a.target_type, CAST(a.target_path AS VARCHAR[]) AS target_path
+        FROM catalog_policies p,
+             UNNEST(json_transform(p.attachments, '[{{"target_type":"VARCHAR","target_path":["VARCHAR"]}}]')) u(a)),
+cand AS (
+  SELECT tb.catalog, tb.namespace, tb.name, att.policy_type, att.policy_namespace, att.policy_name,
+         CASE WHEN att.target_type = 'table' THEN 0
+              WHEN att.target_type = 'namespace' THEN len(tb.namespace) - len(att.target_path) + 1
+              ELSE len(tb.namespace) + 1 END AS distance
+  FROM tb JOIN att ON att.catalog = tb.catalog
+  WHERE (att.target_type = 'table' AND att.target_path = list_concat(tb.namespace, [tb.name]))
+     OR (att.target_type = 'namespace' AND len(att.target_path) > 0 AND len(att.target_path) <= len(tb.namespace)
+         AND tb.namespace[1:len(att.target_path)] = att.target_path)
+     OR att.target_type = 'catalog')
+SELECT catalog, namespace, name, policy_type, policy_namespace, policy_name, CAST(distance AS INTEGER) AS distance
+FROM cand
+QUALIFY row_number() OVER (PARTITION BY catalog, namespace, name, policy_type
+                           ORDER BY distance, policy_name, policy_namespace) = 1
+"""
+
+FOLDED_PROPERTIES = f"""
+WITH c AS (SELECT DISTINCT ON (seq) * FROM property_commits WHERE entity_kind IN ('namespace', 'table')),
+ch AS (
+  SELECT entity_kind, catalog, {NS} AS namespace, name, seq, e.key AS k, e.value AS v, false AS removed
+  FROM (SELECT *, UNNEST(map_entries({_map('updates')})) AS e FROM c)
+  UNION ALL
+  SELECT entity_kind, catalog, {NS}, name, seq, r, NULL, true
+  FROM (SELECT *, UNNEST(CAST(json_transform(removals, '["VARCHAR"]') AS VARCHAR[])) AS r FROM c)),
+win AS (SELECT entity_kind, catalog, namespace, name, k, arg_max(v, seq) AS v, arg_max(removed, seq) AS removed
+        FROM ch GROUP BY ALL),
+ns AS (SELECT DISTINCT 'namespace' AS entity_kind, catalog, {NS} AS namespace, CAST(NULL AS VARCHAR) AS name,
+              properties FROM deploy_namespaces WHERE side = 'source'),
+tb AS (SELECT 'table' AS entity_kind, catalog, namespace, name, properties FROM (
+         SELECT *, count(*) OVER (PARTITION BY catalog, namespace, name) AS n FROM (
+           SELECT DISTINCT catalog, {NS} AS namespace, name, metadata_location, etag, uuid, location, fields,
+                  identifier_field_ids, properties FROM deploy_tables WHERE side = 'source')) WHERE n = 1),
+start AS (SELECT entity_kind, catalog, namespace, name, coalesce({_map('properties')}, MAP {{}}) AS m
+          FROM (SELECT * FROM ns UNION ALL SELECT * FROM tb)),
+kv AS (
+  SELECT s.entity_kind, s.catalog, s.namespace, s.name, e.key AS k, e.value AS v
+  FROM (SELECT *, UNNEST(map_entries(m)) AS e FROM start) s
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.entity_kind = s.entity_kind AND w.catalog = s.catalog
+                    AND w.namespace = s.namespace AND w.name IS NOT DISTINCT FROM s.name AND w.k = e.key)
+  UNION ALL
+  SELECT w.entity_kind, w.catalog, w.namespace, w.name, w.k, w.v FROM win w
+  WHERE NOT w.removed AND EXISTS (SELECT 1 FROM start s WHERE w.entity_kind = s.entity_kind
+                                  AND w.catalog = s.catalog AND w.namespace = s.namespace
+                                  AND w.name IS NOT DISTINCT FROM s.name))
+SELECT s.entity_kind, s.catalog, s.namespace, s.name,
+       coalesce((SELECT map_from_entries(list({{'key': kv.k, 'value': kv.v}})) FROM kv
+                 WHERE kv.entity_kind = s.entity_kind AND kv.catalog = s.catalog AND kv.namespace = s.namespace
+                   AND kv.name IS NOT DISTINCT FROM s.name), MAP {{}}) AS properties
+FROM start s
+"""
+
+WALKED_INVENTORY = f"""
+WITH ns AS (SELECT catalog, {NS} AS namespace, bool_and(coalesce(tables_listed, false)) AS listed
+            FROM deploy_namespaces WHERE side = 'source' GROUP BY ALL),
+reached AS (SELECT * FROM ns WHERE NOT EXISTS (
+              SELECT 1 FROM range(1, len(ns.namespace)) r(i)
+              WHERE NOT EXISTS (SELECT 1 FROM ns a WHERE a.catalog = ns.catalog
+                                AND a.namespace = ns.namespace[1:r.i]))),
+tb AS (SELECT DISTINCT catalog, {NS} AS namespace, name FROM deploy_tables WHERE side = 'source')
+SELECT 'namespace' AS kind, catalog, namespace, CAST(NULL AS VARCHAR) AS name FROM reached
+UNION ALL
+SELECT 'table', catalog, namespace, name FROM tb
+WHERE len(namespace) = 0 OR EXISTS (SELECT 1 FROM reached r WHERE r.catalog = tb.catalog
+                                    AND r.namespace = tb.namespace AND r.listed)
+UNION ALL
+SELECT 'failed_scope', catalog, namespace, NULL FROM reached WHERE NOT listed
+"""
+
+CANONICAL_CATALOGS = f"""
+SELECT side, name, type, list_sort(map_entries({_map('properties')})) AS properties,
+       json_transform(storage, '{_STORAGE_KEPT}') AS storage, json_transform(connection, '{_CONNECTION}') AS connection
+FROM deploy_catalogs
+"""
+
+CLEAN_SOURCE_SNAPSHOT = f"""
+SELECT 'source' AS side, * EXCLUDE (n) FROM (
+  SELECT *, count(*) OVER (PARTITION BY catalog, namespace, name) AS n FROM (
+    SELECT DISTINCT {_TABLE_COLUMNS.replace('catalog, ', 'catalog, ', 1)} FROM deploy_tables WHERE side = 'source'))
+WHERE n = 1
+"""
+
+DROPPED_OPS_NAMESPACES = f"""
+WITH roots AS (SELECT DISTINCT catalog, {NS} AS namespace FROM deploy_namespaces
+               WHERE side = 'target' AND catalog = 'lake_staging' AND len({NS}) = 1
+                 AND starts_with({NS}[1], 'ops_')),
+inside AS (SELECT 1)
+SELECT DISTINCT * FROM (
+  SELECT 'namespace' AS kind, n.catalog, {_ns('n.namespace')} AS namespace, CAST(NULL AS VARCHAR) AS name
+  FROM deploy_namespaces n JOIN roots r ON r.catalog = n.catalog
+   AND len({_ns('n.namespace')}) >= 1 AND {_ns('n.namespace')}[1:1] = r.namespace WHERE n.side = 'target'
+  UNION ALL
+  SELECT 'table', t.catalog, {_ns('t.namespace')}, t.name FROM deploy_tables t JOIN roots r ON r.catalog = t.catalog
+   AND len({_ns('t.namespace')}) >= 1 AND {_ns('t.namespace')}[1:1] = r.namespace WHERE t.side = 'target'
+  UNION ALL
+  SELECT 'view', v.catalog, {_ns('v.namespace')}, v.name FROM deploy_views v JOIN roots r ON r.catalog = v.catalog
+   AND len({_ns('v.namespace')}) >= 1 AND {_ns('v.namespace')}[1:1] = r.namespace WHERE v.side = 'target')
+"""
+
+ORACLES.update({
+    "applicable_policies": NEAREST_POLICY,
+    "apply_commits": FOLDED_PROPERTIES,
+    "scan_inventory": WALKED_INVENTORY,
+    "canonicalize_records": CANONICAL_CATALOGS,
+    "load_snapshot": CLEAN_SOURCE_SNAPSHOT,
+    "cascade_namespaces": DROPPED_OPS_NAMESPACES,
+})
