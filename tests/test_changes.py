@@ -90,3 +90,20 @@ def test_weighted_split_shares(spark):
     assert abs(reads / 50000 - 0.5) < 0.01
     for op in U.READ_OPERATIONS:
         assert abs(counts[op] / 50000 - 0.5 / 9) < 0.01
+
+
+def test_history_of_a_hot_property_is_split_and_exact(spark):
+    from pyspark.sql import Window
+    hot = [(i, T0 + datetime.timedelta(minutes=i), "table", "c", ["n"], "t", "k",
+            None if i % 7 == 0 else f"v{i}", i % 7 == 0) for i in range(1, 600)]
+    cold = [(1000 + i, T0, "table", "c", ["n"], f"t{i}", "k", "x", False) for i in range(50)]
+    schema = ("seq long, ts timestamp, entity_kind string, catalog string, namespace array<string>, name string, "
+              "property string, value string, removed boolean")
+    changes = spark.createDataFrame(hot + cold, schema).repartition(5)
+    got = {tuple(r) for r in CM.commit_history(changes, partitions=7).collect()}
+    w = Window.partitionBy("entity_kind", "catalog", "namespace", "name", "property").orderBy("seq")
+    plain = changes.select("entity_kind", "catalog", "namespace", "name", "property", "seq",
+                           F.row_number().over(w).cast("int"), "value", F.lag("value").over(w),
+                           F.col("ts"), F.lead("ts").over(w))
+    want = {tuple(r) for r in plain.collect()}
+    assert got == want
