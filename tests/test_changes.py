@@ -100,10 +100,12 @@ def test_history_of_a_hot_property_is_split_and_exact(spark):
     schema = ("seq long, ts timestamp, entity_kind string, catalog string, namespace array<string>, name string, "
               "property string, value string, removed boolean")
     changes = spark.createDataFrame(hot + cold, schema).repartition(5)
-    got = {tuple(r) for r in CM.commit_history(changes, partitions=7).collect()}
+    def rows(df):
+        return {tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect()}
+
+    got = rows(CM.commit_history(changes, partitions=7))
     w = Window.partitionBy("entity_kind", "catalog", "namespace", "name", "property").orderBy("seq")
     plain = changes.select("entity_kind", "catalog", "namespace", "name", "property", "seq",
                            F.row_number().over(w).cast("int"), "value", F.lag("value").over(w),
                            F.col("ts"), F.lead("ts").over(w))
-    want = {tuple(r) for r in plain.collect()}
-    assert got == want
+    assert got == rows(plain)
