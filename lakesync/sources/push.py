@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +25,17 @@ OUTCOME_SCHEMA = "kind string, catalog string, namespace array<string>, name str
                  "wave int, status string, reason string"
 
 
-def _send(client_factory: Callable[[], object]):
+def _send(client_factory: Callable[[], object], halt_on_failure: bool):
     def run(batches):
         client = client_factory()
+        failed_wave = None
         for pdf in batches:
             status, reason = [], []
             for row in pdf.itertuples(index=False):
+                if failed_wave is not None and row.wave > failed_wave:
+                    status.append("not_attempted")
+                    reason.append("halted")
+                    continue
                 try:
                     client.apply(row.kind, row.catalog, list(row.namespace) if row.namespace is not None else None,
                                  row.name, row.action, row.payload)
@@ -36,33 +44,70 @@ def _send(client_factory: Callable[[], object]):
                 except Exception as exc:  # an outcome per row, whatever the client raises
                     status.append("failed")
                     reason.append(f"{type(exc).__name__}: {exc}"[:500])
+                    if halt_on_failure and failed_wave is None:
+                        failed_wave = row.wave
             yield pdf.drop(columns=["payload"]).assign(status=status, reason=reason)
     return run
 
 
+def _bands(sizes: list[tuple[int, int]], band_rows: int) -> list[tuple[int, int, bool]]:
+    """Group consecutive waves into bands of at most ``band_rows`` rows.
+
+    Returns ``(first_wave, last_wave, spread)``; a wave larger than a band
+    forms its own band, spread over tasks.
+    """
+    bands, start, acc = [], None, 0
+    for wave, n in sizes:
+        if n > band_rows:
+            if start is not None:
+                bands.append((start, prev, False))
+                start, acc = None, 0
+            bands.append((wave, wave, True))
+            continue
+        if start is not None and acc + n > band_rows:
+            bands.append((start, prev, False))
+            start, acc = None, 0
+        if start is None:
+            start = wave
+        acc += n
+        prev = wave
+    if start is not None:
+        bands.append((start, prev, False))
+    return bands
+
+
 def push_changes(plan: DataFrame, client_factory: Callable[[], object], out_dir: str,
-                 halt_on_failure: bool = False, tasks_per_wave: int = 8) -> DataFrame:
+                 halt_on_failure: bool = False, tasks_per_wave: int = 8, band_rows: int = 5000) -> DataFrame:
     """Apply ``plan`` (``kind, catalog, namespace, name, action, wave, payload``) through a client.
 
-    Rows whose action changes nothing are not sent.  Returns the outcomes,
-    read back from ``out_dir``.
+    Rows whose action changes nothing are not sent.  Consecutive small
+    waves form a band that one task sends in wave order (a band holds at
+    most ``band_rows`` rows); a larger wave is spread over
+    ``tasks_per_wave`` tasks.  Returns the outcomes, read back from
+    ``out_dir``.
     """
-    work = plan.where(F.col("action").isin("CREATE", "OVERWRITE", "REMOVE"))
-    waves = sorted(r[0] for r in work.select("wave").distinct().collect())
+    # Tasks run this module's code even where the package is not installed on the workers.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = plan.sparkSession
+    work = plan.where(F.col("action").isin("CREATE", "OVERWRITE", "REMOVE"))
+    sizes = sorted(tuple(r) for r in work.groupBy("wave").count().collect())
+    if not sizes:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
     halted = False
-    for w in waves:
-        rows = work.where(F.col("wave") == w)
+    for first, last, spread in _bands(sizes, band_rows):
+        rows = work.where((F.col("wave") >= first) & (F.col("wave") <= last))
+        target = f"{out_dir}/band={first:09d}"
         if halted:
             out = rows.select("kind", "catalog", "namespace", "name", "action", "wave",
                               F.lit("not_attempted").alias("status"), F.lit("halted").alias("reason"))
+        elif spread:
+            out = rows.repartition(tasks_per_wave).mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA)
         else:
-            out = rows.repartition(tasks_per_wave).mapInPandas(_send(client_factory), OUTCOME_SCHEMA)
-        out.write.mode("overwrite").parquet(f"{out_dir}/wave={w}")
+            out = rows.repartition(1).sortWithinPartitions("wave") \
+                .mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA)
+        out.write.mode("overwrite").parquet(target)
         if halt_on_failure and not halted:
-            halted = spark.read.parquet(f"{out_dir}/wave={w}").where(F.col("status") == "failed").limit(1).count() > 0
-    if not waves:
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
+            halted = spark.read.parquet(target).where(F.col("status") == "failed").limit(1).count() > 0
     return spark.read.parquet(out_dir)
 
 
