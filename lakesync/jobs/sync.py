@@ -168,25 +168,20 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_all")
 
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        # Parent plans feed several child plans: write them once, read them back.
-        return spark.read.parquet(publish(df, f"{out_dir}/plans/{name}"))
-
+    # Parent plans are small and feed several child plans: they are cached.  After a lost
+    # executor a cached block is recomputed from the listings, which gives the same plan.
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
-    roles = materialize(S.marked_roles(s_e, t_e), "marked_roles")
+    roles = S.marked_roles(s_e, t_e).cache()
     p_roles = S.plan_principal_like(s_e, t_e, "principal_role", opts)
     parts = [_report(p_roles, "principal_role", name="name")]
     if opts.sync_principals:
-        principals = materialize(S.plan_principal_like(s_e, t_e, "principal", opts)
-                                 .select("name", "action"), "principals")
+        principals = S.plan_principal_like(s_e, t_e, "principal", opts).select("name", "action").cache()
         assigns = S.plan_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET),
                                           principals, roles, opts)
         parts += [_report(principals, "principal", name="name"),
                   _report(assigns, "role_assignment", name="principal", detail=F.col("principal_role"))]
-    cats = materialize(S.plan_catalogs(_catalogs(L, SOURCE), _catalogs(L, TARGET), opts)
-                       .select("name", "action"), "catalogs")
-    croles = materialize(S.plan_catalog_roles(s_e, t_e, cats, opts).select("catalog", "name", "action"),
-                         "catalog_roles")
+    cats = S.plan_catalogs(_catalogs(L, SOURCE), _catalogs(L, TARGET), opts).select("name", "action").cache()
+    croles = S.plan_catalog_roles(s_e, t_e, cats, opts).select("catalog", "name", "action").cache()
     cr_assign = S.plan_catalog_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET),
                                                 croles, roles, opts)
     grants = S.plan_grants(L.grants(SOURCE), L.grants(TARGET), croles, opts)
