@@ -115,8 +115,10 @@ def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalo
                             F.col("target").dropFields("stored_etag").alias("target")), plan_path)
     plan = spark.read.parquet(current_version(spark, plan_path))
     if _published(spark, f"{out_dir}/target") is None:
-        publish(parse_table_text(D.apply_diff(tgt_rows, plan, ["catalog", "namespace", "name"])),
-                f"{out_dir}/target")
+        key = ["catalog", "namespace", "name"]
+        applied = (D.apply_diff(tgt_rows, plan, key) if catalogs is None
+                   else S.apply_children(tgt_rows, plan, key, catalogs, {"catalog": "name"}))
+        publish(parse_table_text(applied), f"{out_dir}/target")
     tag_path = f"{out_dir}/tags.csv"
     if _published(spark, f"{out_dir}/tags") is None:
         upd = plan.where(F.col("action").isin(D.CREATE, D.OVERWRITE)).select(
@@ -162,31 +164,60 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
     Principal roles, principals and their assignments; catalogs; then, per
     visited catalog, catalog roles with their assignments and grants,
-    namespaces and tables.  The table plan is applied and the tag state
-    carried forward.  Returns one report row per planned change.
+    namespaces and tables.  Every kind's new target state is published
+    under ``out_dir/state`` with the parents' changes cascaded, and the tag
+    state is carried forward after the tables.  Returns one report row per
+    planned change.
     """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_all")
-
+    state = f"{out_dir}/state"
     # Parent plans are small and feed several child plans: they are cached.  After a lost
     # executor a cached block is recomputed from the listings, which gives the same plan.
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
     roles = S.marked_roles(s_e, t_e).cache()
-    p_roles = S.plan_principal_like(s_e, t_e, "principal_role", opts)
+    p_roles = S.plan_principal_like(s_e, t_e, "principal_role", opts).cache()
+
+    def tgt_kind(kind, *cols):
+        return t_e.where(F.col("kind") == kind).select(*cols)
+
+    publish(D.apply_diff(tgt_kind("principal_role", "name", "properties"), p_roles, ["name"]),
+            f"{state}/principal_roles")
     parts = [_report(p_roles, "principal_role", name="name")]
+    links_s, links_t = L.raw("access_links", SOURCE), L.raw("access_links", TARGET)
     if opts.sync_principals:
-        principals = S.plan_principal_like(s_e, t_e, "principal", opts).select("name", "action").cache()
-        assigns = S.plan_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET),
-                                          principals, roles, opts)
+        principals = S.plan_principal_like(s_e, t_e, "principal", opts).cache()
+        assigns = S.plan_role_assignments(links_s, links_t, principals, roles, opts)
+        publish(D.apply_diff(tgt_kind("principal", "name", "properties"), principals, ["name"]),
+                f"{state}/principals")
+        held = links_t.where(F.col("kind") == "principal_role").select("principal", "principal_role").distinct()
+        publish(S.apply_children(held, assigns, ["principal", "principal_role"], principals, {"principal": "name"}),
+                f"{state}/role_assignments")
         parts += [_report(principals, "principal", name="name"),
                   _report(assigns, "role_assignment", name="principal", detail=F.col("principal_role"))]
-    cats = S.plan_catalogs(_catalogs(L, SOURCE), _catalogs(L, TARGET), opts).select("name", "action").cache()
-    croles = S.plan_catalog_roles(s_e, t_e, cats, opts).select("catalog", "name", "action").cache()
-    cr_assign = S.plan_catalog_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET),
-                                                croles, roles, opts)
+    cats_full = S.plan_catalogs(_catalogs(L, SOURCE), _catalogs(L, TARGET), opts).cache()
+    cats = cats_full.select("name", "action")
+    publish(D.apply_diff(_catalogs(L, TARGET), cats_full, ["name"]), f"{state}/catalogs")
+    croles_full = S.plan_catalog_roles(s_e, t_e, cats, opts).cache()
+    croles = croles_full.select("catalog", "name", "action")
+    publish(S.apply_children(tgt_kind("catalog_role", "catalog", "name", "properties"), croles_full,
+                             ["catalog", "name"], cats, {"catalog": "name"}), f"{state}/catalog_roles")
+    cr_assign = S.plan_catalog_role_assignments(links_s, links_t, croles, roles, opts)
+    cr_key = ["catalog", "catalog_role", "principal_role"]
+    publish(S.apply_children(links_t.where(F.col("kind") == "catalog_role").select(*cr_key).distinct(), cr_assign,
+                             cr_key, croles, {"catalog": "catalog", "catalog_role": "name"}),
+            f"{state}/catalog_role_assignments")
     grants = S.plan_grants(L.grants(SOURCE), L.grants(TARGET), croles, opts)
+    publish(S.apply_children(L.grants(TARGET).select(*S.GRANT_KEY).distinct(), grants, S.GRANT_KEY, croles,
+                             {"catalog": "catalog", "catalog_role": "name"}), f"{state}/grants")
     namespaces = S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), cats, opts)
-    tables = run_table_sync(spark, L, L.sync_tags(), out_dir, cats, opts)
+    empty = F.create_map().cast("map<string,string>")
+    ns_t = L.namespaces(TARGET).select("catalog", "namespace", "properties",
+                                       F.coalesce(F.col("properties"), empty).alias("_props"))
+    ns_new = S.apply_children(ns_t, namespaces, ["catalog", "namespace"], cats, {"catalog": "name"})
+    publish(S.overlay_properties(ns_new, namespaces, ["catalog", "namespace"]).drop("_props"),
+            f"{state}/namespaces")
+    tables = run_table_sync(spark, L, L.sync_tags(), f"{state}/tables", cats, opts)
     parts += [
         _report(cats, "catalog", name="name"),
         _report(croles, "catalog_role", catalog="catalog", name="name"),

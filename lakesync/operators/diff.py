@@ -207,10 +207,20 @@ def apply_diff(target: DataFrame, plan: DataFrame, key: Sequence[str]) -> DataFr
             .select(*key, *[F.col("_row")[c].alias(c) for c in payload]))
     conflict_keys = plan.where(F.col("action") == CONFLICT).select(*key)
     cond = [target[k].eqNullSafe(conflict_keys[k]) for k in key]
-    left_out = target.join(conflict_keys, cond, "left_semi").dropDuplicates()
+    left_out = distinct_rows(target.join(conflict_keys, cond, "left_semi"))
     return kept.select(*cols).unionByName(left_out.select(*cols))
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """``distinct`` that also works on rows holding maps (compared without order)."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType
+    if not has_map(row_type):
+        return df.dropDuplicates()
+    return (df.select(row.alias("_r"), canonical(row, row_type).alias("_k"))
+            .groupBy("_k").agg(F.first("_r").alias("_r")).select("_r.*"))
+
+
 def distinct_keyed(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split a listing into clean rows and conflicting keys.
 

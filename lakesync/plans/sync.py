@@ -106,8 +106,8 @@ def plan_role_assignments(src_links: DataFrame, tgt_links: DataFrame, principals
     s = src_links.where(F.col("kind") == "principal_role").select(*key)
     t = tgt_links.where(F.col("kind") == "principal_role").select(*key)
     s, t = scoped(s, t, principals, {"principal": "name"})
-    plan = D.diff(s, t, key, opts.strategy, edge=True).select(*key, "action")
-    return _protect_edges(plan, roles).select(*key, "action")
+    plan = D.diff(s, t, key, opts.strategy, edge=True).select(*key, "action", "source", "target")
+    return _protect_edges(plan, roles).select(*key, "action", "source", "target")
 
 
 def plan_catalog_role_assignments(src_links: DataFrame, tgt_links: DataFrame, catalog_roles: DataFrame,
@@ -117,8 +117,8 @@ def plan_catalog_role_assignments(src_links: DataFrame, tgt_links: DataFrame, ca
     s = src_links.where(F.col("kind") == "catalog_role").select(*key)
     t = tgt_links.where(F.col("kind") == "catalog_role").select(*key)
     s, t = scoped(s, t, catalog_roles, {"catalog": "catalog", "catalog_role": "name"})
-    plan = D.diff(s, t, key, opts.strategy, edge=True).select(*key, "action")
-    return _protect_edges(plan, roles).select(*key, "action")
+    plan = D.diff(s, t, key, opts.strategy, edge=True).select(*key, "action", "source", "target")
+    return _protect_edges(plan, roles).select(*key, "action", "source", "target")
 
 
 GRANT_KEY = ["catalog", "catalog_role", "type", "namespace", "object_name", "privilege"]
@@ -128,7 +128,7 @@ def plan_grants(src: DataFrame, tgt: DataFrame, catalog_roles: DataFrame, opts:
     """Grants of each visited catalog role, as edges; revocation does not cascade."""
     s, t = scoped(src.select(*GRANT_KEY), tgt.select(*GRANT_KEY), catalog_roles,
                   {"catalog": "catalog", "catalog_role": "name"})
-    return D.diff(s, t, GRANT_KEY, opts.strategy, edge=True).select(*GRANT_KEY, "action")
+    return D.diff(s, t, GRANT_KEY, opts.strategy, edge=True).select(*GRANT_KEY, "action", "source", "target")
 
 
 def plan_namespaces(src: DataFrame, tgt: DataFrame, catalogs: DataFrame, opts: SyncOptions,
@@ -149,7 +149,7 @@ def plan_namespaces(src: DataFrame, tgt: DataFrame, catalogs: DataFrame, opts: S
     plan = plan.withColumn("_parent", F.when(n > 1, F.slice("namespace", 1, n - 1)))
     plan = plan.join(removed, (plan.catalog == removed._c) & (plan._parent == removed._p), "left_anti")
     props = F.when(F.col("action").isin(D.CREATE, D.OVERWRITE), F.col("source.properties"))
-    return plan.select(*key, "action", props.alias("properties"))
+    return plan.select(*key, "action", props.alias("properties"), "source", "target")
 
 
 def stored_tags_once(tags: DataFrame) -> DataFrame:
@@ -188,3 +188,33 @@ def plan_tables(src: DataFrame, tgt: DataFrame, tags: DataFrame | None, failed_s
             .withColumn("action", F.when(F.col("_failed"), F.lit(D.CONFLICT)).otherwise(F.col("action"))) \
             .drop("_fc", "_fn", "_failed")
     return plan
+
+
+def apply_children(target: DataFrame, plan: DataFrame, key, parents: DataFrame,
+                   mapping: dict[str, str]) -> DataFrame:
+    """New rows of a child kind after its plan, with the parents' changes cascaded.
+
+    Children of skipped parents (and of parents in no plan) keep their rows;
+    children of removed parents go; children of recreated parents are only
+    what the plan creates; children of unchanged parents follow the plan.
+    ``mapping`` maps child columns to the parent plan's key columns.
+    """
+    pa = parents.select(*[F.col(v).alias("_p_" + k) for k, v in mapping.items()], F.col("action").alias("_pa"))
+    cond = [target[k].eqNullSafe(pa["_p_" + k]) for k in mapping]
+    t = target.join(pa, cond, "left").drop(*["_p_" + k for k in mapping])
+    untouched = t.where(F.col("_pa").isNull() | ~F.col("_pa").isin(*VISITED, D.REMOVE)).drop("_pa")
+    visited = t.where(F.col("_pa") == D.SKIP_NOT_MODIFIED).drop("_pa")
+    return untouched.unionByName(D.apply_diff(visited, plan, key).select(*target.columns))
+
+
+def overlay_properties(applied: DataFrame, plan: DataFrame, key, replace_properties: bool = False) -> DataFrame:
+    """Namespace overwrite sets the source's properties in place; target-only keys stay unless replaced."""
+    if replace_properties:
+        return applied
+    over = plan.where(F.col("action") == D.OVERWRITE).select(
+        *[F.col(k).alias("_o_" + k) for k in key], F.col("target.properties").alias("_old"))
+    j = applied.join(over, [applied[k].eqNullSafe(over["_o_" + k]) for k in key], "left")
+    merged = F.when(F.col("_old").isNull(), F.col("properties")).otherwise(
+        F.map_zip_with(F.col("_old"), F.coalesce(F.col("properties"), F.create_map().cast("map<string,string>")),
+                       lambda k, old, new: F.coalesce(new, old)))
+    return j.select(*[merged.alias(c) if c == "properties" else F.col(c) for c in applied.columns])
