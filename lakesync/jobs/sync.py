@@ -11,7 +11,7 @@ from lakesync.jobs.common import SOURCE, TARGET, listings, parse_table_text, tab
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
 from lakesync.session import current_version, new_run_dir, publish
-from lakesync.sources.version_state import read_version_state, write_version_state
+from lakesync.sources.version_state import write_version_state
 
 OPTS = S.SyncOptions()
 
