@@ -84,3 +84,10 @@ def test_registration_outcomes(spark):
     assert (summary["registered"], summary["failed_to_register"], summary["success"]) == (3, 2, False)
     one_level = M.register_outcomes(ids, src, tgt, max_depth=0)
     assert {r["status"] for r in one_level.collect()} == {"failed_to_register"}
+
+
+def test_no_break_space_is_white_space_only_for_namespaces(spark):
+    nbsp = " "
+    lines = spark.createDataFrame([("f", 1, f"{nbsp}a.b{nbsp}\t")], "file_name string, line_no int, value string")
+    assert normalize_namespaces(lines).collect()[0]["namespace"] == ["a", "b"]
+    assert clean_identifiers(lines).collect()[0]["identifier"] == f"{nbsp}a.b{nbsp}"
