@@ -57,13 +57,14 @@ def sync_role_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
     principals = S.plan_principal_like(s_e, t_e, "principal", OPTS)
     return S.plan_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET), principals,
-                                   S.marked_roles(s_e, t_e), OPTS)
+                                   S.marked_roles(s_e, t_e), OPTS).select("principal", "principal_role", "action")
 
 
 def sync_namespaces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plan namespaces in every visited catalog, seeing the target as the catalog changes leave it."""
     L = listings(spark, base_dir)
-    return S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), catalog_plan(L), OPTS)
+    return S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), catalog_plan(L), OPTS) \
+        .select("catalog", "namespace", "action", "properties")
 
 
 def sync_catalog_roles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,13 +77,15 @@ def sync_catalog_role_assignments(spark: SparkSession, base_dir: str) -> DataFra
     L = listings(spark, base_dir)
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
     return S.plan_catalog_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET),
-                                           catalog_role_plan(L), S.marked_roles(s_e, t_e), OPTS)
+                                           catalog_role_plan(L), S.marked_roles(s_e, t_e), OPTS) \
+        .select("catalog", "catalog_role", "principal_role", "action")
 
 
 def sync_grants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plan which grants to add to or revoke from each visited catalog role."""
     L = listings(spark, base_dir)
-    return S.plan_grants(L.grants(SOURCE), L.grants(TARGET), catalog_role_plan(L), OPTS)
+    return S.plan_grants(L.grants(SOURCE), L.grants(TARGET), catalog_role_plan(L), OPTS) \
+        .select(*S.GRANT_KEY, "action")
 
 
 def failed_scopes(L) -> DataFrame:
