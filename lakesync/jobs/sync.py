@@ -10,7 +10,7 @@ from lakesync.functions import dotted
 from lakesync.jobs.common import SOURCE, TARGET, listings, parse_table_text, table_rows
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
-from lakesync.session import current_version, new_run_dir, publish
+from lakesync.session import current_version, new_run_dir, publish, write_pointer
 from lakesync.sources.version_state import write_version_state
 
 OPTS = S.SyncOptions()
@@ -133,8 +133,7 @@ def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalo
             "catalog", "table_identifier", F.col("_lo.etag").alias("etag"))
         kept = tags.join(single.select("catalog", "table_identifier"), ["catalog", "table_identifier"], "left_anti")
         write_version_state(kept.select("catalog", "table_identifier", "etag").unionByName(single), tag_path)
-        spark.createDataFrame([(tag_path,)], "path string").coalesce(1).write.mode("overwrite") \
-            .text(f"{out_dir}/tags/_current")
+        write_pointer(spark, f"{out_dir}/tags/_current", tag_path)
     return plan
 
 

@@ -60,12 +60,16 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     import time
     version = f"{root}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").format(fmt).save(version)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{root}/_current")
+    write_pointer(df.sparkSession, f"{root}/_current", version)
     return version
 
 
+def write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the one-line text file at ``path`` (written by the JVM, no Python rows)."""
+    from pyspark.sql import functions as F
+    spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(path)
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     """The folder most recently published under ``root``."""
     return spark.read.text(f"{root}/_current").collect()[0][0]

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
 from lakesync.schemas import RAW, TABLE_KEY
-from lakesync.session import publish
+from lakesync.session import publish, write_pointer
 from lakesync.sources.version_state import read_version_state, write_version_state
 
 MANIFEST = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("path", T.StringType())])
@@ -68,8 +68,7 @@ def apply_snapshot(spark: SparkSession, snapshot: DataFrame, target: DataFrame,
     tags_path = f"{base}/tags.csv"
     write_version_state(kept.select("catalog", "table_identifier", "etag").unionByName(single), tags_path)
     state = {"snapshot_id": snapshot_id, "target": target_path, "tags": tags_path, "plan": plan_path}
-    spark.createDataFrame([(json.dumps(state),)], "s string").coalesce(1).write.mode("overwrite") \
-        .text(f"{out_dir}/_current")
+    write_pointer(spark, f"{out_dir}/_current", json.dumps(state))
     return state
 
 
