@@ -174,8 +174,9 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_all")
     state = f"{out_dir}/state"
-    # Parent plans are small and feed several child plans: they are cached.  After a lost
-    # executor a cached block is recomputed from the listings, which gives the same plan.
+    # Each plan feeds both a state write and the report, and parent plans feed child plans:
+    # plans are cached (spilling to disk).  After a lost executor a cached block is
+    # recomputed from the listings, which gives the same plan.
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
     roles = S.marked_roles(s_e, t_e).cache()
     p_roles = S.plan_principal_like(s_e, t_e, "principal_role", opts).cache()
@@ -189,7 +190,7 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     links_s, links_t = L.raw("access_links", SOURCE), L.raw("access_links", TARGET)
     if opts.sync_principals:
         principals = S.plan_principal_like(s_e, t_e, "principal", opts).cache()
-        assigns = S.plan_role_assignments(links_s, links_t, principals, roles, opts)
+        assigns = S.plan_role_assignments(links_s, links_t, principals, roles, opts).cache()
         publish(D.apply_diff(tgt_kind("principal", "name", "properties"), principals, ["name"]),
                 f"{state}/principals")
         held = links_t.where(F.col("kind") == "principal_role").select("principal", "principal_role").distinct()
@@ -204,15 +205,15 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     croles = croles_full.select("catalog", "name", "action")
     publish(S.apply_children(tgt_kind("catalog_role", "catalog", "name", "properties"), croles_full,
                              ["catalog", "name"], cats, {"catalog": "name"}), f"{state}/catalog_roles")
-    cr_assign = S.plan_catalog_role_assignments(links_s, links_t, croles, roles, opts)
+    cr_assign = S.plan_catalog_role_assignments(links_s, links_t, croles, roles, opts).cache()
     cr_key = ["catalog", "catalog_role", "principal_role"]
     publish(S.apply_children(links_t.where(F.col("kind") == "catalog_role").select(*cr_key).distinct(), cr_assign,
                              cr_key, croles, {"catalog": "catalog", "catalog_role": "name"}),
             f"{state}/catalog_role_assignments")
-    grants = S.plan_grants(L.grants(SOURCE), L.grants(TARGET), croles, opts)
+    grants = S.plan_grants(L.grants(SOURCE), L.grants(TARGET), croles, opts).cache()
     publish(S.apply_children(L.grants(TARGET).select(*S.GRANT_KEY).distinct(), grants, S.GRANT_KEY, croles,
                              {"catalog": "catalog", "catalog_role": "name"}), f"{state}/grants")
-    namespaces = S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), cats, opts)
+    namespaces = S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), cats, opts).cache()
     empty = F.create_map().cast("map<string,string>")
     ns_t = L.namespaces(TARGET).select("catalog", "namespace", "properties",
                                        F.coalesce(F.col("properties"), empty).alias("_props"))
