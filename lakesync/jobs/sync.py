@@ -235,4 +235,10 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    report = spark.read.parquet(publish(out, f"{out_dir}/report"))
+    for cached in (roles, p_roles, cats_full, croles_full, cr_assign, grants, namespaces):
+        cached.unpersist()
+    if opts.sync_principals:
+        principals.unpersist()
+        assigns.unpersist()
+    return report
