@@ -109,3 +109,10 @@ def test_history_of_a_hot_property_is_split_and_exact(spark):
                            F.row_number().over(w).cast("int"), "value", F.lag("value").over(w),
                            F.col("ts"), F.lead("ts").over(w))
     assert got == rows(plain)
+
+
+def test_work_dir_is_usable_for_checkpoints(spark):
+    from lakesync.session import cut_lineage, work_dir
+    assert work_dir(spark)
+    assert spark.sparkContext.getCheckpointDir()
+    assert cut_lineage(spark.range(5)).count() == 5
