@@ -79,3 +79,19 @@ def test_unvisited_catalogs_plan_nothing(spark):
     ns = spark.createDataFrame([("gone", ["a"], None), ("skipped", ["a"], None)], schema)
     cats = _catalog_plan(spark, [("gone", "REMOVE"), ("skipped", "SKIP_AND_SKIP_CHILDREN")])
     assert S.plan_namespaces(ns, ns.where(F.lit(False)), cats, OPTS).count() == 0
+
+
+def test_children_follow_their_parents_change(spark):
+    schema = "catalog string, name string, ptr string"
+    src = spark.createDataFrame([("kept", "a", "new"), ("same", "a", "new"), ("same", "b", "s"),
+                                 ("redo", "a", "s")], schema)
+    tgt = spark.createDataFrame([("kept", "a", "old"), ("same", "a", "old"), ("same", "c", "t"),
+                                 ("gone", "a", "t"), ("redo", "a", "s"), ("redo", "z", "t"),
+                                 ("orphan", "a", "t")], schema)
+    cats = _catalog_plan(spark, [("kept", "SKIP_AND_SKIP_CHILDREN"), ("same", "SKIP_NOT_MODIFIED"),
+                                 ("gone", "REMOVE"), ("redo", "OVERWRITE")])
+    s, t = S.scoped(src, tgt, cats, {"catalog": "name"})
+    plan = D.diff(s, t, ["catalog", "name"], D.REPLICATE, conflicts="keep")
+    new = {tuple(r) for r in S.apply_children(tgt, plan, ["catalog", "name"], cats, {"catalog": "name"}).collect()}
+    assert new == {("kept", "a", "old"), ("same", "a", "new"), ("same", "b", "s"), ("redo", "a", "s"),
+                   ("orphan", "a", "t")}
