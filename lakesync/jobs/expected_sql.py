@@ -912,3 +912,18 @@ ORACLES.update({
     "load_snapshot": CLEAN_SOURCE_SNAPSHOT,
     "cascade_namespaces": DROPPED_OPS_NAMESPACES,
 })
+
+
+RAW_NAMESPACES_CLEANED = """
+WITH s AS (SELECT file_name, line_no, value,
+                  regexp_replace(value, '^[\\s\\pZ\\x{1c}-\\x{1f}\\x{85}\\x{0b}]+|[\\s\\pZ\\x{1c}-\\x{1f}\\x{85}\\x{0b}]+$',
+                                 '', 'g') AS v
+           FROM identifier_lines),
+p AS (SELECT *, string_split(v, '.') AS parts FROM s)
+SELECT file_name, line_no,
+       CASE WHEN value IS NULL OR v = '' OR list_contains(parts, '') THEN NULL ELSE parts END AS namespace,
+       (value IS NULL OR v = '' OR list_contains(parts, '')) AS rejected
+FROM p
+"""
+
+ORACLES["normalize_identifiers"] = RAW_NAMESPACES_CLEANED
