@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from lakesync.functions import dotted
 from lakesync.jobs.common import SOURCE, TARGET, listings, parse_table_text, table_rows
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
-from lakesync.session import current_version, new_run_dir, publish, write_pointer
+from lakesync.session import current_version, new_run_dir, publish, write_pointer, write_version
 from lakesync.sources.version_state import write_version_state
 
 OPTS = S.SyncOptions()
@@ -166,14 +168,21 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
     Principal roles, principals and their assignments; catalogs; then, per
     visited catalog, catalog roles with their assignments and grants,
-    namespaces and tables.  Every kind's new target state is published
-    under ``out_dir/state`` with the parents' changes cascaded, and the tag
-    state is carried forward after the tables.  Returns one report row per
-    planned change.
+    namespaces and tables.  Every kind's new target state is written under
+    ``out_dir/state`` with the parents' changes cascaded, the tag state is
+    carried forward after the tables, and one manifest naming every state
+    folder (``state/_current``) is published last.  Returns one report row
+    per planned change.
     """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_all")
     state = f"{out_dir}/state"
+    written: dict[str, str] = {}
+
+    def stage(df: DataFrame, kind: str) -> None:
+        # Each kind goes to its own version folder; one manifest naming them all is published last.
+        written[kind] = write_version(df, f"{state}/{kind}")
+
     # Each plan feeds both a state write and the report, and parent plans feed child plans:
     # plans are cached (spilling to disk).  After a lost executor a cached block is
     # recomputed from the listings, which gives the same plan.
@@ -184,43 +193,41 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     def tgt_kind(kind, *cols):
         return t_e.where(F.col("kind") == kind).select(*cols)
 
-    publish(D.apply_diff(tgt_kind("principal_role", "name", "properties"), p_roles, ["name"]),
-            f"{state}/principal_roles")
+    stage(D.apply_diff(tgt_kind("principal_role", "name", "properties"), p_roles, ["name"]), "principal_roles")
     parts = [_report(p_roles, "principal_role", name="name")]
     links_s, links_t = L.raw("access_links", SOURCE), L.raw("access_links", TARGET)
     if opts.sync_principals:
         principals = S.plan_principal_like(s_e, t_e, "principal", opts).cache()
         assigns = S.plan_role_assignments(links_s, links_t, principals, roles, opts).cache()
-        publish(D.apply_diff(tgt_kind("principal", "name", "properties"), principals, ["name"]),
-                f"{state}/principals")
+        stage(D.apply_diff(tgt_kind("principal", "name", "properties"), principals, ["name"]), "principals")
         held = links_t.where(F.col("kind") == "principal_role").select("principal", "principal_role").distinct()
-        publish(S.apply_children(held, assigns, ["principal", "principal_role"], principals, {"principal": "name"}),
-                f"{state}/role_assignments")
+        stage(S.apply_children(held, assigns, ["principal", "principal_role"], principals, {"principal": "name"}),
+              "role_assignments")
         parts += [_report(principals, "principal", name="name"),
                   _report(assigns, "role_assignment", name="principal", detail=F.col("principal_role"))]
     cats_full = S.plan_catalogs(_catalogs(L, SOURCE), _catalogs(L, TARGET), opts).cache()
     cats = cats_full.select("name", "action")
-    publish(D.apply_diff(_catalogs(L, TARGET), cats_full, ["name"]), f"{state}/catalogs")
+    stage(D.apply_diff(_catalogs(L, TARGET), cats_full, ["name"]), "catalogs")
     croles_full = S.plan_catalog_roles(s_e, t_e, cats, opts).cache()
     croles = croles_full.select("catalog", "name", "action")
-    publish(S.apply_children(tgt_kind("catalog_role", "catalog", "name", "properties"), croles_full,
-                             ["catalog", "name"], cats, {"catalog": "name"}), f"{state}/catalog_roles")
+    stage(S.apply_children(tgt_kind("catalog_role", "catalog", "name", "properties"), croles_full,
+                             ["catalog", "name"], cats, {"catalog": "name"}), "catalog_roles")
     cr_assign = S.plan_catalog_role_assignments(links_s, links_t, croles, roles, opts).cache()
     cr_key = ["catalog", "catalog_role", "principal_role"]
-    publish(S.apply_children(links_t.where(F.col("kind") == "catalog_role").select(*cr_key).distinct(), cr_assign,
-                             cr_key, croles, {"catalog": "catalog", "catalog_role": "name"}),
-            f"{state}/catalog_role_assignments")
+    stage(S.apply_children(links_t.where(F.col("kind") == "catalog_role").select(*cr_key).distinct(), cr_assign,
+                             cr_key, croles, {"catalog": "catalog", "catalog_role": "name"}), "catalog_role_assignments")
     grants = S.plan_grants(L.grants(SOURCE), L.grants(TARGET), croles, opts).cache()
-    publish(S.apply_children(L.grants(TARGET).select(*S.GRANT_KEY).distinct(), grants, S.GRANT_KEY, croles,
-                             {"catalog": "catalog", "catalog_role": "name"}), f"{state}/grants")
+    stage(S.apply_children(L.grants(TARGET).select(*S.GRANT_KEY).distinct(), grants, S.GRANT_KEY, croles,
+                             {"catalog": "catalog", "catalog_role": "name"}), "grants")
     namespaces = S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), cats, opts).cache()
     empty = F.create_map().cast("map<string,string>")
     ns_t = L.namespaces(TARGET).select("catalog", "namespace", "properties",
                                        F.coalesce(F.col("properties"), empty).alias("_props"))
     ns_new = S.apply_children(ns_t, namespaces, ["catalog", "namespace"], cats, {"catalog": "name"})
-    publish(S.overlay_properties(ns_new, namespaces, ["catalog", "namespace"]).drop("_props"),
-            f"{state}/namespaces")
+    stage(S.overlay_properties(ns_new, namespaces, ["catalog", "namespace"]).drop("_props"), "namespaces")
     tables = run_table_sync(spark, L, L.sync_tags(), f"{state}/tables", cats, opts)
+    written["tables"] = current_version(spark, f"{state}/tables/target")
+    written["tags"] = f"{state}/tables/tags.csv"
     parts += [
         _report(cats, "catalog", name="name"),
         _report(croles, "catalog_role", catalog="catalog", name="name"),
@@ -235,7 +242,10 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    report = spark.read.parquet(publish(out, f"{out_dir}/report"))
+    report_path = write_version(out, f"{out_dir}/report")
+    written["report"] = report_path
+    write_pointer(spark, f"{state}/_current", json.dumps(written, sort_keys=True))
+    report = spark.read.parquet(report_path)
     for cached in (roles, p_roles, cats_full, croles_full, cr_assign, grants, namespaces):
         cached.unpersist()
     if opts.sync_principals:

@@ -60,10 +60,16 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     state and the folder being read is never overwritten.  Returns the
     version folder.
     """
+    version = write_version(df, root, fmt)
+    write_pointer(df.sparkSession, f"{root}/_current", version)
+    return version
+
+
+def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new version folder under ``root`` without publishing it; returns the folder."""
     import time
     version = f"{root}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").format(fmt).save(version)
-    write_pointer(df.sparkSession, f"{root}/_current", version)
     return version
 
 
