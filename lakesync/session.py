@@ -74,11 +74,26 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
 
 def write_pointer(spark: SparkSession, path: str, text: str) -> None:
-    """Replace the one-line text file at ``path`` (written by the JVM, no Python rows)."""
+    """Add a time-stamped line to the pointer folder at ``path``; nothing is ever deleted.
+
+    The newest line is the current value (see ``read_pointer``).  The line is
+    written by the JVM, with no Python rows.
+    """
+    import time
+    from pyspark.sql import functions as F
+    line = f"{time.time_ns():020d}\t{text}"
+    spark.range(1).select(F.lit(line).alias("value")).write.mode("append").text(path)
+
+
+def read_pointer(spark: SparkSession, path: str) -> str:
+    """The newest value written to the pointer folder at ``path``."""
     from pyspark.sql import functions as F
-    spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(path)
+    row = spark.read.text(path).agg(F.max("value")).collect()[0][0]
+    if row is None:
+        raise IndexError(f"no pointer at {path}")
+    return row.split("\t", 1)[1]
 
 
 def current_version(spark: SparkSession, root: str) -> str:
     """The folder most recently published under ``root``."""
-    return spark.read.text(f"{root}/_current").collect()[0][0]
+    return read_pointer(spark, f"{root}/_current")

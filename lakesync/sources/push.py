@@ -105,7 +105,7 @@ def push_changes(plan: DataFrame, client_factory: Callable[[], object], out_dir:
         else:
             out = rows.repartition(1).sortWithinPartitions("wave") \
                 .mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA)
-        out.write.mode("overwrite").parquet(target)
+        out.write.parquet(target)
         if halt_on_failure and not halted:
             halted = spark.read.parquet(target).where(F.col("status") == "failed").limit(1).count() > 0
     return spark.read.parquet(out_dir)
@@ -115,7 +115,8 @@ class FolderCatalogClient:
     """A catalog kept as one pointer file per entity under a shared folder.
 
     Registering writes the payload (the pointer) to the entity's file;
-    removal deletes the file; writing the same pointer again is a no-op.
+    removal writes a tombstone in its place, so nothing is ever deleted;
+    writing the same content again is a no-op.
     """
 
     def __init__(self, root: str):
@@ -126,14 +127,18 @@ class FolderCatalogClient:
         safe = [p.replace("%", "%25").replace("/", "%2F") for p in parts]
         return os.path.join(self.root, *safe) + ".json"
 
+    def current(self, kind, catalog, namespace, name):
+        """The registered pointer, or None when absent or removed."""
+        path = self._path(kind, catalog, namespace, name)
+        if not os.path.exists(path):
+            return None
+        with open(path) as fh:
+            return json.load(fh).get("payload")
+
     def apply(self, kind, catalog, namespace, name, action, payload):
         path = self._path(kind, catalog, namespace, name)
-        if action == "REMOVE":
-            if os.path.exists(path):
-                os.remove(path)
-            return
         os.makedirs(os.path.dirname(path), exist_ok=True)
-        body = json.dumps({"payload": payload})
+        body = json.dumps({"removed": True} if action == "REMOVE" else {"payload": payload})
         if os.path.exists(path) and open(path).read() == body:
             return
         with open(path + ".tmp", "w") as fh:

@@ -5,12 +5,14 @@ The stream keeps, per entity and property, the change with the highest
 overrides a newer one, a repeated commit changes nothing, and a removal
 stays as a tombstone so an older update cannot revive the key.  Each
 micro-batch writes the rows it changed to a folder named by its batch id;
-a replayed batch rewrites its own folder, so a restart neither loses nor
-doubles commits.
+a replayed batch adds an attempt with the same rows, so a restart neither
+loses nor doubles commits, and nothing written is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def start_commit_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str,
     winners = latest_per_property(changes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # A replayed batch writes a new attempt folder; winners of two attempts are the same rows.
+        batch.write.parquet(f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (winners.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -41,7 +44,7 @@ def start_commit_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def current_properties(spark: SparkSession, out_dir: str, start: DataFrame) -> DataFrame:
     """Fold every batch's winners into the start entities' properties."""
-    batches = spark.read.parquet(out_dir)
+    batches = spark.read.parquet(out_dir).drop("attempt")
     latest = (batches.groupBy(*ENTITY, "property")
               .agg(F.max_by(F.struct("seq", "value", "removed"), F.col("seq")).alias("w"))
               .select(*ENTITY, "property", "w.seq", "w.value", "w.removed"))

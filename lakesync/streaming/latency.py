@@ -5,11 +5,14 @@ when it arrives before its window's end plus the allowed delay; later rows
 are dropped by that rule, and the watermark on ``ts`` lets Spark forget
 closed windows.  The query runs in update mode and every micro-batch writes
 its changed windows to a folder named by batch id, so the last, still open
-window is reported too and a restart replays batches idempotently.
+window is reported too and a replayed batch only adds an attempt holding
+the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +44,9 @@ def start_latency_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, win
                          delay: str = "2 hours"):
     """Start the windowed query; returns the ``StreamingQuery`` (``availableNow`` trigger)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{out_dir}/batch_id={batch_id}")
+        # A replayed batch writes a new attempt folder holding the same rows.
+        batch.withColumn("batch_id", F.lit(batch_id)).write \
+            .parquet(f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (windowed_latency(feed, window, delay).writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -50,7 +54,7 @@ def start_latency_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, win
 
 def final_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The last reported row of every window and group."""
-    b = spark.read.parquet(out_dir)
+    b = spark.read.parquet(out_dir).drop("attempt")
     return (b.groupBy("window_start", "op_group")
             .agg(F.max_by(F.struct("window_end", "requests", "errors", "p50", "p99"), F.col("batch_id")).alias("r"))
             .select("window_start", "r.window_end", "op_group", "r.requests", "r.errors", "r.p50", "r.p99"))

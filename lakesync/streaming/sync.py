@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
 from lakesync.schemas import RAW, TABLE_KEY
-from lakesync.session import publish, write_pointer
+from lakesync.session import publish, read_pointer, write_pointer
 from lakesync.sources.version_state import read_version_state, write_version_state
 
 MANIFEST = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("path", T.StringType())])
@@ -39,7 +39,7 @@ def _rows(raw: DataFrame) -> DataFrame:
 
 def _state(spark: SparkSession, out_dir: str) -> dict | None:
     try:
-        text = spark.read.text(f"{out_dir}/_current").collect()[0][0]
+        text = read_pointer(spark, f"{out_dir}/_current")
     except (AnalysisException, IndexError):
         return None
     return json.loads(text)

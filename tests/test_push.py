@@ -37,6 +37,7 @@ def test_folder_client_is_idempotent(tmp_path):
     c.apply("table", "c", ["a", "b/c"], "t", "CREATE", "m1")
     c.apply("table", "c", ["a", "b/c"], "t", "CREATE", "m1")
     files = list(tmp_path.rglob("*.json"))
-    assert len(files) == 1
+    assert len(files) == 1 and c.current("table", "c", ["a", "b/c"], "t") == "m1"
     c.apply("table", "c", ["a", "b/c"], "t", "REMOVE", None)
-    assert not list(tmp_path.rglob("*.json"))
+    assert c.current("table", "c", ["a", "b/c"], "t") is None
+    assert len(list(tmp_path.rglob("*.json"))) == 1
