@@ -14,11 +14,18 @@ import pyarrow as pa
 SCHEMA = "bucket int, owners binary, counts binary, keys binary, places binary"
 
 
-def deal(owner: np.ndarray, keys: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows of ``SCHEMA`` for hashes ``keys`` of documents ``owner``; equal owners must lie together."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int32)
+def deal(owner: np.ndarray, keys: np.ndarray, places: np.ndarray | None, buckets: int,
+         key_bytes: int = 8) -> pa.RecordBatch:
+    """Rows of ``SCHEMA`` for hashes ``keys`` of documents ``owner``; equal owners must lie together.
+
+    With fewer than 8 ``key_bytes`` only the lowest bytes travel; the bucket is chosen by the others.
+    """
+    bucket = ((keys >> np.uint64(8 * key_bytes % 64)) % np.uint64(buckets)).astype(np.int32)
+    places = np.zeros(0, np.int32) if places is None else places
     order = np.argsort(bucket, kind="stable")
-    bucket, owner, keys, places = bucket[order], owner[order], keys[order], places[order].astype(np.int32)
+    bucket, owner, keys = bucket[order], owner[order], keys[order].astype("<u8")
+    places = places[order] if len(places) else places
+    packed = keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.zeros(1, int)
     rows = {"bucket": [], "owners": [], "counts": [], "keys": [], "places": []}
     for at, to in zip(edges[:-1], edges[1:]):
@@ -26,20 +33,23 @@ def deal(owner: np.ndarray, keys: np.ndarray, places: np.ndarray, buckets: int)
         rows["bucket"].append(int(bucket[at]))
         rows["owners"].append(owner[at:to][starts].astype("<i8").tobytes())
         rows["counts"].append(np.diff(starts, append=to - at).astype("<i4").tobytes())
-        rows["keys"].append(keys[at:to].astype("<u8").tobytes())
+        rows["keys"].append(packed[at:to].tobytes())
         rows["places"].append(places[at:to].astype("<i4").tobytes())
     return pa.RecordBatch.from_arrays(
         [pa.array(rows["bucket"], pa.int32())] + [pa.array(rows[c], pa.binary()) for c in list(rows)[1:]],
         names=list(rows))
 
 
-def gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The owners, hashes and places of all rows of one bucket, sorted by hash, then owner, then place."""
+def gather(table: pa.Table, key_bytes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owners, hashes and places (if any) of all rows of one bucket, sorted by hash, then owner."""
     joined = {c: np.frombuffer(b"".join(table[c].to_pylist()), t)
-              for c, t in (("owners", "<i8"), ("counts", "<i4"), ("keys", "<u8"), ("places", "<i4"))}
+              for c, t in (("owners", "<i8"), ("counts", "<i4"), ("keys", np.uint8), ("places", "<i4"))}
     owner = np.repeat(joined["owners"], joined["counts"])
-    order = np.lexsort((joined["places"], owner, joined["keys"]))
-    return owner[order], joined["keys"][order], joined["places"][order]
+    whole = np.zeros((len(owner), 8), np.uint8)
+    whole[:, :key_bytes] = joined["keys"].reshape(-1, key_bytes)
+    keys, places = whole.view("<u8").ravel(), joined["places"]
+    order = np.lexsort((owner, keys))
+    return owner[order], keys[order], places[order] if len(places) else places
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from lakesync.llm.jaccard import similar_documents
 from lakesync.llm.language import identify_language, train
 from lakesync.llm.mixing import draw_mixture
 from lakesync.llm.packing import pack
+from lakesync.llm.passages import drop_repeated_passages
 from lakesync.llm.credentials import KNOWN, scan_secrets
 
 
@@ -59,3 +60,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents linked by sharing 90 % of their distinct three-word shingles."""
     return similar_documents(read(spark, base_dir, "documents"), width=3, percent=90)
+
+
+def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is left when passages of 13 or more words stay only where they came first."""
+    kept = drop_repeated_passages(read(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
