@@ -11,8 +11,10 @@ from lakesync.llm.jaccard import similar_documents
 from lakesync.llm.language import identify_language, train
 from lakesync.llm.mixing import draw_mixture
 from lakesync.llm.packing import pack
+from lakesync.llm.pages import extract_main_text
 from lakesync.llm.passages import drop_repeated_passages
 from lakesync.llm.credentials import KNOWN, scan_secrets
+from lakesync.llm.warc import read_archives, write_archives
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -66,3 +68,15 @@ def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is left when passages of 13 or more words stay only where they came first."""
     kept = drop_repeated_passages(read(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, one row per record."""
+    records = read_archives(write_archives(read(spark, base_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_main_text(read(spark, base_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
