@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesync.llm.credentials import KNOWN, scan_secrets
 from lakesync.llm.jaccard import similar_documents
 from lakesync.llm.language import identify_language, train
 from lakesync.llm.mixing import draw_mixture
 from lakesync.llm.packing import pack
 from lakesync.llm.pages import extract_main_text
 from lakesync.llm.passages import drop_repeated_passages
-from lakesync.llm.credentials import KNOWN, scan_secrets
+from lakesync.llm.vectors import near_duplicate_vectors
 from lakesync.llm.warc import read_archives, write_archives
 
 
@@ -80,3 +81,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = extract_main_text(read(spark, base_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read(spark, base_dir, "embeddings"))
