@@ -25,6 +25,7 @@ SLICE_BITS = 15
 PROFILE = 128
 PAIRS_AT_ONCE = 1 << 18
 POSTING_BLOCK = 20_000
+FIRST_PASS = 8
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -129,8 +130,7 @@ def _candidates(shared: DataFrame, percent: int, every_pair: bool) -> DataFrame:
     """Pairs ``a, b`` of nodes in different groups that no bound rules out.
 
     ``every_pair`` gives all of them.  Otherwise each node gets only the pair
-    with its smallest partner, or with itself if it is the smallest, which is
-    enough to know all nodes that have a partner.  A shingle that more than
+    with its smallest partner for each bucket of shingles.  A shingle that more than
     20,000 nodes share is worked on in blocks of pairs of node blocks.
     """
     width = shuffle_width(shared.sparkSession)
@@ -175,13 +175,18 @@ def _thin(found: list[np.ndarray], every_pair: bool) -> np.ndarray:
     pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
     if every_pair or not len(pairs):
         return np.unique(pairs, axis=0)
-    ends = np.concatenate([pairs, pairs[:, :1].repeat(2, 1)])
-    ends = ends[np.lexsort((ends[:, 0], ends[:, 1]))]
-    return ends[np.concatenate([[True], ends[1:, 1] != ends[:-1, 1]])]
+    pairs = pairs[np.lexsort((pairs[:, 0], pairs[:, 1]))]
+    return pairs[np.concatenate([[True], pairs[1:, 1] != pairs[:-1, 1]])]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose exact similarity reaches ``percent``."""
+    pairs = saved(pairs, "pairs")
+    chosen = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    chosen = chosen.select("node", F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"))
+    texts = saved(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_hash")))
+                  .select("node", "text").dropDuplicates(["node"]), "texts")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = np.zeros(len(batch), bool)
@@ -200,9 +205,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(similar)) for c in ("a", "b")],
                                              names=["a", "b"])
 
-    joined = (pairs.where("a != b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(count, "a long, b long")
+    return saved(joined.select("a", "b", "text_a", "text_b").mapInArrow(count, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -218,23 +223,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     results; a null id stays null and names no component but its own.
 
     Documents with equal sets count as one from the start.  The first pass
-    tests one promising pair per document and the second every pair between
-    the components that this leaves, so a large group of near copies costs
-    about a test for each member, and no link between components is missed.
+    tests a few promising pairs per document, from an eighth of the shingles,
+    and the second every pair between the components that this leaves.  So a
+    large group of near copies costs a few tests for each member, and no link
+    between components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = saved(signatures(docs, width, percent), "signatures")
     classes = saved(signed.where("node IS NOT NULL").dropDuplicates(["node"]), "classes")
     shared = saved(_shared_prefixes(classes).join(classes.select("node", "n_shingles", "profile"), "node"), "shared")
-    first = saved(_candidates(shared.withColumn("grp", F.col("node")), percent, every_pair=False), "pairs")
-    chosen = classes.join(first.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    chosen = chosen.select("node", F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"))
-    texts = saved(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_hash")))
-                  .select("node", "text").dropDuplicates(["node"]), "texts")
-    links = saved(_verified(first, texts, width, percent), "links")
+    some = shared.where(F.pmod("key", F.lit(FIRST_PASS)) == 0).withColumn("grp", F.col("node"))
+    links = _verified(_candidates(some, percent, every_pair=False), classes, docs, width, percent)
     groups = connected_components(links)
     grouped = shared.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
-    rest = saved(_verified(_candidates(grouped, percent, every_pair=True), texts, width, percent), "links")
+    rest = _verified(_candidates(grouped, percent, every_pair=True), classes, docs, width, percent)
     groups = connected_components(links.unionByName(rest)).withColumnRenamed("node", "member")
     labelled = signed.join(groups, signed["node"] == groups["member"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
