@@ -78,7 +78,7 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
                 edges = np.searchsorted(at, words.first)
                 for doc in range(len(edges) - 1):
                     part = slice(edges[doc], edges[doc + 1])
-                    hits = np.frombuffer(b"".join(found[words.rows.start + doc]), np.uint64)
+                    hits = np.frombuffer(b"".join(found[words.rows.start + doc] or ()), np.uint64)
                     hit[at[part]] = np.isin(keys[part] & _LOW & ~np.uint64(1), hits)
                 near = np.concatenate([[0], np.cumsum(hit)])
                 start, hashes = window_hashes(words, window)
@@ -92,12 +92,13 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         return _answers(owner[again], keys[again])
 
     def asked(answers: DataFrame) -> DataFrame:
+        # Both uses join the same rows in the same way, so Spark shuffles the texts once.
         each = answers.groupBy("owner").agg(F.collect_list("found").alias("found"))
         return docs.join(each, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "found")
 
     hits = (docs.where("doc_id IS NOT NULL").mapInArrow(probe, buckets.SCHEMA).groupBy("bucket")
             .applyInArrow(meet, ANSWERS))
-    again = (asked(hits).where("found IS NOT NULL").mapInArrow(extend, buckets.SCHEMA).groupBy("bucket")
+    again = (asked(hits).mapInArrow(extend, buckets.SCHEMA).groupBy("bucket")
              .applyInArrow(repeated, ANSWERS))
     return asked(again)
 
