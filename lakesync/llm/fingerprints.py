@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -90,11 +90,12 @@ def fingerprint_documents(docs: DataFrame, columns: dict[str, str]) -> DataFrame
                                              for f in asked.schema]))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """How many hash classes of two fingerprints agree, of those in use: an estimate of the shared share of anchors."""
-    slots = lambda c: F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.substr(c, i * 4 + 1, F.lit(4)))
-    both = F.zip_with(slots(a), slots(b), lambda x, y: F.when((x == "0000") & (y == "0000"), F.lit(None).cast("int"))
-                      .otherwise((x == y).cast("int")))
-    used = F.filter(both, lambda x: x.isNotNull())
-    total = F.aggregate(used, F.lit(0), lambda s, x: s + x)
-    return F.when(a == b, 1.0).when(F.size(used) == 0, 1.0).otherwise(total / F.size(used))
+def likeness(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """How many hash classes of two fingerprints agree, of those in use: an estimate of the shared share of anchors.
+
+    Two fingerprints without anchors are alike.
+    """
+    left, right = (np.frombuffer(bytes.fromhex("".join(x.to_pylist())), "<u2").reshape(-1, SLOTS) for x in (a, b))
+    used = ((left > 0) | (right > 0)).sum(1)
+    same = ((left == right) & (left > 0)).sum(1)
+    return np.where(used > 0, same / np.maximum(used, 1), 1.0)
