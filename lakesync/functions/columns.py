@@ -6,16 +6,14 @@ expressions stay inside whole-stage code generation and never call Python.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters U+0000 to U+0020: what Java's String.trim removes from both ends.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Unicode white space (including the ASCII controls \t\n\v\f\r and U+0085, U+00A0).
-_UNICODE_EDGES = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
+_UNICODE_EDGES = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+\z"
 
 
 def java_trim(col: Column) -> Column:
@@ -31,7 +29,7 @@ def strip_whitespace(col: Column) -> Column:
 def validate_regex(regex: str | None) -> str | None:
     """Check a selection pattern the way the command line does.
 
-    ``None`` means no filter.  A blank pattern or one that does not compile
+    ``None`` means no filter.  A blank pattern or one that Spark cannot compile
     is an error, never an empty result.
     """
     if regex is None:
@@ -39,8 +37,8 @@ def validate_regex(regex: str | None) -> str | None:
     if not regex.strip():
         raise ValueError("the regular expression must not be blank")
     try:
-        re.compile(regex)
-    except re.error as exc:
+        SparkSession.active().range(1).select(F.lit("").rlike(regex)).collect()
+    except Exception as exc:
         raise ValueError(f"invalid regular expression {regex!r}: {exc}") from exc
     return regex
 

@@ -244,29 +244,33 @@ def applicable_policies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Principals, principal roles and catalog roles of both deployments as typed rows.
+    """Catalogs, principals, roles, assignments and grants of both deployments as typed rows, repeats removed.
 
-    Properties become a map; each entity carries the number of its
-    assignments and grants on the same side, read from the typed link and
-    grant listings.
+    ``member`` is who holds what ``name`` names: the principal or principal
+    role of an assignment.  A grant is named after the catalog role that has
+    it, with the object and the privilege.
     """
     L = listings(spark, base_dir)
-    ents = L.entities()
-    links = L.raw("access_links")
-    held = (links.where(F.col("kind") == "principal_role")
-            .select("side", F.lit("principal").alias("kind"), F.lit(None).cast("string").alias("catalog"),
-                    F.col("principal").alias("name"))
-            .unionByName(links.select("side", F.lit("principal_role").alias("kind"),
-                                      F.lit(None).cast("string").alias("catalog"),
-                                      F.col("principal_role").alias("name")))
-            .unionByName(links.where(F.col("kind") == "catalog_role")
-                         .select("side", F.lit("catalog_role").alias("kind"), "catalog",
-                                 F.col("catalog_role").alias("name")))
-            .groupBy("side", "kind", "catalog", "name").agg(F.count(F.lit(1)).alias("assignments")))
-    grants = (L.raw("access_grants").groupBy("side", "catalog", F.col("catalog_role").alias("name"))
-              .agg(F.count(F.lit(1)).alias("grants")).withColumn("kind", F.lit("catalog_role")))
-    keys = ["side", "kind", "catalog", "name"]
-    cond1 = [ents[k].eqNullSafe(held[k]) for k in keys]
-    out = ents.join(held, cond1, "left").select(ents["*"], F.coalesce("assignments", F.lit(0)).alias("assignments"))
-    cond2 = [out[k].eqNullSafe(grants[k]) for k in keys]
-    return out.join(grants, cond2, "left").select(out["*"], F.coalesce("grants", F.lit(0)).alias("grants"))
+    shape = {"side": "string", "kind": "string", "catalog": "string", "name": "string", "member": "string",
+             "object_type": "string", "namespace": "array<string>", "object_name": "string", "privilege": "string",
+             "properties": "map<string,string>"}
+
+    def rows(df: DataFrame, **columns) -> DataFrame:
+        typed = df.select(*[columns.get(c, F.lit(None)).cast(t).alias(c) for c, t in shape.items()])
+        return typed.dropDuplicates([c for c in shape if c != "properties"])
+
+    col = F.col
+    links, grants = L.raw("access_links"), L.raw("access_grants")
+    return (rows(L.raw("deploy_catalogs"), side=col("side"), kind=F.lit("catalog"), catalog=col("name"), name=col("name"),
+                 properties=F.from_json("properties", "map<string,string>"))
+            .unionByName(rows(L.entities(), side=col("side"), kind=col("kind"), catalog=col("catalog"), name=col("name"),
+                              properties=col("properties")))
+            .unionByName(rows(links.where("kind = 'principal_role'"), side=col("side"), kind=F.lit("role_assignment"),
+                              name=col("principal_role"), member=col("principal")))
+            .unionByName(rows(links.where("kind = 'catalog_role'"), side=col("side"),
+                              kind=F.lit("catalog_role_assignment"), catalog=col("catalog"), name=col("catalog_role"),
+                              member=col("principal_role")))
+            .unionByName(rows(grants, side=col("side"), kind=F.lit("grant"), catalog=col("catalog"),
+                              name=col("catalog_role"), object_type=col("type"),
+                              namespace=F.from_json("namespace", "array<string>"), object_name=col("object_name"),
+                              privilege=col("privilege"))))

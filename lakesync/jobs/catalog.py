@@ -24,7 +24,6 @@ JOBS = {
     "order_changes": structure.order_changes,
     "inventory_rollup": structure.inventory_rollup,
     "scan_inventory": structure.scan_inventory,
-    "push_changes": structure.push_changes,
     "select_tables": audit.select_tables,
     "dry_run": audit.dry_run,
     "scope_catalogs": audit.scope_catalogs,

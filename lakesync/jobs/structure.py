@@ -162,22 +162,13 @@ def scan_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_listing(L.namespaces(SOURCE), tables)
 
 
-def push_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+def push_changes(spark: SparkSession, base_dir: str, client_factory, out_dir: str | None = None,
                  halt_on_failure: bool = False) -> DataFrame:
-    """Send the namespace and table plan, in waves, to a folder-backed catalog; one outcome per row.
-
-    The folder catalog lives under the session's shared checkpoint folder;
-    a deployment passes its own client factory to
-    ``lakesync.sources.push.push_changes`` instead.
-    """
+    """Send the namespace and table plan to a catalog service through a client; one outcome per row."""
     from lakesync.operators.ordering import assign_waves
-    from lakesync.session import local_path, new_run_dir
-    from lakesync.sources.push import folder_client_factory, push_changes as push
+    from lakesync.session import new_run_dir
+    from lakesync.sources.push import push_changes as push
     L = listings(spark, base_dir)
-    out_dir = out_dir or new_run_dir(spark, "push_changes")
-    root = local_path(f"{out_dir}/catalog")
-    if root is None:
-        raise ValueError("the folder catalog needs a file-system checkpoint folder")
     tb = D.diff(table_rows(L, SOURCE), table_rows(L, TARGET), TABLE_KEY, D.REPLICATE)
     ns = D.diff(L.namespaces(SOURCE).select(*NAMESPACE_KEY), L.namespaces(TARGET).select(*NAMESPACE_KEY),
                 NAMESPACE_KEY, D.REPLICATE)
@@ -185,4 +176,5 @@ def push_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       "action", F.lit(None).cast("string").alias("payload"))
             .unionByName(tb.select(F.lit("table").alias("kind"), *TABLE_KEY, "action",
                                    D.payload_of_action()["metadata_location"].alias("payload"))))
-    return push(assign_waves(plan), folder_client_factory(root), f"{out_dir}/outcomes", halt_on_failure)
+    return push(assign_waves(plan), client_factory, f"{out_dir or new_run_dir(spark, 'push_changes')}/outcomes",
+                halt_on_failure)

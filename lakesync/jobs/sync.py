@@ -13,7 +13,8 @@ from lakesync.jobs.common import SOURCE, TARGET, listings, parse_table_text, tab
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
 from lakesync.session import current_version, new_run_dir, publish, write_pointer, write_version
-from lakesync.sources.version_state import write_version_state
+from lakesync.schemas import TABLE_KEY
+from lakesync.sources.version_state import read_version_state, write_new_version
 
 OPTS = S.SyncOptions()
 
@@ -103,13 +104,20 @@ def _published(spark: SparkSession, root: str) -> str | None:
         return None
 
 
+def unplanned_tables(L, target: DataFrame, plan: DataFrame) -> DataFrame:
+    """Keys of target tables that no plan can judge: in scopes that failed to list, or with conflicting rows."""
+    unlisted = target.join(failed_scopes(L), ["catalog", "namespace"], "left_semi").select(*TABLE_KEY)
+    return unlisted.unionByName(plan.where(F.col("action") == D.CONFLICT).select(*TABLE_KEY)).distinct()
+
+
 def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalogs: DataFrame | None = None,
                    opts=OPTS) -> DataFrame:
     """Plan the tables, publish the new target listing, then store the new tags.
 
-    The tag state is written only after the target listing is published.  A
-    rerun with the same ``out_dir`` reuses a published listing and an
-    existing tag file, so no change is applied twice.
+    The tag state goes to a new folder after the target listing is published,
+    and a pointer to it is written last.  A rerun with the same ``out_dir``
+    reuses what has a pointer and writes the rest again, so a run that was
+    stopped at any point can be resumed and no change is applied twice.
     """
     tgt_rows = table_rows(L, TARGET)
     plan = S.plan_tables(table_rows(L, SOURCE), tgt_rows, tags, failed_scopes(L), opts, catalogs)
@@ -122,9 +130,9 @@ def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalo
     if _published(spark, f"{out_dir}/target") is None:
         key = ["catalog", "namespace", "name"]
         applied = (D.apply_diff(tgt_rows, plan, key) if catalogs is None
-                   else S.apply_children(tgt_rows, plan, key, catalogs, {"catalog": "name"}))
+                   else S.apply_children(tgt_rows, plan, key, catalogs, {"catalog": "name"},
+                                         keep=unplanned_tables(L, tgt_rows, plan)))
         publish(parse_table_text(applied), f"{out_dir}/target")
-    tag_path = f"{out_dir}/tags.csv"
     if _published(spark, f"{out_dir}/tags") is None:
         upd = plan.where(F.col("action").isin(D.CREATE, D.OVERWRITE)).select(
             "catalog", dotted(F.col("namespace"), F.col("name")).alias("table_identifier"),
@@ -134,16 +142,26 @@ def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalo
         single = per_pair.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
             "catalog", "table_identifier", F.col("_lo.etag").alias("etag"))
         kept = tags.join(single.select("catalog", "table_identifier"), ["catalog", "table_identifier"], "left_anti")
-        write_version_state(kept.select("catalog", "table_identifier", "etag").unionByName(single), tag_path)
-        write_pointer(spark, f"{out_dir}/tags/_current", tag_path)
+        written = write_new_version(kept.select("catalog", "table_identifier", "etag").unionByName(single),
+                                    f"{out_dir}/tags")
+        write_pointer(spark, f"{out_dir}/tags/_current", written)
     return plan
 
 
-def sync_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decide per table what a REPLICATE sync with stored tags does; write the target and the tags."""
+def stored_tags(spark: SparkSession, L, last_run: str | None) -> DataFrame:
+    """The tags that the table sync in ``last_run`` stored, or the listed ones when there was none."""
+    return read_version_state(spark, current_version(spark, f"{last_run}/tags")) if last_run else L.sync_tags()
+
+
+def sync_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                last_run: str | None = None) -> DataFrame:
+    """Decide per table what a REPLICATE sync with stored tags does; write the target and the tags.
+
+    ``last_run`` is the ``out_dir`` of the sync before, whose tags this one starts from.
+    """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_tables")
-    plan = run_table_sync(spark, L, L.sync_tags(), out_dir)
+    plan = run_table_sync(spark, L, stored_tags(spark, L, last_run), out_dir)
     pay = D.payload_of_action()
     return plan.where(F.col("action") != D.CONFLICT).select(
         "catalog", "namespace", "name", "action", pay["metadata_location"].alias("metadata_location"),
@@ -163,7 +181,7 @@ def _report(df: DataFrame, kind: str, catalog=None, namespace=None, name=None, d
 
 
 def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-             opts: S.SyncOptions = OPTS) -> DataFrame:
+             opts: S.SyncOptions = OPTS, last_run: str | None = None) -> DataFrame:
     """Reconcile the whole target with the source, all kinds in dependency order.
 
     Principal roles, principals and their assignments; catalogs; then, per
@@ -171,8 +189,9 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     namespaces and tables.  Every kind's new target state is written under
     ``out_dir/state`` with the parents' changes cascaded, the tag state is
     carried forward after the tables, and one manifest naming every state
-    folder (``state/_current``) is published last.  Returns one report row
-    per planned change.
+    folder (``state/_current``) is published last.  ``last_run`` is the
+    ``out_dir`` of the full sync before, whose tags this one starts from.
+    Returns one report row per planned change.
     """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_all")
@@ -225,9 +244,10 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                        F.coalesce(F.col("properties"), empty).alias("_props"))
     ns_new = S.apply_children(ns_t, namespaces, ["catalog", "namespace"], cats, {"catalog": "name"})
     stage(S.overlay_properties(ns_new, namespaces, ["catalog", "namespace"]).drop("_props"), "namespaces")
-    tables = run_table_sync(spark, L, L.sync_tags(), f"{state}/tables", cats, opts)
+    tables = run_table_sync(spark, L, stored_tags(spark, L, last_run and f"{last_run}/state/tables"),
+                            f"{state}/tables", cats, opts)
     written["tables"] = current_version(spark, f"{state}/tables/target")
-    written["tags"] = f"{state}/tables/tags.csv"
+    written["tags"] = current_version(spark, f"{state}/tables/tags")
     parts += [
         _report(cats, "catalog", name="name"),
         _report(croles, "catalog_role", catalog="catalog", name="name"),

@@ -33,18 +33,20 @@ def property_drift(source: DataFrame, target: DataFrame, key: Sequence[str]) ->
     """Property keys whose values differ between sides, for keys present on both.
 
     A null map counts as empty.  One aggregation puts both sides' maps side
-    by side; ``map_zip_with`` then pairs the values key by key.
+    by side; ``map_zip_with`` then pairs the values key by key.  A key that
+    only one side has counts as different even if its value is null.
     """
     empty = F.create_map().cast("map<string,string>")
     s = source.select(*key, F.coalesce(F.col("properties"), empty).alias("properties"))
     t = target.select(*key, F.coalesce(F.col("properties"), empty).alias("properties"))
     sbs = side_by_side(s, t, key, conflicts="keep").where(
         F.col("source").isNotNull() & F.col("target").isNotNull())
-    zipped = F.map_zip_with(F.col("source.properties"), F.col("target.properties"),
+    present = lambda side: F.transform_values(F.col(f"{side}.properties"), lambda k, v: F.struct(v.alias("value")))
+    zipped = F.map_zip_with(present("source"), present("target"),
                             lambda k, a, b: F.struct(a.alias("s"), b.alias("t")))
     e = sbs.select(*key, F.explode(zipped).alias("key", "v"))
     return (e.where(~F.col("v.s").eqNullSafe(F.col("v.t")))
-            .select(*key, "key", F.col("v.s").alias("source_value"), F.col("v.t").alias("target_value")))
+            .select(*key, "key", F.col("v.s.value").alias("source_value"), F.col("v.t.value").alias("target_value")))
 
 
 def verify_entities(expected: DataFrame, actual: DataFrame, key: Sequence[str], prefix: str,

@@ -191,19 +191,24 @@ def plan_tables(src: DataFrame, tgt: DataFrame, tags: DataFrame | None, failed_s
 
 
 def apply_children(target: DataFrame, plan: DataFrame, key, parents: DataFrame,
-                   mapping: dict[str, str]) -> DataFrame:
+                   mapping: dict[str, str], keep: DataFrame | None = None) -> DataFrame:
     """New rows of a child kind after its plan, with the parents' changes cascaded.
 
     Children of skipped parents (and of parents in no plan) keep their rows;
     children of removed parents go; children of recreated parents are only
     what the plan creates; children of unchanged parents follow the plan.
-    ``mapping`` maps child columns to the parent plan's key columns.
+    ``mapping`` maps child columns to the parent plan's key columns.  Keys in
+    ``keep`` could not be compared: their rows are carried into a recreated
+    parent, so that a partial listing never removes them.
     """
     pa = parents.select(*[F.col(v).alias("_p_" + k) for k, v in mapping.items()], F.col("action").alias("_pa"))
     cond = [target[k].eqNullSafe(pa["_p_" + k]) for k in mapping]
     t = target.join(pa, cond, "left").drop(*["_p_" + k for k in mapping])
     untouched = t.where(F.col("_pa").isNull() | ~F.col("_pa").isin(*VISITED, D.REMOVE)).drop("_pa")
     visited = t.where(F.col("_pa") == D.SKIP_NOT_MODIFIED).drop("_pa")
+    if keep is not None:
+        recreated = t.where(F.col("_pa").isin(D.CREATE, D.OVERWRITE)).drop("_pa")
+        untouched = untouched.unionByName(recreated.join(keep, list(key), "left_semi").select(*untouched.columns))
     return untouched.unionByName(D.apply_diff(visited, plan, key).select(*target.columns))
 
 

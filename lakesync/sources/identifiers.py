@@ -52,7 +52,7 @@ def write_identifier_lists(outcomes: DataFrame, out_dir: str,
             .select(F.col("status").alias("list"),
                     F.array_join(F.concat("namespace", F.array("name")), ".").alias("line")))
     for name in lists:
-        rows.where(F.col("list") == name).select("line").coalesce(1) \
+        rows.where(F.col("list") == name).select("line").repartition(1) \
             .write.mode("errorifexists").text(f"{out_dir}/{name}")
     return spark.read.text([f"{out_dir}/{n}" for n in lists]) \
         .select(F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]*$", 1).alias("list"),

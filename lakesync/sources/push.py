@@ -11,8 +11,6 @@ failure; halting happens between waves, not at the exact row.
 
 from __future__ import annotations
 
-import json
-import os
 import sys
 from collections.abc import Callable
 
@@ -43,111 +41,26 @@ def _send(client_factory: Callable[[], object], halt_on_failure: bool):
                     reason.append(None)
                 except Exception as exc:  # an outcome per row, whatever the client raises
                     status.append("failed")
-                    reason.append(f"{type(exc).__name__}: {exc}"[:500])
+                    reason.append(f"{type(exc).__name__}: {exc}")
                     if halt_on_failure and failed_wave is None:
                         failed_wave = row.wave
             yield pdf.drop(columns=["payload"]).assign(status=status, reason=reason)
     return run
 
 
-def _bands(sizes: list[tuple[int, int]], band_rows: int) -> list[tuple[int, int, bool]]:
-    """Group consecutive waves into bands of at most ``band_rows`` rows.
-
-    Returns ``(first_wave, last_wave, spread)``; a wave larger than a band
-    forms its own band, spread over tasks.
-    """
-    bands, start, acc = [], None, 0
-    for wave, n in sizes:
-        if n > band_rows:
-            if start is not None:
-                bands.append((start, prev, False))
-                start, acc = None, 0
-            bands.append((wave, wave, True))
-            continue
-        if start is not None and acc + n > band_rows:
-            bands.append((start, prev, False))
-            start, acc = None, 0
-        if start is None:
-            start = wave
-        acc += n
-        prev = wave
-    if start is not None:
-        bands.append((start, prev, False))
-    return bands
-
-
 def push_changes(plan: DataFrame, client_factory: Callable[[], object], out_dir: str,
-                 halt_on_failure: bool = False, tasks_per_wave: int = 8, band_rows: int = 5000) -> DataFrame:
+                 halt_on_failure: bool = False) -> DataFrame:
     """Apply ``plan`` (``kind, catalog, namespace, name, action, wave, payload``) through a client.
 
-    Rows whose action changes nothing are not sent.  Consecutive small
-    waves form a band that one task sends in wave order (a band holds at
-    most ``band_rows`` rows); a larger wave is spread over
-    ``tasks_per_wave`` tasks.  Returns the outcomes, read back from
-    ``out_dir``.
+    Rows whose action changes nothing are not sent.  Everything below one
+    top-level namespace of a catalog goes to one task, which sends it in wave
+    order, so parents exist before their children and the trees are sent side
+    by side.  ``halt_on_failure`` stops the later waves of the rows that the
+    task still has to send.  Returns the outcomes, read back from ``out_dir``.
     """
     # Tasks run this module's code even where the package is not installed on the workers.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark = plan.sparkSession
     work = plan.where(F.col("action").isin("CREATE", "OVERWRITE", "REMOVE"))
-    sizes = sorted(tuple(r) for r in work.groupBy("wave").count().collect())
-    if not sizes:
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
-    halted = False
-    for first, last, spread in _bands(sizes, band_rows):
-        rows = work.where((F.col("wave") >= first) & (F.col("wave") <= last))
-        target = f"{out_dir}/band={first:09d}"
-        if halted:
-            out = rows.select("kind", "catalog", "namespace", "name", "action", "wave",
-                              F.lit("not_attempted").alias("status"), F.lit("halted").alias("reason"))
-        elif spread:
-            out = rows.repartition(tasks_per_wave).mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA)
-        else:
-            out = rows.repartition(1).sortWithinPartitions("wave") \
-                .mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA)
-        out.write.parquet(target)
-        if halt_on_failure and not halted:
-            halted = spark.read.parquet(target).where(F.col("status") == "failed").limit(1).count() > 0
-    return spark.read.parquet(out_dir)
-
-
-class FolderCatalogClient:
-    """A catalog kept as one pointer file per entity under a shared folder.
-
-    Registering writes the payload (the pointer) to the entity's file;
-    removal writes a tombstone in its place, so nothing is ever deleted;
-    writing the same content again is a no-op.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def _path(self, kind, catalog, namespace, name):
-        parts = [kind, catalog or "_", *(namespace or []), name or "_namespace"]
-        safe = [p.replace("%", "%25").replace("/", "%2F") for p in parts]
-        return os.path.join(self.root, *safe) + ".json"
-
-    def current(self, kind, catalog, namespace, name):
-        """The registered pointer, or None when absent or removed."""
-        path = self._path(kind, catalog, namespace, name)
-        if not os.path.exists(path):
-            return None
-        with open(path) as fh:
-            return json.load(fh).get("payload")
-
-    def apply(self, kind, catalog, namespace, name, action, payload):
-        path = self._path(kind, catalog, namespace, name)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        body = json.dumps({"removed": True} if action == "REMOVE" else {"payload": payload})
-        if os.path.exists(path) and open(path).read() == body:
-            return
-        with open(path + ".tmp", "w") as fh:
-            fh.write(body)
-        os.replace(path + ".tmp", path)
-
-
-def folder_client_factory(root: str) -> Callable[[], FolderCatalogClient]:
-    """A picklable factory of ``FolderCatalogClient`` for tasks."""
-    def make():
-        return FolderCatalogClient(root)
-    return make
+    ordered = work.repartition("catalog", F.get("namespace", F.lit(0))).sortWithinPartitions("wave")
+    ordered.mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA).write.parquet(out_dir)
+    return plan.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(out_dir)

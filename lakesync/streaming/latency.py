@@ -29,7 +29,8 @@ def windowed_latency(feed: DataFrame, window: str = "1 hour", delay: str = "2 ho
                      accuracy: int = 10000) -> DataFrame:
     """Per window and group: requests, errors and approximate p50 and p99 of latency."""
     w = F.window("ts", window)
-    rows = (feed.withWatermark("ts", delay)
+    # A row that still counts can be as old as its window's start when the window's end plus the delay comes.
+    rows = (feed.withWatermark("ts", f"{window} {delay}")
             .dropDuplicates(["request_id", "ts"])
             .where(F.col("arrived_at") < w.end + F.expr(f"INTERVAL {delay}")))
     return (rows.groupBy(w.alias("w"), "op_group")

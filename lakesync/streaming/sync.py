@@ -25,7 +25,7 @@ from lakesync.operators import diff as D
 from lakesync.plans import sync as S
 from lakesync.schemas import RAW, TABLE_KEY
 from lakesync.session import publish, read_pointer, write_pointer
-from lakesync.sources.version_state import read_version_state, write_version_state
+from lakesync.sources.version_state import read_version_state, write_new_version
 
 MANIFEST = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("path", T.StringType())])
 TEXT = ("fields", "identifier_field_ids", "properties")
@@ -65,8 +65,7 @@ def apply_snapshot(spark: SparkSession, snapshot: DataFrame, target: DataFrame,
     single = per_pair.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
         "catalog", "table_identifier", F.col("_lo.etag").alias("etag"))
     kept = tags.join(single.select("catalog", "table_identifier"), ["catalog", "table_identifier"], "left_anti")
-    tags_path = f"{base}/tags.csv"
-    write_version_state(kept.select("catalog", "table_identifier", "etag").unionByName(single), tags_path)
+    tags_path = write_new_version(kept.select("catalog", "table_identifier", "etag").unionByName(single), f"{base}/tags")
     state = {"snapshot_id": snapshot_id, "target": target_path, "tags": tags_path, "plan": plan_path}
     write_pointer(spark, f"{out_dir}/_current", json.dumps(state))
     return state
@@ -97,5 +96,10 @@ def start_sync_stream(spark: SparkSession, manifest_dir: str, target: DataFrame,
 
 
 def applied_plans(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every applied snapshot's plan: ``snapshot_id``, key and action."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/snapshot_id=*/plan/v-*")
+    """Every applied snapshot's plan: ``snapshot_id``, key and action.
+
+    Only plans that a state names count; attempts that were cut short are left out.
+    """
+    states = spark.read.text(f"{out_dir}/_current").select(F.split("value", "\t", 2)[1].alias("state"))
+    paths = [row["plan"] for row in states.select(F.get_json_object("state", "$.plan").alias("plan")).collect()]
+    return spark.read.parquet(*paths)

@@ -56,7 +56,8 @@ def test_versioned_update_and_cascading_revoke(spark):
 
 
 def test_version_state_round_trip(spark, tmp_path):
-    rows = [("c", "a.b", 'W/"abc"'), ("c", "x,y", None), ("d", 'q"t', "plain")]
+    rows = [("c", "a.b", 'W/"abc"'), ("c", "x,y", None), ("d", 'q"t', "plain"), ("c", " a.b ", "\ttag "),
+            ("c", "two\nlines", "x\r\ny"), ("c", "", "")]
     df = spark.createDataFrame(rows, "catalog string, table_identifier string, etag string")
     path = str(tmp_path / "state.csv")
     write_version_state(df, path)
@@ -92,6 +93,19 @@ def test_weighted_split_shares(spark):
         assert abs(counts[op] / 50000 - 0.5 / 9) < 0.01
 
 
+def test_labels_depend_on_the_key_alone(spark):
+    df = spark.range(2000).select(F.col("id").cast("string").alias("k"))
+    every = {r["k"]: tuple(r) for r in U.split_weighted(df, ["k"], 0.5, 0.5, 42).collect()}
+    fewer = {r["k"]: tuple(r) for r in U.split_weighted(df.where("k <> '7'"), ["k"], 0.5, 0.5, 42).collect()}
+    assert {k: v for k, v in every.items() if k != "7"} == fewer
+
+
+def test_draws_are_repeated_until_one_is_accepted(spark):
+    items = spark.range(100).select(F.format_string("t%03d", "id").alias("name"))
+    draws = U.sample_skewed(items, ["name"], 300, 1.0, 0.0278, 42, tries=2)
+    assert draws.count() == 300 and draws.select("draw").distinct().count() == 300
+
+
 def test_history_of_a_hot_property_is_split_and_exact(spark):
     from pyspark.sql import Window
     hot = [(i, T0 + datetime.timedelta(minutes=i), "table", "c", ["n"], "t", "k",

@@ -16,17 +16,17 @@ def _table(side, ns, name):
 
 
 def _write_listings(spark, base):
-    tables = [_table("source", ["foo"], "tbl1"), _table("source", ["foo"], "tbl2"),
-              _table("source", ["bar"], "tbl3"), _table("source", ["bar"], "tbl4"),
-              _table("source", ["db1", "x"], "tbl5"), _table("target", ["foo"], "tbl2")]
+    tables = [_table("source", ["sales"], "orders"), _table("source", ["sales"], "refunds"),
+              _table("source", ["stock"], "items"), _table("source", ["stock"], "bins"),
+              _table("source", ["web", "x"], "visits"), _table("target", ["sales"], "refunds")]
     spark.createDataFrame(tables, RAW["deploy_tables"]).write.parquet(f"{base}/deploy_tables.parquet")
-    namespaces = [("target", "lake_staging", json.dumps(["foo"]), None, True),
-                  ("target", "lake_staging", json.dumps(["bar"]), None, True)]
+    namespaces = [("target", "lake_staging", json.dumps(["sales"]), None, True),
+                  ("target", "lake_staging", json.dumps(["stock"]), None, True)]
     spark.createDataFrame(namespaces, RAW["deploy_namespaces"]).write.parquet(f"{base}/deploy_namespaces.parquet")
     # Made-up identifier file lines for the test, padded and repeated on purpose.
-    lines = [("ids.txt", 1, " foo.tbl1"), ("ids.txt", 2, "foo.tbl2\t"), ("ids.txt", 3, "bar.tbl3"),
-             ("ids.txt", 4, "bar.tbl4"), ("ids.txt", 5, "bar.tbl4"), ("ids.txt", 6, "dummy.tbl3"),
-             ("ids.txt", 7, "db1.x.tbl5"), ("ids.txt", 8, "  ")]
+    lines = [("ids.txt", 1, " sales.orders"), ("ids.txt", 2, "sales.refunds\t"), ("ids.txt", 3, "stock.items"),
+             ("ids.txt", 4, "stock.bins"), ("ids.txt", 5, "stock.bins"), ("ids.txt", 6, "absent.items"),
+             ("ids.txt", 7, "web.x.visits"), ("ids.txt", 8, "  ")]
     spark.createDataFrame(lines, RAW["identifier_lines"]).write.parquet(f"{base}/identifier_lines.parquet")
 
 
@@ -35,22 +35,22 @@ def test_migration_moves_registered_tables_and_loses_none(spark, tmp_path):
     _write_listings(spark, base)
     outcomes = migration.register_tables(spark, base, out_dir=out, delete_from_source=True)
     status = {".".join(r["namespace"] + [r["name"]]): r["status"] for r in outcomes.collect()}
-    assert status == {"foo.tbl1": "migrated", "foo.tbl2": "failed_to_register", "bar.tbl3": "migrated",
-                      "bar.tbl4": "migrated", "dummy.tbl3": "failed_to_register", "db1.x.tbl5": "migrated"}
+    assert status == {"sales.orders": "migrated", "sales.refunds": "failed_to_register", "stock.items": "migrated",
+                      "stock.bins": "migrated", "absent.items": "failed_to_register", "web.x.visits": "migrated"}
     target = spark.read.parquet(current_version(spark, f"{out}/target_tables"))
     source = spark.read.parquet(current_version(spark, f"{out}/source_tables"))
     def names(df):
         return sorted(r["name"] for r in df.collect())
 
-    assert names(target) == ["tbl1", "tbl2", "tbl3", "tbl4", "tbl5"]
-    assert names(source) == ["tbl2"]
+    assert names(target) == ["orders", "refunds", "items", "bins", "visits"]
+    assert names(source) == ["refunds"]
     pointers = {r["name"]: r["metadata_location"] for r in target.collect()}
-    assert pointers["tbl1"] == "s3://b/foo/tbl1/metadata/v1.json"
+    assert pointers["orders"] == "s3://b/sales/orders/metadata/v1.json"
     made = spark.read.parquet(current_version(spark, f"{out}/target_namespaces"))
     assert sorted(tuple(json.loads(r["namespace"])) if isinstance(r["namespace"], str) else tuple(r["namespace"])
-                  for r in made.collect()) == [("bar",), ("db1",), ("db1", "x"), ("foo",)]
+                  for r in made.collect()) == [("stock",), ("web",), ("web", "x"), ("sales",)]
     retry = sorted(r["value"] for r in spark.read.text(f"{out}/lists/failed_to_register").collect())
-    assert retry == ["dummy.tbl3", "foo.tbl2"]
+    assert retry == ["absent.items", "sales.refunds"]
     from lakesync.plans.migrate import summarize_migration
     summary = summarize_migration(outcomes).collect()[0]
     assert (summary["registered"], summary["failed_to_register"], summary["success"]) == (4, 2, False)

@@ -1,6 +1,6 @@
 """Sending a plan through a client: outcomes per row, failures kept, halting between waves."""
 
-from lakesync.sources.push import FolderCatalogClient, push_changes
+from lakesync.sources.push import push_changes
 
 
 class FailingClient:
@@ -32,12 +32,16 @@ def test_outcomes_and_halting(spark, tmp_path):
     assert halted["later"] == "not_attempted" and halted["good"] == "ok"
 
 
-def test_folder_client_is_idempotent(tmp_path):
-    c = FolderCatalogClient(str(tmp_path))
-    c.apply("table", "c", ["a", "b/c"], "t", "CREATE", "m1")
-    c.apply("table", "c", ["a", "b/c"], "t", "CREATE", "m1")
-    files = list(tmp_path.rglob("*.json"))
-    assert len(files) == 1 and c.current("table", "c", ["a", "b/c"], "t") == "m1"
-    c.apply("table", "c", ["a", "b/c"], "t", "REMOVE", None)
-    assert c.current("table", "c", ["a", "b/c"], "t") is None
-    assert len(list(tmp_path.rglob("*.json"))) == 1
+class RefusingClient:
+    """Refuses everything with a very long reason (made up for the test)."""
+
+    def apply(self, kind, catalog, namespace, name, action, payload):
+        raise RuntimeError("x" * 5000)
+
+
+def test_whole_reasons_and_waves_of_any_size(spark, tmp_path):
+    rows = [("namespace", "c", ["a"], None, "CREATE", 1, None)]
+    rows += [("table", "c", ["a"], f"t{i}", "CREATE", 2, "m") for i in range(6000)]
+    plan = spark.createDataFrame(rows, PLAN_SCHEMA)
+    out = push_changes(plan, RefusingClient, str(tmp_path / "long")).collect()
+    assert len(out) == 6001 and all(len(r["reason"]) > 5000 for r in out)

@@ -38,12 +38,12 @@ def test_missing_prefixes_counts_each_once(spark):
 def test_identifier_lines(spark):
     # Made-up identifier file lines for the test.
     lines = spark.createDataFrame([
-        ("f", 1, "abc. def"), ("f", 2, "    abc 123 "), ("f", 3, "  "), ("f", 4, ""), ("f", 5, "    xyz%n123"),
-        ("g", 1, "abc.def"), ("g", 2, "\tabc.def "), ("g", 3, "xx.yy"), ("g", 4, "xx.yy")],
+        ("f", 1, "north. south"), ("f", 2, "    east 42 "), ("f", 3, "  "), ("f", 4, ""), ("f", 5, "    up%s7"),
+        ("g", 1, "left.right"), ("g", 2, "\tleft.right "), ("g", 3, "one.two"), ("g", 4, "one.two")],
         "file_name string, line_no int, value string")
     got = {(r["file_name"], r["identifier"]): r["parts"] for r in clean_identifiers(lines).collect()}
-    assert got[("f", "abc. def")] == ["abc", " def"]
-    assert ("f", "abc 123") in got and ("f", "xyz%n123") in got
+    assert got[("f", "north. south")] == ["north", " south"]
+    assert ("f", "east 42") in got and ("f", "up%s7") in got
     assert len([k for k in got if k[0] == "g"]) == 2
 
 
@@ -68,18 +68,18 @@ def test_redaction_in_any_case(spark):
 
 def test_registration_outcomes(spark):
     schema = "namespace array<string>, name string, metadata_location string"
-    src = spark.createDataFrame([(["foo"], "tbl1", "m1"), (["foo"], "tbl2", "m2"), (["bar"], "tbl3", "m3"),
-                                 (["bar"], "tbl4", "m4"), (["db1"], "tbl5", "m5")], schema)
-    tgt = spark.createDataFrame([(["foo"], "tbl2", "m2")], schema)
-    ids = spark.createDataFrame([(["foo"], "tbl1"), (["foo"], "tbl2"), (["bar"], "tbl3"), (["dummy"], "tbl3"),
-                                 (["db1"], "tbl5")], "namespace array<string>, name string")
+    src = spark.createDataFrame([(["sales"], "orders", "m1"), (["sales"], "refunds", "m2"), (["stock"], "items", "m3"),
+                                 (["stock"], "bins", "m4"), (["web"], "visits", "m5")], schema)
+    tgt = spark.createDataFrame([(["sales"], "refunds", "m2")], schema)
+    ids = spark.createDataFrame([(["sales"], "orders"), (["sales"], "refunds"), (["stock"], "items"), (["absent"], "items"),
+                                 (["web"], "visits")], "namespace array<string>, name string")
     out = M.register_outcomes(ids, src, tgt)
     status = {(".".join(r["namespace"]), r["name"]): r["status"] for r in out.collect()}
-    assert status[("foo", "tbl2")] == "failed_to_register" and status[("dummy", "tbl3")] == "failed_to_register"
-    assert status[("foo", "tbl1")] == "registered" and status[("db1", "tbl5")] == "registered"
+    assert status[("sales", "refunds")] == "failed_to_register" and status[("absent", "items")] == "failed_to_register"
+    assert status[("sales", "orders")] == "registered" and status[("web", "visits")] == "registered"
     made = [r["namespace"] for r in M.namespaces_to_create(out, spark.createDataFrame(
-        [(["foo"],), (["bar"],)], "namespace array<string>")).collect()]
-    assert made == [["db1"]]
+        [(["sales"],), (["stock"],)], "namespace array<string>")).collect()]
+    assert made == [["web"]]
     summary = M.summarize_migration(out, "registered").collect()[0]
     assert (summary["registered"], summary["failed_to_register"], summary["success"]) == (3, 2, False)
     one_level = M.register_outcomes(ids, src, tgt, max_depth=0)
