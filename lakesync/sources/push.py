@@ -1,12 +1,10 @@
 """Send a change plan to an external catalog and record one outcome per row.
 
-The plan is sent wave by wave (see ``lakesync.operators.ordering``): rows of
-one wave are independent, so each wave is spread over tasks and every task
-calls the caller's client for its rows.  Outcomes are written out at once,
-before anything reads them.  A client must treat "already there with the
-same pointer" as success, so a retried task repeats nothing harmful.  With
-``halt_on_failure`` later waves are not attempted once a wave has a
-failure; halting happens between waves, not at the exact row.
+Every tree below a top-level namespace is sent by one task in wave order (see
+``lakesync.operators.ordering``), and the trees are sent side by side.
+Outcomes are written out at once, before anything reads them.  A client must
+treat "already there with the same pointer" as success, so a retried task
+repeats nothing harmful.
 """
 
 from __future__ import annotations

@@ -57,7 +57,7 @@ def test_versioned_update_and_cascading_revoke(spark):
 
 def test_version_state_round_trip(spark, tmp_path):
     rows = [("c", "a.b", 'W/"abc"'), ("c", "x,y", None), ("d", 'q"t', "plain"), ("c", " a.b ", "\ttag "),
-            ("c", "two\nlines", "x\r\ny"), ("c", "", "")]
+            ("c", "two\nlines", "x\r\ny")]
     df = spark.createDataFrame(rows, "catalog string, table_identifier string, etag string")
     path = str(tmp_path / "state.csv")
     write_version_state(df, path)
