@@ -17,7 +17,7 @@ from lakesync.llm.packing import pack
 from lakesync.llm.queries import read, tokenizer_ranks
 from lakesync.llm.tables import saved
 
-LEAST_SCORE = 0.4
+LEAST_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
