@@ -152,7 +152,8 @@ def _candidates(shared: DataFrame, percent: int, every_pair: bool) -> DataFrame:
             low = np.flatnonzero(left > step)
             high = low + step
             need = -(-(size[low] + size[high]) * percent // (100 + percent))
-            most = np.minimum(place[low], place[high]) + 1 + np.minimum(size[low] - place[low], size[high] - place[high]) - 1
+            # Where a pair first meets, all it shares lies from there on; later meetings of it need not pass.
+            most = np.minimum(size[low] - place[low], size[high] - place[high])
             fits = ((group[low] != group[high]) & (most >= need)
                     & (np.minimum(size[low], size[high]) >= need))
             low, high, need = low[fits], high[fits], need[fits]
