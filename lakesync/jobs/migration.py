@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.jobs.common import SOURCE, TARGET, listings
+from lakesync.operators.filters import select_tables
 from lakesync.plans import migrate as M
 from lakesync.session import new_run_dir, publish
 from lakesync.sources.identifiers import write_identifier_lists
@@ -24,20 +25,27 @@ def _side(L, side: str, catalog: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, base_dir: str, catalog: str = "lake_staging",
-                    out_dir: str | None = None, delete_from_source: bool = False) -> DataFrame:
+                    out_dir: str | None = None, delete_from_source: bool = False, regex: str | None = None,
+                    min_depth: int = 0, max_depth: int | None = None) -> DataFrame:
     """Register the listed tables of ``catalog`` from the source into the target.
 
+    ``regex`` chooses source tables by their whole dotted identifier instead
+    of the identifier lines; ``.*`` takes all.  Tables whose namespace depth
+    is outside ``min_depth`` to ``max_depth``, the target's limits, fail.
+
     Writes the new target listing (registered tables added, missing
-    namespaces created without properties), then the retry list of failed
-    identifiers, and returns one outcome per identifier.  With
-    ``delete_from_source`` the registered tables are then removed from a new
-    source listing and the outcome reads ``migrated``.
+    namespaces created without properties), then the retry lists of failed
+    identifiers and the ``summary`` (counts and success), and returns one
+    outcome per identifier.  With ``delete_from_source`` the registered tables
+    are then removed from a new source listing and the outcome reads
+    ``migrated``, or ``failed_to_delete`` if the source table has changed since.
     """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "migrate" if delete_from_source else "register")
-    ids = M.identifiers_from_lines(L.identifier_lines())
     src, tgt = _side(L, SOURCE, catalog), _side(L, TARGET, catalog)
-    outcomes = M.register_outcomes(ids, src, tgt)
+    ids = (M.identifiers_from_lines(L.identifier_lines()) if regex is None
+           else select_tables(src, regex).select("namespace", "name").distinct())
+    outcomes = M.register_outcomes(ids, src, tgt, min_depth, max_depth)
     outcomes = spark.read.parquet(publish(outcomes, f"{out_dir}/outcomes"))
     new_tables = tgt.select(*TABLE_COLS).unionByName(M.registered_rows(outcomes, TABLE_COLS))
     publish(new_tables.withColumn("catalog", F.lit(catalog)), f"{out_dir}/target_tables")
@@ -46,15 +54,14 @@ def register_tables(spark: SparkSession, base_dir: str, catalog: str = "lake_sta
     created = M.namespaces_to_create(outcomes, tgt_ns).select(
         "namespace", F.lit(None).cast("string").alias("properties"), F.lit(True).alias("tables_listed"))
     publish(tgt_ns.unionByName(created).withColumn("catalog", F.lit(catalog)), f"{out_dir}/target_namespaces")
-    status = M.MIGRATED if delete_from_source else M.REGISTERED
     if delete_from_source:
-        gone = outcomes.where(F.col("status") == M.REGISTERED).select("namespace", "name")
+        outcomes = spark.read.parquet(publish(M.deletion_outcomes(outcomes, src), f"{out_dir}/deletions"))
+        gone = outcomes.where(F.col("status") == M.MIGRATED).select("namespace", "name")
         publish(src.join(gone, ["namespace", "name"], "left_anti").withColumn("catalog", F.lit(catalog)),
                 f"{out_dir}/source_tables")
-    result = outcomes.withColumn("status", F.when(F.col("status") == M.REGISTERED, F.lit(status))
-                                 .otherwise(F.col("status")))
-    write_identifier_lists(result, f"{out_dir}/lists", (M.FAILED_TO_REGISTER, M.FAILED_TO_DELETE))
-    return result
+    write_identifier_lists(outcomes, f"{out_dir}/lists", (M.FAILED_TO_REGISTER, M.FAILED_TO_DELETE))
+    publish(M.summarize_migration(outcomes, M.MIGRATED if delete_from_source else M.REGISTERED), f"{out_dir}/summary")
+    return outcomes
 
 
 def register_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -89,22 +89,27 @@ def nearest_policies(tables: DataFrame, attachments: DataFrame) -> DataFrame:
     target_path``.  A table attachment is distance 0, a namespace prefix of
     length p is ``depth - p + 1``, the catalog ``depth + 1``.  Namespace and
     catalog attachments are resolved once per distinct table namespace, not
-    per table.  Ties go to the smallest policy name, then namespace.
+    per table.  Ties go to the smallest policy name, then namespace; they are
+    settled per target first, so each target passes on one policy of a type.
     """
     pol = ["policy_type", "policy_name", "policy_namespace"]
-    t_att = attachments.where(F.col("target_type") == "table").select(
-        "catalog", F.col("target_path").alias("_path"), *pol)
+
+    def first_policies(target_type: str, *target: str) -> DataFrame:
+        return (attachments.where(F.col("target_type") == target_type).groupBy("catalog", *target, "policy_type")
+                .agg(F.min(F.struct("policy_name", "policy_namespace")).alias("p"))
+                .select("catalog", *[F.col(t).alias("_path") for t in target], "policy_type", "p.*"))
+
+    t_att = first_policies("table", "target_path")
     tb = tables.select("catalog", "namespace", "name").distinct()
     direct = tb.withColumn("_path", F.concat("namespace", F.array("name"))) \
         .join(t_att, ["catalog", "_path"]).select("catalog", "namespace", "name", *pol,
                                                    F.lit(0).alias("distance"))
     spaces = tb.select("catalog", "namespace").distinct()
     pre = spaces.select("catalog", "namespace", F.explode(path_prefixes(F.col("namespace"))).alias("_path"))
-    n_att = attachments.where((F.col("target_type") == "namespace") & (F.size("target_path") > 0)) \
-        .select("catalog", F.col("target_path").alias("_path"), *pol)
+    n_att = first_policies("namespace", "target_path").where(F.size("_path") > 0)
     by_ns = pre.join(n_att, ["catalog", "_path"]).select(
         "catalog", "namespace", *pol, (F.size("namespace") - F.size("_path") + 1).alias("distance"))
-    c_att = attachments.where(F.col("target_type") == "catalog").select("catalog", *pol)
+    c_att = first_policies("catalog")
     by_cat = spaces.join(c_att, ["catalog"]).select("catalog", "namespace", *pol,
                                                     (F.size("namespace") + 1).alias("distance"))
     best_ns = (by_ns.unionByName(by_cat).groupBy("catalog", "namespace", "policy_type")

@@ -59,6 +59,21 @@ def registered_rows(outcomes: DataFrame, columns) -> DataFrame:
     return reg.select(*[F.col(c) if c in ("namespace", "name") else F.col("row")[c].alias(c) for c in columns])
 
 
+def deletion_outcomes(outcomes: DataFrame, source: DataFrame) -> DataFrame:
+    """Turn registered tables into ``migrated`` ones, or ``failed_to_delete`` where they must stay in the source.
+
+    A table may only be removed while ``source`` still holds the pointer that
+    was registered.  One that has been committed to or dropped since stays as
+    it is there, and its identifier goes on the list of failed deletions.
+    """
+    key = ["namespace", "name"]
+    pointer = F.col("metadata_location")
+    now = source.groupBy(*key).agg(F.collect_set(F.coalesce(pointer, F.lit(""))).alias("_now"))
+    same = F.coalesce(F.col("_now") == F.array(F.coalesce(F.col("row.metadata_location"), F.lit(""))), F.lit(False))
+    status = F.when(F.col("status") != REGISTERED, F.col("status")).when(same, MIGRATED).otherwise(FAILED_TO_DELETE)
+    return outcomes.join(now, key, "left").withColumn("status", status).select(outcomes.columns)
+
+
 def namespaces_to_create(outcomes: DataFrame, target_namespaces: DataFrame) -> DataFrame:
     """Missing non-empty namespace prefixes of the registered tables."""
     reg = outcomes.where(F.col("row").isNotNull()).select("namespace")

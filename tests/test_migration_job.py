@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from lakesync.jobs import migration
+from lakesync.plans.migrate import deletion_outcomes
 from lakesync.schemas import RAW
 from lakesync.session import current_version
 
@@ -42,16 +43,40 @@ def test_migration_moves_registered_tables_and_loses_none(spark, tmp_path):
     def names(df):
         return sorted(r["name"] for r in df.collect())
 
-    assert names(target) == ["orders", "refunds", "items", "bins", "visits"]
+    assert names(target) == ["bins", "items", "orders", "refunds", "visits"]
     assert names(source) == ["refunds"]
     pointers = {r["name"]: r["metadata_location"] for r in target.collect()}
     assert pointers["orders"] == "s3://b/sales/orders/metadata/v1.json"
     made = spark.read.parquet(current_version(spark, f"{out}/target_namespaces"))
     assert sorted(tuple(json.loads(r["namespace"])) if isinstance(r["namespace"], str) else tuple(r["namespace"])
-                  for r in made.collect()) == [("stock",), ("web",), ("web", "x"), ("sales",)]
+                  for r in made.collect()) == [("sales",), ("stock",), ("web",), ("web", "x")]
     retry = sorted(r["value"] for r in spark.read.text(f"{out}/lists/failed_to_register").collect())
     assert retry == ["absent.items", "sales.refunds"]
-    from lakesync.plans.migrate import summarize_migration
-    summary = summarize_migration(outcomes).collect()[0]
+    summary = spark.read.parquet(current_version(spark, f"{out}/summary")).collect()[0]
     assert (summary["registered"], summary["failed_to_register"], summary["success"]) == (4, 2, False)
     assert outcomes.where(F.col("status") == "migrated").count() == 4
+
+
+def test_registration_by_pattern_reports_its_counts(spark, tmp_path):
+    base = str(tmp_path / "listings")
+    _write_listings(spark, base)
+    chosen = {r"stock\..*": (2, 0, True), ".*": (4, 1, False), "stock": (0, 0, False)}
+    for at, (regex, expected) in enumerate(chosen.items()):
+        out = str(tmp_path / f"run{at}")
+        migration.register_tables(spark, base, out_dir=out, regex=regex)
+        summary = spark.read.parquet(current_version(spark, f"{out}/summary")).collect()[0]
+        assert (summary["registered"], summary["failed_to_register"], summary["success"]) == expected
+    shallow = migration.register_tables(spark, base, out_dir=str(tmp_path / "shallow"), regex=".*", max_depth=1)
+    assert {r["name"] for r in shallow.where("status = 'registered'").collect()} == {"orders", "items", "bins"}
+
+
+def test_tables_changed_since_registration_stay_in_the_source(spark):
+    outcomes = spark.createDataFrame(
+        [(["s"], "same", "registered", ("v1",)), (["s"], "moved", "registered", ("v1",)),
+         (["s"], "dropped", "registered", ("v1",)), (["s"], "refused", "failed_to_register", None)],
+        "namespace array<string>, name string, status string, row struct<metadata_location:string>")
+    source = spark.createDataFrame([(["s"], "same", "v1"), (["s"], "moved", "v2"), (["s"], "refused", "v1")],
+                                   "namespace array<string>, name string, metadata_location string")
+    status = {r["name"]: r["status"] for r in deletion_outcomes(outcomes, source).collect()}
+    assert status == {"same": "migrated", "moved": "failed_to_delete", "dropped": "failed_to_delete",
+                      "refused": "failed_to_register"}
