@@ -44,8 +44,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to one and a half passes; every document stays at least once."""
-    drawn = draw_mixture(docs, max_repeats=1.5, budget=None).select(F.col("doc_id").alias("drawn_id"))
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))).select(docs.columns)
+    return draw_mixture(docs, max_repeats=1.5, budget=None, whole_rows=True).select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -67,12 +67,14 @@ def mixture_weights(docs: DataFrame, evenness: float = 0.95, max_repeats: float
 
 
 def draw_mixture(docs: DataFrame, evenness: float = 0.95, max_repeats: float = 4.0,
-                 budget: float | None = 1.0, block_docs: int = 1000, seed: int = 17) -> DataFrame:
+                 budget: float | None = 1.0, block_docs: int = 1000, seed: int = 17,
+                 whole_rows: bool = False) -> DataFrame:
     """Draw documents so that every source fills its quota: ``doc_id, source, tokens, epoch, block, place``.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; other columns are
-    ignored.  A source is dealt into blocks of about ``block_docs`` documents
-    by a hash of the id.  Each pass over the source takes its blocks in
+    ignored, unless ``whole_rows`` asks for the drawn rows as they came, in a
+    struct ``row``.  A source is dealt into blocks of about ``block_docs``
+    documents by a hash of the id, or of the text where there is no id.  Each pass over the source takes its blocks in
     another order and the documents of a block in another order, until the
     quota is used up; the document that would exceed it is left out.
     ``place`` is the fraction of the source's quota before the document, so
@@ -82,25 +84,30 @@ def draw_mixture(docs: DataFrame, evenness: float = 0.95, max_repeats: float = 4
     no rows.
     """
     counted = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                          token_count(F.col("text")).alias("tokens"))
+                          token_count(F.col("text")).alias("tokens"),
+                          F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"),
+                          *([F.struct(*docs.columns).alias("row")] if whole_rows else []))
     weights = mixture_weights(counted, evenness, max_repeats, budget).select(
         F.col("source").alias("of"), "quota", F.col("tokens").alias("all_tokens"),
         F.ceil(F.col("docs") / block_docs).alias("n_blocks"))
     dealt = (counted.join(weights, counted["source"].eqNullSafe(weights["of"])).drop("of")
-             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("n_blocks"))))
+             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "key"), F.col("n_blocks")))
+             .withColumn("in_source", F.struct("source")))
     passes = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("all_tokens")).cast("int") - 1)
     in_pass = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "block"), "block")
-    blocks = (dealt.groupBy("source", "block", "quota", "all_tokens").agg(F.sum("tokens").alias("block_tokens"))
+    blocks = (dealt.groupBy("source", "in_source", "block", "quota", "all_tokens").agg(F.sum("tokens").alias("block_tokens"))
               .withColumn("epoch", F.explode(passes))
               .withColumn("before", F.col("epoch") * F.col("all_tokens") - F.col("block_tokens")
                           + F.sum("block_tokens").over(in_pass.rowsBetween(Window.unboundedPreceding, 0)))
               .where(F.col("before") < F.col("quota"))
-              .select(F.col("source").alias("of"), F.col("block").alias("of_block"), "epoch", "before"))
-    in_block = (Window.partitionBy("source", "block", "epoch")
-                .orderBy(F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id", "tokens")
+              .select(F.col("in_source").alias("of"), F.col("block").alias("of_block"), "epoch", "before"))
+    # A struct equals another with the same null, so one shuffle serves both the join and the window.
+    in_block = (Window.partitionBy("in_source", "block", "epoch")
+                .orderBy(F.xxhash64(F.lit(seed), "epoch", "key"), "key", "tokens")
                 .rowsBetween(Window.unboundedPreceding, 0))
-    return (dealt.join(blocks, dealt["source"].eqNullSafe(blocks["of"]) & (dealt["block"] == blocks["of_block"]))
+    return (dealt.join(blocks, (dealt["in_source"] == blocks["of"]) & (dealt["block"] == blocks["of_block"]))
             .withColumn("until", F.col("before") + F.sum("tokens").over(in_block))
             .where(F.col("until") <= F.col("quota"))
             .select("doc_id", "source", "tokens", "epoch", "block",
-                    ((F.col("until") - F.col("tokens")) / F.col("quota")).alias("place")))
+                    ((F.col("until") - F.col("tokens")) / F.col("quota")).alias("place"),
+                    *(["row"] if whole_rows else [])))
