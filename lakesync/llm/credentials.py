@@ -91,12 +91,27 @@ def _random(value: Column) -> Column:
     return F.when(allowed, False).otherwise(window_entropy(value) >= least)
 
 
+def _uncovered(span: Column, known: Column) -> Column:
+    """The parts of a candidate outside all known spans that are long enough to be judged."""
+    part = lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.substring(
+        span["value"], start - span["start"] + 1, end - start).alias("value"))
+    add = lambda parts, start, end: F.when(end - start >= WINDOW, F.concat(parts, F.array(part(start, end)))) \
+        .otherwise(parts)
+    covers = F.array_sort(F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"])))
+    start = F.struct(span["start"].alias("at"),
+                     F.array().cast("array<struct<start:int,end:int,value:string>>").alias("parts"))
+    return F.aggregate(
+        covers, start, lambda state, k: F.struct(F.greatest(state["at"], k["end"]).alias("at"),
+                                                 add(state["parts"], state["at"], k["start"]).alias("parts")),
+        lambda state: add(state["parts"], state["at"], span["end"]))
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secret_spans`` to every row: (start, rank, kind, end) of each secret in ``text``, by start and rank.
 
     Known forms (``assign``, ``access``, ``hex``) come from patterns.  The
-    kind ``entropy`` adds long strings with a window of high entropy that no
-    known form covers.  Positions count code points; ends are exclusive.  A
+    kind ``entropy`` adds long strings with a window of high entropy; what a
+    known form covers is cut out of them first.  Positions count code points; ends are exclusive.  A
     null or empty text has no spans.  All other columns are kept, and a column
     that is already called ``secret_spans`` is replaced.
     """
@@ -108,8 +123,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     found = docs.withColumn("secret_spans", F.struct(
         known.alias("known"), _matches(text, CANDIDATE_HINT, CANDIDATE, WINDOW).alias("maybe")))
     known, maybe = F.col("secret_spans.known"), F.col("secret_spans.maybe")
-    uncovered = F.filter(maybe, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-                         & _random(s["value"]))
+    uncovered = F.filter(F.flatten(F.transform(maybe, lambda s: _uncovered(s, known))), lambda s: _random(s["value"]))
     return found.withColumn("secret_spans", F.array_sort(F.concat(known, label(uncovered, len(KNOWN), "entropy"))))
 
 
