@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,18 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, pa
 
 
 def load_tokenizer(rank_file: str):
-    """A byte-level BPE encoder from a file of base64 tokens and their ranks; special tokens are ordinary text."""
+    """The function from text to ids of a byte-level BPE vocabulary, a file of base64 tokens and their ranks.
+
+    The JSON file of the same name lists the added tokens.  They are cut out
+    of a text first and give their own ids.
+    """
     import tiktoken
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
     with open(rank_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special="all")
 
 
 class OpenWindows:
@@ -84,7 +94,7 @@ def pack(docs: DataFrame, rank_file: str, window: int = 1024, open_windows: int
     schema = PIECES
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(rank_file).encode_ordinary
+        encode = load_tokenizer(rank_file)
         part = TaskContext.get().partitionId()
         windows = OpenWindows(window, open_windows)
         pieces = 0
