@@ -158,6 +158,8 @@ class Hnsw:
 
         The audit searches for known nodes from probes at exactly the wanted
         cosine to them; the share found is the recall at the hardest distance.
+        A beam full of nodes at least that near passes too: the caller sees
+        that it is full and must look for the rest.
         """
         rng = np.random.default_rng(seed)
         nodes = rng.choice(len(self.vectors), min(sample, len(self.vectors)), replace=False)

@@ -46,12 +46,35 @@ def _links(left: np.ndarray, right: np.ndarray, weights: np.ndarray, a: np.ndarr
 
 
 def _candidates(index: Hnsw, queries: np.ndarray, vectors: np.ndarray, cosine: float, recall: float):
-    """Pairs (query, node) that a search audited for ``recall`` finds and whose exact cosine is high enough."""
+    """Pairs (query, node) that a search audited for ``recall`` finds and whose exact cosine is high enough.
+
+    Also returns the queries that may have more partners than the search returns nodes.
+    """
     ids, sims = index.search(queries, index.beam_for(cosine, recall))
     query, place = np.nonzero((ids >= 0) & (sims >= cosine - 1e-3))
     node = ids[query, place]
     exact = np.einsum("ij,ij->i", queries[query], vectors[node]) >= cosine
-    return query[exact], node[exact]
+    more = (sims[:, -1] >= cosine - 1e-3) & (ids.shape[1] < len(vectors))
+    return query[exact], node[exact], np.flatnonzero(more)
+
+
+def _remaining(queries: np.ndarray, vectors: np.ndarray, more: np.ndarray, group: np.ndarray, cosine: float):
+    """Pairs (query, node) that join each query in ``more`` to every group with a vector it links with.
+
+    All vectors are compared exactly.  One node stands for the nodes of its
+    group, so a dense group gives few pairs.
+    """
+    order = np.argsort(group, kind="stable")
+    pairs = [np.zeros((2, 0), np.int64)]
+    for to in range(0, len(order) if len(more) else 0, ROWS_AT_ONCE):
+        others = order[to:to + ROWS_AT_ONCE]
+        first = np.flatnonzero(np.diff(group[others], prepend=-1))
+        for at in range(0, len(more), ROWS_AT_ONCE):
+            some = more[at:at + ROWS_AT_ONCE]
+            linked = np.logical_or.reduceat(queries[some] @ vectors[others].T >= cosine, first, axis=1)
+            query, place = np.nonzero(linked)
+            pairs.append(np.stack([some[query], others[first[place]]]))
+    return np.concatenate(pairs, 1)
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, shard_rows: int = 16_384,
@@ -70,8 +93,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, shard_rows:
     Equal vectors are folded into one with a weight.  The rest of a label is
     dealt into shards of at most ``shard_rows``; each shard gets a graph, and
     every shard is searched for every vector of the label.  Beams widen until
-    a search for planted probes reaches ``recall``.  Links are then counted
-    exactly, in double precision, inside the groups that the search connects.
+    a search for planted probes reaches ``recall``, and a vector whose beam
+    fills up with partners is compared with the whole shard.  Links are then
+    counted exactly, in double precision, inside the groups so connected.
     """
     usable = (F.col("label").isNotNull() & (F.size("embedding") > 0)
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -93,7 +117,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, shard_rows:
         exact = exact / np.abs(exact).max(1, keepdims=True)
         exact /= np.linalg.norm(exact, axis=1, keepdims=True)
         index = Hnsw(exact)
-        root = _roots(len(node), *_candidates(index, exact, exact, cosine, recall))
+        *found, more = _candidates(index, exact, exact, cosine, recall)
+        root = _roots(len(node), *found)
+        a, b = _remaining(exact, exact, more, root, cosine)
+        root = _roots(len(node), np.concatenate([np.arange(len(node)), a]), np.concatenate([root, b]))
         links = _links(exact, exact, weights, root, root, cosine) - (np.einsum("ij,ij->i", exact, exact) >= cosine)
         graph = [None] * len(node)
         if table["shards"][0].as_py() > 1:
@@ -118,9 +145,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98, shard_rows:
             exact = np.frombuffer(data, "<f8", n * length, 8 + 16 * n).reshape(n, length)
             sides.append((node, weights, exact, Hnsw.load(data[8 + 16 * n + 8 * n * length:])))
         (node_a, weights_a, a, index_a), (node_b, weights_b, b, index_b) = sides
-        from_a, to_b = _candidates(index_b, a, b, cosine, recall)
-        from_b, to_a = _candidates(index_a, b, a, cosine, recall)
+        from_a, to_b, more_a = _candidates(index_b, a, b, cosine, recall)
+        from_b, to_a, more_b = _candidates(index_a, b, a, cosine, recall)
         root = _roots(len(a) + len(b), np.concatenate([from_a, to_a]), np.concatenate([to_b, from_b]) + len(a))
+        from_a, to_b = _remaining(a, b, more_a, root[len(a):], cosine)
+        from_b, to_a = _remaining(b, a, more_b, root[:len(a)], cosine)
+        root = _roots(len(root), np.concatenate([np.arange(len(root)), from_a, to_a]),
+                      np.concatenate([root, to_b + len(a), from_b + len(a)]))
         root_a, root_b = root[:len(a)], root[len(a):]
         links = np.concatenate([_links(a, b, weights_b, root_a, root_b, cosine),
                                 _links(b, a, weights_a, root_b, root_a, cosine)])
