@@ -21,6 +21,12 @@ MARKS = re.compile(
     r"nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|respond|disqus|share|sharing|social|"
     r"related|recommended|newsletter|subscribe|subscription|login|search|widget|toolbar|pagination|pager|complementary|"
     r"contentinfo|alert)(?:$|[\s_-])", re.I)
+#: The whole names in class or role that mark adverts, share buttons and reader comments even within an article.
+MARKS_WITHIN = re.compile(
+    r"(?:^|\s)(?:(?:post|entry|article|page|inline|content|reader|user|social)[_-])?"
+    r"(?:ads?|adverts?|advertisement|sponsored|comments?|replies|respond|disqus|share|sharing|social(?=[_-]))"
+    r"(?:[_-](?:\d+|box|block|slot|unit|banner|container|wrapper|wrap|section|area|list|thread|form|bar|buttons?|links?|"
+    r"icons?|tools))*(?:$|\s)", re.I)
 CONTAINERS = SKIPPED | {"div", "section", "article", "main", "body", "html", "table", "ul", "ol", "dl", "figure"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption",
                        "blockquote", "pre", "address", "figcaption", "hr", "summary", "details", "fieldset"}
@@ -28,7 +34,7 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({OPAQUE})\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|[^<]+|<""",
     re.S | re.I)
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PAGES_AT_ONCE = 256
 LEAST_PAGES, LEAST_CLASS = 4, 3
 
@@ -45,14 +51,14 @@ class Block:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order.  Inline markup and line breaks separate nothing or words, as in a browser."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, skipped from here on, inside an article
+    stack: list[tuple[str, bool, bool, bool]] = []  # element, skipped from here on, in the main part, in an article
     parts: list[str] = []
 
     def close() -> None:
         words = html.unescape("".join(parts)).split() if parts else []
         parts.clear()
         if words:
-            _, skipped, article = stack[-1] if stack else ("", False, False)
+            _, skipped, article, _ = stack[-1] if stack else ("", False, False, False)
             blocks.append(Block("/".join(s[0] for s in stack), words, skipped, article))
 
     for match in TOKEN.finditer(page):
@@ -77,11 +83,14 @@ def page_blocks(page: str) -> list[Block]:
             if depth is not None:
                 del stack[depth:]
         elif not attributes.endswith("/"):
-            _, skipped, article = stack[-1] if stack else ("", False, False)
+            _, skipped, main, article = stack[-1] if stack else ("", False, False, False)
+            heads = name == "header" and main
+            within = article or heads
             marked = name not in ("html", "body", "article", "main") and any(
-                MARKS.search("".join(filter(None, found))) for found in ATTRIBUTE.findall(attributes))
-            skipped = skipped or marked or (name in SKIPPED and not (name == "header" and article))
-            stack.append((name, skipped, article or name in ("article", "main")))
+                (MARKS_WITHIN if within else MARKS).search("".join(value))
+                for kind, *value in ATTRIBUTE.findall(attributes) if not (within and kind.lower() == "id"))
+            skipped = skipped or marked or (name in SKIPPED and not heads)
+            stack.append((name, skipped, main or name in ("article", "main"), article or name == "article"))
     close()
     return blocks
 
