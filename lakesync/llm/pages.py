@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,9 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PAGES_AT_ONCE = 256
 LEAST_PAGES, LEAST_CLASS = 4, 3
+#: The share of common word pairs that makes near copies of two articles, and of two pages without one, which also
+#: have the template in common.
+COPY_ARTICLE, COPY_PAGE = 0.5, 0.8
 
 
 class Block:
@@ -123,10 +127,32 @@ def template_tokens(pages: list[list[Block]]) -> set[tuple[str, str]]:
     return found
 
 
+def without_near_copies(pages: list[list[Block]]) -> list[list[Block]]:
+    """The first page of each group of near copies.  What revisions of one article share is not a template."""
+    kept: list[list[Block]] = []
+    sizes: list[int] = []
+    holders: defaultdict[tuple, list[int]] = defaultdict(list)
+    for page in pages:
+        read = [b for b in page if not b.skipped]
+        inside = [b for b in read if b.article]
+        words = [w for b in inside or read for w in b.words]
+        pairs = {(bool(inside), *pair) for pair in zip(words, words[1:] or [""])}
+        shared = Counter(chain.from_iterable(holders[p] for p in pairs if p in holders))
+        least = COPY_ARTICLE if inside else COPY_PAGE
+        if any(n >= least * (len(pairs) + sizes[i] - n) for i, n in shared.items()):
+            continue
+        for pair in pairs:
+            holders[pair].append(len(kept))
+        kept.append(page)
+        sizes.append(len(pairs))
+    return kept
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """The article of each page of one host: the slots between template parts, without skipped elements."""
     parsed = [page_blocks(page) for page in pages]
     distinct = list({tuple(tuple(b.words) for b in page if not b.skipped): page for page in parsed if page}.values())
+    distinct = without_near_copies(distinct)
     template = template_tokens(distinct) if len(distinct) >= LEAST_PAGES else set()
     texts = []
     for page in parsed:
@@ -144,8 +170,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A null or empty page gives an empty text.  Pages whose url is null or has
     no host are treated as one host.  Pages of a host are compared up to 256
     at a time, so a host with very many pages is worked on in parts by any
-    number of tasks.  Copies of a page count once in the comparison, and a
-    host with fewer than four different pages is judged by its elements alone.
+    number of tasks.  Copies and near copies of a page count once in the
+    comparison, and a host with fewer than four different pages is judged by its elements alone.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
