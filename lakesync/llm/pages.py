@@ -37,7 +37,7 @@ TOKEN = re.compile(
     re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PAGES_AT_ONCE = 256
-LEAST_PAGES, LEAST_CLASS = 4, 3
+LEAST_PAGES, LEAST_SHARE, LEAST_CLASS = 4, 0.5, 3
 #: The share of common word pairs that makes near copies of two articles, and of two pages without one, which also
 #: have the template in common.
 COPY_ARTICLE, COPY_PAGE = 0.5, 0.8
@@ -103,25 +103,26 @@ def template_tokens(pages: list[list[Block]]) -> set[tuple[str, str]]:
     """The tokens (place and word) that the pages' common template prints.
 
     Tokens with the same number of occurrences on every page form a class.  A
-    class is part of the template if it has several tokens, all of them occur
-    on every page, and they come in the same order everywhere.  Classes that
-    occur several times a page are the nested, repeated parts.
+    class is part of the template if it has several tokens, they occur on at
+    least half of the pages, and they come in the same order wherever they do.
+    Classes that occur several times a page are the nested, repeated parts.
     """
     counts = [Counter((b.path, w) for b in page for w in b.words) for page in pages]
-    everywhere = set(counts[0]).intersection(*counts[1:])
+    least = max(LEAST_PAGES, LEAST_SHARE * len(pages))
+    common = {token for token, n in Counter(chain.from_iterable(counts)).items() if n >= least}
     classes = defaultdict(list)
-    for token in everywhere:
+    for token in common:
         classes[(token[0], *(c[token] for c in counts))].append(token)
     firsts = []
     for page in pages:
         first: dict[tuple[str, str], int] = {}
         for i, token in enumerate((b.path, w) for b in page for w in b.words):
-            if token in everywhere:
+            if token in common:
                 first.setdefault(token, i)
         firsts.append(first)
     found = set()
     for tokens in classes.values():
-        orders = {tuple(sorted(tokens, key=first.__getitem__)) for first in firsts}
+        orders = {tuple(sorted(tokens, key=first.__getitem__)) for first in firsts if tokens[0] in first}
         if len(tokens) >= LEAST_CLASS and len(orders) == 1:
             found.update(tokens)
     return found
@@ -168,10 +169,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     A null or empty page gives an empty text.  Pages whose url is null or has
-    no host are treated as one host.  Pages of a host are compared up to 256
+    no host are treated as one host.  Pages of a host are compared up to 512
     at a time, so a host with very many pages is worked on in parts by any
     number of tasks.  Copies and near copies of a page count once in the
-    comparison, and a host with fewer than four different pages is judged by its elements alone.
+    comparison, and a host with fewer than four different pages is judged by
+    its elements alone.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
@@ -184,19 +186,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
-        def texts():
-            found = main_texts([row[2] or "" for row in held])
+        def texts(n: int):
+            rows = held[:n]
+            del held[:n]
+            found = main_texts([row[2] or "" for row in rows])
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in held], pa.int64()), pa.array([r[1] for r in held], pa.string()),
+                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string()),
                  pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "host"))):
-                if held and (row[3] != held[0][3] or len(held) == PAGES_AT_ONCE):
-                    yield texts()
-                    held.clear()
+                if held and row[3] != held[0][3]:
+                    yield texts(len(held))
+                elif len(held) == 2 * PAGES_AT_ONCE:  # Its last pages are not compared alone.
+                    yield texts(PAGES_AT_ONCE)
                 held.append(row)
         if held:
-            yield texts()
+            yield texts(len(held))
 
     return together.mapInArrow(extract, "page_id long, url string, text string")
