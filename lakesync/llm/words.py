@@ -22,6 +22,8 @@ _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _PLACE = _rng.integers(1, 2**63, _WEIGHTS, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Separators of search terms: every ASCII character but letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -67,13 +69,16 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         at = to
 
 
-def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of an Arrow string column, block by block; ``lower`` lower-cases A to Z first."""
+def word_blocks(texts: pa.Array, lower: bool = False, separators: np.ndarray = _SPACE) -> Iterator[Words]:
+    """The words of an Arrow string column, block by block; ``lower`` lower-cases A to Z first.
+
+    ``separators`` says of each byte value whether it ends a word.
+    """
     for rows, data, offsets in text_blocks(texts):
         if lower:
             data = _LOWER[data]
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~_SPACE[data]
+        inside[1:-1] = ~separators[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
