@@ -14,6 +14,7 @@ from lakesync.llm.mixing import draw_mixture
 from lakesync.llm.packing import pack
 from lakesync.llm.pages import extract_main_text
 from lakesync.llm.passages import drop_repeated_passages
+from lakesync.llm.phrases import mine_collocations
 from lakesync.llm.search import search_documents
 from lakesync.llm.vectors import near_duplicate_vectors
 from lakesync.llm.warc import read_archives, write_archives
@@ -92,3 +93,8 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose parts stick together most."""
+    return mine_collocations(read(spark, base_dir, "documents"))
