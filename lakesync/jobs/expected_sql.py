@@ -927,3 +927,91 @@ FROM p
 """
 
 ORACLES["normalize_identifiers"] = RAW_NAMESPACES_CLEANED
+
+_CHANGED = "action IN ('CREATE', 'OVERWRITE', 'REMOVE')"
+_NEW = "action IN ('CREATE', 'OVERWRITE')"
+_PROPS = f"coalesce({_map('properties')}, MAP {{}})"
+_SAME = lambda a, b, *cols: " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
+TARGET_AFTER_FULL_SYNC = f"""
+WITH cats AS ({CATALOG_PLAN}), crs AS ({CATALOG_ROLE_PLAN}), cras AS ({CATALOG_ROLE_HOLDERS_PLAN}),
+  grs AS ({GRANT_PLAN}), ras AS ({ROLE_ASSIGNMENT_PLAN}), nss AS ({NAMESPACE_SYNC_PLAN}), tbs AS ({TABLE_SYNC_PLAN}),
+  prs AS ({ORACLES['sync_principals']}), prrs AS ({ORACLES['sync_principal_roles']}),
+  bad_cat AS (SELECT name FROM cats WHERE {_CHANGED}), bad_role AS (SELECT catalog, name FROM crs WHERE {_CHANGED}),
+  bad_pr AS (SELECT name FROM prs WHERE {_CHANGED}), bad_prr AS (SELECT name FROM prrs WHERE {_CHANGED}),
+  ents AS (SELECT DISTINCT side, kind, catalog, name, {_PROPS} AS properties FROM access_entities),
+  named AS (
+    SELECT 'principal' AS kind, NULL AS catalog, name, action FROM prs UNION ALL
+    SELECT 'principal_role', NULL, name, action FROM prrs UNION ALL
+    SELECT 'catalog_role', catalog, name, action FROM crs),
+  entities AS (
+    SELECT e.kind, e.catalog, e.name, e.properties FROM ents e LEFT JOIN named p ON {_SAME('e', 'p', 'kind', 'catalog', 'name')}
+    WHERE (side = 'source' AND {_NEW})
+       OR (side = 'target' AND NOT coalesce({_CHANGED}, false)
+           AND (e.catalog IS NULL OR e.catalog NOT IN (SELECT name FROM bad_cat)))),
+  ra AS (
+    SELECT principal, principal_role FROM ras WHERE {_NEW} UNION
+    SELECT principal, principal_role FROM access_links l WHERE side = 'target' AND kind = 'principal_role'
+      AND NOT EXISTS (SELECT 1 FROM ras p WHERE {_CHANGED} AND {_SAME('l', 'p', 'principal', 'principal_role')})
+      AND NOT EXISTS (SELECT 1 FROM bad_pr b WHERE b.name = l.principal)
+      AND NOT EXISTS (SELECT 1 FROM bad_prr b WHERE b.name = l.principal_role)),
+  cra AS (
+    SELECT catalog, catalog_role, principal_role FROM cras WHERE {_NEW} UNION
+    SELECT catalog, catalog_role, principal_role FROM access_links l WHERE side = 'target' AND kind = 'catalog_role'
+      AND NOT EXISTS (SELECT 1 FROM cras p WHERE {_CHANGED} AND {_SAME('l', 'p', 'catalog', 'catalog_role', 'principal_role')})
+      AND NOT EXISTS (SELECT 1 FROM bad_cat b WHERE b.name = l.catalog)
+      AND NOT EXISTS (SELECT 1 FROM bad_role b WHERE b.catalog = l.catalog AND b.name = l.catalog_role)
+      AND NOT EXISTS (SELECT 1 FROM bad_prr b WHERE b.name = l.principal_role)),
+  tg AS (SELECT DISTINCT catalog, catalog_role, type, {NS} AS namespace, object_name, privilege FROM access_grants
+         WHERE side = 'target'),
+  gr AS (
+    SELECT catalog, catalog_role, type, namespace, object_name, privilege FROM grs WHERE {_NEW} UNION
+    SELECT * FROM tg l WHERE NOT EXISTS (
+      SELECT 1 FROM grs p
+      WHERE {_CHANGED} AND {_SAME('l', 'p', 'catalog', 'catalog_role', 'type', 'namespace', 'object_name', 'privilege')})
+      AND NOT EXISTS (SELECT 1 FROM bad_cat b WHERE b.name = l.catalog)
+      AND NOT EXISTS (SELECT 1 FROM bad_role b WHERE b.catalog = l.catalog AND b.name = l.catalog_role)),
+  nl AS (SELECT DISTINCT side, catalog, {NS} AS namespace, {_PROPS} AS properties FROM deploy_namespaces),
+  removed AS (SELECT catalog, namespace FROM nss WHERE action = 'REMOVE'),
+  ns AS (
+    SELECT p.catalog, p.namespace,
+           CASE WHEN action = 'OVERWRITE'
+                THEN map_concat(t.properties, coalesce(p.properties, MAP {{}}))
+                ELSE coalesce(p.properties, MAP {{}}) END AS properties
+    FROM nss p LEFT JOIN nl t ON t.side = 'target' AND {_SAME('t', 'p', 'catalog', 'namespace')} WHERE {_NEW}
+    UNION ALL
+    SELECT catalog, namespace, properties FROM nl t WHERE side = 'target' AND catalog NOT IN (SELECT name FROM bad_cat)
+      AND NOT EXISTS (SELECT 1 FROM nss p WHERE {_CHANGED} AND {_SAME('t', 'p', 'catalog', 'namespace')})
+      AND NOT EXISTS (SELECT 1 FROM removed r
+                      WHERE r.catalog = t.catalog AND t.namespace[1:len(r.namespace)] = r.namespace)),
+  tl AS (SELECT DISTINCT side, catalog, {NS} AS namespace, name, metadata_location, {_PROPS} AS properties
+         FROM deploy_tables),
+  judged AS (SELECT t.*, c.action AS cat_action, p.action AS own_action FROM tl t
+             LEFT JOIN cats c ON c.name = t.catalog LEFT JOIN tbs p ON {_SAME('t', 'p', 'catalog', 'namespace', 'name')}),
+  tb AS (
+    SELECT DISTINCT catalog, namespace, name, metadata_location, properties FROM judged t
+    WHERE CASE
+      WHEN side = 'source' THEN own_action IS NOT NULL AND (cat_action IN ('CREATE', 'OVERWRITE')
+                                OR (cat_action = 'SKIP_NOT_MODIFIED' AND own_action IN ('CREATE', 'OVERWRITE')))
+      WHEN cat_action = 'REMOVE' THEN false
+      WHEN cat_action IN ('CREATE', 'OVERWRITE') THEN own_action IS NULL AND (
+        len(namespace) = 0 OR EXISTS (SELECT 1 FROM ns WHERE ns.catalog = t.catalog AND ns.namespace = t.namespace))
+      ELSE (cat_action IS NULL OR own_action IS NULL OR own_action = 'SKIP_NOT_MODIFIED')
+        AND NOT EXISTS (SELECT 1 FROM removed r
+                        WHERE r.catalog = t.catalog AND t.namespace[1:len(r.namespace)] = r.namespace) END)
+SELECT 'catalog' AS kind, NULL AS catalog, NULL AS namespace, d.name, NULL AS role, NULL AS type, NULL AS privilege,
+       NULL AS metadata_location, {_PROPS} AS properties
+FROM (SELECT DISTINCT side, name, properties FROM deploy_catalogs) d LEFT JOIN cats c ON c.name = d.name
+WHERE CASE WHEN side = 'source' THEN {_NEW} ELSE NOT {_CHANGED} END
+UNION ALL SELECT kind, catalog, NULL, name, NULL, NULL, NULL, NULL, properties FROM entities
+  WHERE NOT (kind = 'catalog_role' AND name = 'catalog_admin')
+UNION ALL SELECT 'role_assignment', NULL, NULL, principal, principal_role, NULL, NULL, NULL, NULL FROM ra
+UNION ALL SELECT 'catalog_role_assignment', catalog, NULL, catalog_role, principal_role, NULL, NULL, NULL, NULL FROM cra
+  WHERE catalog_role IS DISTINCT FROM 'catalog_admin'
+UNION ALL SELECT 'grant', catalog, namespace, object_name, catalog_role, type, privilege, NULL, NULL FROM gr
+  WHERE catalog_role <> 'catalog_admin'
+UNION ALL SELECT 'namespace', catalog, namespace, NULL, NULL, NULL, NULL, NULL, properties FROM ns
+UNION ALL SELECT 'table', catalog, namespace, name, NULL, NULL, NULL, metadata_location, properties FROM tb
+"""
+
+ORACLES["sync_all_state"] = TARGET_AFTER_FULL_SYNC

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from lakesync.functions import dotted
 from lakesync.jobs.common import SOURCE, TARGET, listings, parse_table_text, table_rows
 from lakesync.operators import diff as D
+from lakesync.plans import state as T
 from lakesync.plans import sync as S
-from lakesync.session import current_version, new_run_dir, publish, write_pointer, write_version
+from lakesync.session import current_version, cut_lineage, new_run_dir, publish, write_pointer, write_version
 from lakesync.schemas import TABLE_KEY
 from lakesync.sources.version_state import read_version_state, write_new_version
 
@@ -35,59 +37,59 @@ def catalog_role_plan(L, opts=OPTS):
     return S.plan_catalog_roles(_entities(L, SOURCE), _entities(L, TARGET), catalog_plan(L, opts), opts)
 
 
-def sync_catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_catalogs(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan the catalogs, ignoring audit fields and the storage identity fields the service fills in."""
-    return catalog_plan(listings(spark, base_dir)).select("name", "action")
+    return catalog_plan(listings(spark, base_dir), opts).select("name", "action")
 
 
-def sync_principal_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_principal_roles(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan the principal roles; reserved and marked roles are skipped."""
     L = listings(spark, base_dir)
-    return S.plan_principal_like(_entities(L, SOURCE), _entities(L, TARGET), "principal_role", OPTS) \
+    return S.plan_principal_like(_entities(L, SOURCE), _entities(L, TARGET), "principal_role", opts) \
         .select("name", "action")
 
 
-def sync_principals(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_principals(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan the principals; client ids are neither compared nor carried over."""
     L = listings(spark, base_dir)
-    return S.plan_principal_like(_entities(L, SOURCE), _entities(L, TARGET), "principal", OPTS) \
+    return S.plan_principal_like(_entities(L, SOURCE), _entities(L, TARGET), "principal", opts) \
         .select("name", "action")
 
 
-def sync_role_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_role_assignments(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan which principal roles to assign to or revoke from every visited principal."""
     L = listings(spark, base_dir)
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
-    principals = S.plan_principal_like(s_e, t_e, "principal", OPTS)
+    principals = S.plan_principal_like(s_e, t_e, "principal", opts)
     return S.plan_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET), principals,
-                                   S.marked_roles(s_e, t_e), OPTS).select("principal", "principal_role", "action")
+                                   S.marked_roles(s_e, t_e), opts).select("principal", "principal_role", "action")
 
 
-def sync_namespaces(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_namespaces(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan namespaces in every visited catalog, seeing the target as the catalog changes leave it."""
     L = listings(spark, base_dir)
-    return S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), catalog_plan(L), OPTS) \
+    return S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), catalog_plan(L, opts), opts) \
         .select("catalog", "namespace", "action", "properties")
 
 
-def sync_catalog_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_catalog_roles(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan catalog roles in every visited catalog."""
-    return catalog_role_plan(listings(spark, base_dir)).select("catalog", "name", "action")
+    return catalog_role_plan(listings(spark, base_dir), opts).select("catalog", "name", "action")
 
 
-def sync_catalog_role_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_catalog_role_assignments(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan which principal roles to add to or remove from each visited catalog role."""
     L = listings(spark, base_dir)
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
     return S.plan_catalog_role_assignments(L.raw("access_links", SOURCE), L.raw("access_links", TARGET),
-                                           catalog_role_plan(L), S.marked_roles(s_e, t_e), OPTS) \
+                                           catalog_role_plan(L, opts), S.marked_roles(s_e, t_e), opts) \
         .select("catalog", "catalog_role", "principal_role", "action")
 
 
-def sync_grants(spark: SparkSession, base_dir: str) -> DataFrame:
+def sync_grants(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
     """Plan which grants to add to or revoke from each visited catalog role."""
     L = listings(spark, base_dir)
-    return S.plan_grants(L.grants(SOURCE), L.grants(TARGET), catalog_role_plan(L), OPTS) \
+    return S.plan_grants(L.grants(SOURCE), L.grants(TARGET), catalog_role_plan(L, opts), opts) \
         .select(*S.GRANT_KEY, "action")
 
 
@@ -104,16 +106,13 @@ def _published(spark: SparkSession, root: str) -> str | None:
         return None
 
 
-def unplanned_tables(L, target: DataFrame, plan: DataFrame) -> DataFrame:
-    """Keys of target tables that no plan can judge: in scopes that failed to list, or with conflicting rows."""
-    unlisted = target.join(failed_scopes(L), ["catalog", "namespace"], "left_semi").select(*TABLE_KEY)
-    return unlisted.unionByName(plan.where(F.col("action") == D.CONFLICT).select(*TABLE_KEY)).distinct()
-
-
 def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalogs: DataFrame | None = None,
-                   opts=OPTS) -> DataFrame:
+                   opts=OPTS, apply: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Plan the tables, publish the new target listing, then store the new tags.
 
+    ``apply`` makes the new listing from the target's rows and the plan, by
+    default for tables alone.
+
     The tag state goes to a new folder after the target listing is published,
     and a pointer to it is written last.  A rerun with the same ``out_dir``
     reuses what has a pointer and writes the rest again, so a run that was
@@ -129,9 +128,7 @@ def run_table_sync(spark: SparkSession, L, tags: DataFrame, out_dir: str, catalo
     plan = spark.read.parquet(current_version(spark, plan_path))
     if _published(spark, f"{out_dir}/target") is None:
         key = ["catalog", "namespace", "name"]
-        applied = (D.apply_diff(tgt_rows, plan, key) if catalogs is None
-                   else S.apply_children(tgt_rows, plan, key, catalogs, {"catalog": "name"},
-                                         keep=unplanned_tables(L, tgt_rows, plan)))
+        applied = apply(tgt_rows, plan) if apply else D.apply_diff(tgt_rows, plan, key)
         publish(parse_table_text(applied), f"{out_dir}/target")
     if _published(spark, f"{out_dir}/tags") is None:
         upd = plan.where(F.col("action").isin(D.CREATE, D.OVERWRITE)).select(
@@ -154,14 +151,14 @@ def stored_tags(spark: SparkSession, L, last_run: str | None) -> DataFrame:
 
 
 def sync_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                last_run: str | None = None) -> DataFrame:
-    """Decide per table what a REPLICATE sync with stored tags does; write the target and the tags.
+                last_run: str | None = None, opts: S.SyncOptions = OPTS) -> DataFrame:
+    """Decide per table what a sync with stored tags does; write the target and the tags.
 
     ``last_run`` is the ``out_dir`` of the sync before, whose tags this one starts from.
     """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_tables")
-    plan = run_table_sync(spark, L, stored_tags(spark, L, last_run), out_dir)
+    plan = run_table_sync(spark, L, stored_tags(spark, L, last_run), out_dir, opts=opts)
     pay = D.payload_of_action()
     return plan.where(F.col("action") != D.CONFLICT).select(
         "catalog", "namespace", "name", "action", pay["metadata_location"].alias("metadata_location"),
@@ -180,6 +177,57 @@ def _report(df: DataFrame, kind: str, catalog=None, namespace=None, name=None, d
                      (detail if detail is not None else null_s).alias("detail"), "action")
 
 
+def all_plans(L, opts: S.SyncOptions = OPTS) -> dict[str, DataFrame]:
+    """The plan of every kind but the tables, parents before their children.
+
+    Each is kept in the shared checkpoint folder, as it feeds its children's
+    plans, the new state and the report.
+    """
+    s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
+    links_s, links_t = L.raw("access_links", SOURCE), L.raw("access_links", TARGET)
+    roles = S.marked_roles(s_e, t_e)
+    plans = {"principal_role": cut_lineage(S.plan_principal_like(s_e, t_e, "principal_role", opts))}
+    if opts.sync_principals:
+        plans["principal"] = cut_lineage(S.plan_principal_like(s_e, t_e, "principal", opts))
+        plans["role_assignment"] = cut_lineage(S.plan_role_assignments(links_s, links_t, plans["principal"], roles, opts))
+    plans["catalog"] = cut_lineage(catalog_plan(L, opts))
+    plans["catalog_role"] = cut_lineage(S.plan_catalog_roles(s_e, t_e, plans["catalog"], opts))
+    plans["catalog_role_assignment"] = cut_lineage(S.plan_catalog_role_assignments(
+        links_s, links_t, plans["catalog_role"], roles, opts))
+    plans["grant"] = cut_lineage(S.plan_grants(L.grants(SOURCE), L.grants(TARGET), plans["catalog_role"], opts))
+    plans["namespace"] = cut_lineage(S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), plans["catalog"], opts))
+    return plans
+
+
+def states_after(L, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The target's rows of every planned kind after the sync."""
+    t_e, links = _entities(L, TARGET), L.raw("access_links", TARGET)
+    entity = lambda kind, *cols: t_e.where(F.col("kind") == kind).select(*cols, "properties")
+    edges = lambda kind, *cols: links.where(F.col("kind") == kind).select(*cols)
+    in_catalog = (plans["catalog"], {"catalog": "name"})
+    of_role = (plans["catalog_role"], {"catalog": "catalog", "catalog_role": "name"})
+    to_role = (plans["principal_role"], {"principal_role": "name"})
+    held = ["catalog", "catalog_role", "principal_role"]
+    states = {
+        "principal_role": T.entities_after(entity("principal_role", "name"), plans["principal_role"], ["name"]),
+        "catalog": T.entities_after(_catalogs(L, TARGET), plans["catalog"], ["name"]),
+        "catalog_role": T.entities_after(entity("catalog_role", "catalog", "name"), plans["catalog_role"],
+                                         ["catalog", "name"], [in_catalog]),
+        "catalog_role_assignment": T.entities_after(edges("catalog_role", *held), plans["catalog_role_assignment"], held,
+                                                    [in_catalog, of_role, to_role]),
+        "grant": T.entities_after(L.grants(TARGET).select(*S.GRANT_KEY), plans["grant"], S.GRANT_KEY,
+                                  [in_catalog, of_role]),
+        "namespace": T.namespaces_after(L.namespaces(TARGET), plans["namespace"], plans["catalog"]),
+    }
+    if "principal" in plans:
+        assigned = ["principal", "principal_role"]
+        states["principal"] = T.entities_after(entity("principal", "name"), plans["principal"], ["name"])
+        states["role_assignment"] = T.entities_after(
+            edges("principal_role", *assigned), plans["role_assignment"], assigned,
+            [(plans["principal"], {"principal": "name"}), to_role])
+    return states
+
+
 def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
              opts: S.SyncOptions = OPTS, last_run: str | None = None) -> DataFrame:
     """Reconcile the whole target with the source, all kinds in dependency order.
@@ -187,88 +235,71 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     Principal roles, principals and their assignments; catalogs; then, per
     visited catalog, catalog roles with their assignments and grants,
     namespaces and tables.  Every kind's new target state is written under
-    ``out_dir/state`` with the parents' changes cascaded, the tag state is
-    carried forward after the tables, and one manifest naming every state
-    folder (``state/_current``) is published last.  ``last_run`` is the
-    ``out_dir`` of the full sync before, whose tags this one starts from.
-    Returns one report row per planned change.
+    ``out_dir/state``, the tag state is carried forward after the tables, and
+    one manifest naming every state folder (``state/_current``) is published
+    last.  ``last_run`` is the ``out_dir`` of the full sync before, whose tags
+    this one starts from.  Returns one report row per planned change.
     """
     L = listings(spark, base_dir)
     out_dir = out_dir or new_run_dir(spark, "sync_all")
     state = f"{out_dir}/state"
-    written: dict[str, str] = {}
+    plans = all_plans(L, opts)
+    written = {kind: write_version(df, f"{state}/{kind}") for kind, df in states_after(L, plans).items()}
+    namespaces = spark.read.parquet(written["namespace"])
+    tables = run_table_sync(
+        spark, L, stored_tags(spark, L, last_run and f"{last_run}/state/tables"), f"{state}/tables", plans["catalog"],
+        opts, lambda target, plan: T.tables_after(target, plan, plans["catalog"], plans["namespace"], namespaces))
+    written["tables"] = current_version(spark, f"{state}/tables/target")
+    written["tags"] = current_version(spark, f"{state}/tables/tags")
+    columns = {
+        "principal_role": {"name": "name"}, "principal": {"name": "name"}, "catalog": {"name": "name"},
+        "role_assignment": {"name": "principal", "detail": F.col("principal_role")},
+        "catalog_role": {"catalog": "catalog", "name": "name"},
+        "catalog_role_assignment": {"catalog": "catalog", "name": "catalog_role", "detail": F.col("principal_role")},
+        "grant": {"catalog": "catalog", "namespace": "namespace", "name": "object_name",
+                  "detail": F.concat_ws(":", "catalog_role", "type", "privilege")},
+        "namespace": {"catalog": "catalog", "namespace": "namespace"},
+    }
+    out = _report(tables.where(F.col("action") != D.CONFLICT), "table", catalog="catalog", namespace="namespace", name="name")
+    for kind, plan in plans.items():
+        out = out.unionByName(_report(plan, kind, **columns[kind]))
+    written["report"] = write_version(out, f"{out_dir}/report")
+    write_pointer(spark, f"{state}/_current", json.dumps(written, sort_keys=True))
+    return spark.read.parquet(written["report"])
 
-    def stage(df: DataFrame, kind: str) -> None:
-        # Each kind goes to its own version folder; one manifest naming them all is published last.
-        written[kind] = write_version(df, f"{state}/{kind}")
 
-    # Each plan feeds both a state write and the report, and parent plans feed child plans:
-    # plans are cached (spilling to disk).  After a lost executor a cached block is
-    # recomputed from the listings, which gives the same plan.
-    s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
-    roles = S.marked_roles(s_e, t_e).cache()
-    p_roles = S.plan_principal_like(s_e, t_e, "principal_role", opts).cache()
+STATE = {"catalog": "string", "namespace": "array<string>", "name": "string", "role": "string", "type": "string",
+         "privilege": "string", "metadata_location": "string", "properties": "map<string,string>"}
 
-    def tgt_kind(kind, *cols):
-        return t_e.where(F.col("kind") == kind).select(*cols)
 
-    stage(D.apply_diff(tgt_kind("principal_role", "name", "properties"), p_roles, ["name"]), "principal_roles")
-    parts = [_report(p_roles, "principal_role", name="name")]
-    links_s, links_t = L.raw("access_links", SOURCE), L.raw("access_links", TARGET)
-    if opts.sync_principals:
-        principals = S.plan_principal_like(s_e, t_e, "principal", opts).cache()
-        assigns = S.plan_role_assignments(links_s, links_t, principals, roles, opts).cache()
-        stage(D.apply_diff(tgt_kind("principal", "name", "properties"), principals, ["name"]), "principals")
-        held = links_t.where(F.col("kind") == "principal_role").select("principal", "principal_role").distinct()
-        stage(S.apply_children(held, assigns, ["principal", "principal_role"], principals, {"principal": "name"}),
-              "role_assignments")
-        parts += [_report(principals, "principal", name="name"),
-                  _report(assigns, "role_assignment", name="principal", detail=F.col("principal_role"))]
-    cats_full = S.plan_catalogs(_catalogs(L, SOURCE), _catalogs(L, TARGET), opts).cache()
-    cats = cats_full.select("name", "action")
-    stage(D.apply_diff(_catalogs(L, TARGET), cats_full, ["name"]), "catalogs")
-    croles_full = S.plan_catalog_roles(s_e, t_e, cats, opts).cache()
-    croles = croles_full.select("catalog", "name", "action")
-    stage(S.apply_children(tgt_kind("catalog_role", "catalog", "name", "properties"), croles_full,
-                             ["catalog", "name"], cats, {"catalog": "name"}), "catalog_roles")
-    cr_assign = S.plan_catalog_role_assignments(links_s, links_t, croles, roles, opts).cache()
-    cr_key = ["catalog", "catalog_role", "principal_role"]
-    stage(S.apply_children(links_t.where(F.col("kind") == "catalog_role").select(*cr_key).distinct(), cr_assign,
-                             cr_key, croles, {"catalog": "catalog", "catalog_role": "name"}), "catalog_role_assignments")
-    grants = S.plan_grants(L.grants(SOURCE), L.grants(TARGET), croles, opts).cache()
-    stage(S.apply_children(L.grants(TARGET).select(*S.GRANT_KEY).distinct(), grants, S.GRANT_KEY, croles,
-                             {"catalog": "catalog", "catalog_role": "name"}), "grants")
-    namespaces = S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), cats, opts).cache()
-    empty = F.create_map().cast("map<string,string>")
-    ns_t = L.namespaces(TARGET).select("catalog", "namespace", "properties",
-                                       F.coalesce(F.col("properties"), empty).alias("_props"))
-    ns_new = S.apply_children(ns_t, namespaces, ["catalog", "namespace"], cats, {"catalog": "name"})
-    stage(S.overlay_properties(ns_new, namespaces, ["catalog", "namespace"]).drop("_props"), "namespaces")
-    tables = run_table_sync(spark, L, stored_tags(spark, L, last_run and f"{last_run}/state/tables"),
-                            f"{state}/tables", cats, opts)
-    written["tables"] = current_version(spark, f"{state}/tables/target")
-    written["tags"] = current_version(spark, f"{state}/tables/tags")
-    parts += [
-        _report(cats, "catalog", name="name"),
-        _report(croles, "catalog_role", catalog="catalog", name="name"),
-        _report(cr_assign, "catalog_role_assignment", catalog="catalog", name="catalog_role",
-                detail=F.col("principal_role")),
-        _report(grants, "grant", catalog="catalog", namespace="namespace", name="object_name",
-                detail=F.concat_ws(":", "catalog_role", "type", "privilege")),
-        _report(namespaces, "namespace", catalog="catalog", namespace="namespace"),
-        _report(tables.where(F.col("action") != D.CONFLICT), "table", catalog="catalog", namespace="namespace",
-                name="name"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    report_path = write_version(out, f"{out_dir}/report")
-    written["report"] = report_path
-    write_pointer(spark, f"{state}/_current", json.dumps(written, sort_keys=True))
-    report = spark.read.parquet(report_path)
-    for cached in (roles, p_roles, cats_full, croles_full, cr_assign, grants, namespaces):
-        cached.unpersist()
-    if opts.sync_principals:
-        principals.unpersist()
-        assigns.unpersist()
-    return report
+def sync_all_state(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPTS) -> DataFrame:
+    """The target deployment as a full sync leaves it, every kind in one listing; nothing is written.
+
+    Assignments show who holds a role in ``name`` and the principal role in
+    ``role``; grants show the catalog role in ``role`` and the object in
+    ``name``.  The reserved ``catalog_admin`` roles, which the service itself
+    keeps, are left out with their assignments and grants.
+    """
+    L = listings(spark, base_dir)
+    plans = all_plans(L, opts)
+    states = states_after(L, plans)
+    target = table_rows(L, TARGET)
+    tables = S.plan_tables(table_rows(L, SOURCE), target, L.sync_tags(), failed_scopes(L), opts, plans["catalog"])
+    states["table"] = parse_table_text(T.tables_after(target, tables, plans["catalog"], plans["namespace"],
+                                                      states["namespace"]))
+    states["catalog_role"] = states["catalog_role"].where("name <> 'catalog_admin'")
+    for kind in ("catalog_role_assignment", "grant"):
+        states[kind] = states[kind].where("NOT catalog_role <=> 'catalog_admin'")
+    renamed = {"role_assignment": {"name": "principal", "role": "principal_role"},
+               "catalog_role_assignment": {"name": "catalog_role", "role": "principal_role"},
+               "grant": {"name": "object_name", "role": "catalog_role"}}
+    out = None
+    for kind, df in states.items():
+        names = {c: renamed.get(kind, {}).get(c, c) for c in STATE}
+        cols = [(F.col(names[c]) if names[c] in df.columns and not (kind == "catalog" and c == "type")
+                 else F.lit(None)).cast(t).alias(c) for c, t in STATE.items() if c != "properties"]
+        properties = (F.coalesce("properties", F.create_map().cast(STATE["properties"])) if "properties" in df.columns
+                      else F.lit(None).cast(STATE["properties"]))
+        part = df.select(F.lit(kind).alias("kind"), *cols, properties.alias("properties"))
+        out = part if out is None else out.unionByName(D.distinct_rows(part) if kind == "table" else part)
+    return out

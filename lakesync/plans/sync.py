@@ -26,7 +26,8 @@ CATALOG_IGNORE = [
     "storage.multi_tenant_app_name", "storage.gcs_service_account",
     "connection.auth.secret",
 ]
-VISITED = (D.CREATE, D.OVERWRITE, D.SKIP_NOT_MODIFIED)
+#: Actions of parents whose children are planned; a parent that only keeps its own state is one of them.
+VISITED = (D.CREATE, D.OVERWRITE, D.SKIP, D.SKIP_NOT_MODIFIED)
 RECREATED = (D.CREATE, D.OVERWRITE)
 
 
@@ -165,21 +166,25 @@ def plan_tables(src: DataFrame, tgt: DataFrame, tags: DataFrame | None, failed_s
 
     Keys with conflicting rows on a side, and tables of scopes that failed
     to list on either side, come out as ``CONFLICT``: nothing is done to
-    them, and a partial listing is never taken for removed tables.
+    them, and a partial listing is never taken for removed tables.  Both are
+    looked for in the whole listings, also where ``catalogs`` recreates the
+    catalog and every other target table counts as absent.
     """
     key = ["catalog", "namespace", "name"]
-    if catalogs is not None:
-        src, tgt = scoped(src, tgt, catalogs, {"catalog": "name"})
+    if opts.catalog_regex:
+        src, tgt = (df.where(in_scope(F.col("catalog"), opts.catalog_regex)) for df in (src, tgt))
     unchanged = None
-    if tags is not None:
+    if tags is not None and opts.diff_only:
         st = stored_tags_once(tags)
         src = src.withColumn("_ti", dotted(F.col("namespace"), F.col("name"))) \
             .join(st.withColumnRenamed("catalog", "_tc").withColumnRenamed("table_identifier", "_ti2"),
                   (F.col("catalog") == F.col("_tc")) & (F.col("_ti") == F.col("_ti2")), "left") \
             .drop("_ti", "_tc", "_ti2")
-        tgt = tgt.withColumn("stored_etag", F.lit(None).cast("string"))
         unchanged = F.col("source.stored_etag") == F.col("source.etag")
-    plan = D.diff(src, tgt, key, opts.strategy, diff_only=tags is not None, unchanged=unchanged,
+    else:
+        src = src.withColumn("stored_etag", F.lit(None).cast("string"))
+    tgt = tgt.withColumn("stored_etag", F.lit(None).cast("string"))
+    plan = D.diff(src, tgt, key, opts.strategy, diff_only=unchanged is not None, unchanged=unchanged,
                   conflicts="keep")
     if failed_scopes is not None:
         f = failed_scopes.select(F.col("catalog").alias("_fc"), F.col("namespace").alias("_fn")) \
@@ -187,39 +192,20 @@ def plan_tables(src: DataFrame, tgt: DataFrame, tags: DataFrame | None, failed_s
         plan = plan.join(f, (plan.catalog == f._fc) & (plan.namespace == f._fn), "left") \
             .withColumn("action", F.when(F.col("_failed"), F.lit(D.CONFLICT)).otherwise(F.col("action"))) \
             .drop("_fc", "_fn", "_failed")
-    return plan
+    return plan if catalogs is None else under_catalogs(plan, catalogs)
 
 
-def apply_children(target: DataFrame, plan: DataFrame, key, parents: DataFrame,
-                   mapping: dict[str, str], keep: DataFrame | None = None) -> DataFrame:
-    """New rows of a child kind after its plan, with the parents' changes cascaded.
+def under_catalogs(plan: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """A plan of whole listings as the catalogs' changes leave it.
 
-    Children of skipped parents (and of parents in no plan) keep their rows;
-    children of removed parents go; children of recreated parents are only
-    what the plan creates; children of unchanged parents follow the plan.
-    ``mapping`` maps child columns to the parent plan's key columns.  Keys in
-    ``keep`` could not be compared: their rows are carried into a recreated
-    parent, so that a partial listing never removes them.
+    Only visited catalogs keep rows.  In a recreated one the target has
+    nothing left, so what the source has is created and the rest needs no
+    action; protected and conflicting keys stay as they are.
     """
-    pa = parents.select(*[F.col(v).alias("_p_" + k) for k, v in mapping.items()], F.col("action").alias("_pa"))
-    cond = [target[k].eqNullSafe(pa["_p_" + k]) for k in mapping]
-    t = target.join(pa, cond, "left").drop(*["_p_" + k for k in mapping])
-    untouched = t.where(F.col("_pa").isNull() | ~F.col("_pa").isin(*VISITED, D.REMOVE)).drop("_pa")
-    visited = t.where(F.col("_pa") == D.SKIP_NOT_MODIFIED).drop("_pa")
-    if keep is not None:
-        recreated = t.where(F.col("_pa").isin(D.CREATE, D.OVERWRITE)).drop("_pa")
-        untouched = untouched.unionByName(recreated.join(keep, list(key), "left_semi").select(*untouched.columns))
-    return untouched.unionByName(D.apply_diff(visited, plan, key).select(*target.columns))
-
-
-def overlay_properties(applied: DataFrame, plan: DataFrame, key, replace_properties: bool = False) -> DataFrame:
-    """Namespace overwrite sets the source's properties in place; target-only keys stay unless replaced."""
-    if replace_properties:
-        return applied
-    over = plan.where(F.col("action") == D.OVERWRITE).select(
-        *[F.col(k).alias("_o_" + k) for k in key], F.col("target.properties").alias("_old"))
-    j = applied.join(over, [applied[k].eqNullSafe(over["_o_" + k]) for k in key], "left")
-    merged = F.when(F.col("_old").isNull(), F.col("properties")).otherwise(
-        F.map_zip_with(F.col("_old"), F.coalesce(F.col("properties"), F.create_map().cast("map<string,string>")),
-                       lambda k, old, new: F.coalesce(new, old)))
-    return j.select(*[merged.alias(c) if c == "properties" else F.col(c) for c in applied.columns])
+    c = catalogs.where(F.col("action").isin(*VISITED)).select(
+        F.col("name").alias("_cat"), F.col("action").isin(*RECREATED).alias("_new"))
+    plan = plan.join(c, plan["catalog"] == c["_cat"]).drop("_cat")
+    absent = F.col("_new") & F.col("source").isNull() & (F.col("action") != D.CONFLICT)
+    action = F.when(F.col("_new") & F.col("action").isin(D.OVERWRITE, D.SKIP, D.SKIP_NOT_MODIFIED), F.lit(D.CREATE)) \
+        .otherwise(F.col("action"))
+    return plan.where(~absent).withColumn("action", action).drop("_new")

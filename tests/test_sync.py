@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from lakesync.jobs import sync as J
 from lakesync.operators import diff as D
+from lakesync.plans import state as T
 from lakesync.plans import sync as S
 
 OPTS = S.SyncOptions()
@@ -92,6 +94,42 @@ def test_children_follow_their_parents_change(spark):
                                  ("gone", "REMOVE"), ("redo", "OVERWRITE")])
     s, t = S.scoped(src, tgt, cats, {"catalog": "name"})
     plan = D.diff(s, t, ["catalog", "name"], D.REPLICATE, conflicts="keep")
-    new = {tuple(r) for r in S.apply_children(tgt, plan, ["catalog", "name"], cats, {"catalog": "name"}).collect()}
+    new = {tuple(r) for r in T.entities_after(tgt, plan, ["catalog", "name"], [(cats, {"catalog": "name"})]).collect()}
     assert new == {("kept", "a", "old"), ("same", "a", "new"), ("same", "b", "s"), ("redo", "a", "s"),
                    ("orphan", "a", "t")}
+
+
+def test_a_sync_loses_no_table_that_it_cannot_compare(spark):
+    """An overwritten catalog keeps conflicting and unlisted tables, and no table outlives its namespace."""
+    cats = _catalog_plan(spark, [("redo", "OVERWRITE"), ("same", "SKIP_NOT_MODIFIED")])
+    src = spark.createDataFrame([("redo", ["n"], "both", "s", "e"), ("redo", ["n"], "plain", "s", "e")], TABLE_SCHEMA)
+    tgt = spark.createDataFrame(
+        [("redo", ["n"], "twice", "t1", "e"), ("redo", ["n"], "twice", "t2", "e"), ("redo", ["n"], "plain", "t", "e"),
+         ("redo", ["n"], "both", "t1", "e"), ("redo", ["n"], "both", "t2", "e"), ("redo", ["n"], "only", "t", "e"),
+         ("redo", ["gone"], "twice", "t1", "e"), ("redo", ["gone"], "twice", "t2", "e"), ("redo", [], "root", "t1", "e"),
+         ("redo", [], "root", "t2", "e"), ("same", ["old", "deep"], "unlisted", "t", "e")], TABLE_SCHEMA)
+    failed = spark.createDataFrame([("same", ["old", "deep"])], "catalog string, namespace array<string>")
+    spaces = "catalog string, namespace array<string>, properties map<string,string>"
+    planned = S.plan_namespaces(
+        spark.createDataFrame([("redo", ["n"], {"a": None})], spaces),
+        spark.createDataFrame([("same", ["old"], None), ("same", ["old", "deep"], None), ("redo", ["gone"], None)], spaces),
+        cats, OPTS)
+    new = spark.createDataFrame([("redo", ["n"])], "catalog string, namespace array<string>")
+    plan = S.plan_tables(src, tgt, None, failed, OPTS, cats)
+    got = sorted((tuple(r[1]), r[2], r[3]) for r in T.tables_after(tgt, plan, cats, planned, new).collect())
+    assert got == [((), "root", "t1"), ((), "root", "t2"), (("n",), "both", "t1"), (("n",), "both", "t2"),
+                   (("n",), "plain", "s"), (("n",), "twice", "t1"), (("n",), "twice", "t2")]
+
+
+def test_source_properties_win_even_when_null(spark):
+    row = spark.sql("SELECT map('a', '1', 'b', '2') AS old, map('b', CAST(NULL AS STRING), 'c', '3') AS new")
+    assert row.select(T.merged_properties(F.col("old"), F.col("new"))).first()[0] == {"a": "1", "b": None, "c": "3"}
+
+
+def test_every_plan_takes_the_options(spark, data_root):
+    opts = S.SyncOptions(strategy=D.CREATE_ONLY, diff_only=False, catalog_regex="lake_.*")
+    for job in (J.sync_catalogs, J.sync_namespaces, J.sync_catalog_roles, J.sync_grants, J.sync_tables):
+        rows = job(spark, f"{data_root}/sf0.001", opts=opts).collect()
+        assert rows and not {r["action"] for r in rows} & {"OVERWRITE", "REMOVE", "SKIP_NOT_MODIFIED"}, job
+        if "catalog" in rows[0]:
+            assert all(r["catalog"].startswith("lake_") for r in rows), job
