@@ -16,7 +16,7 @@ def resolve_access(links: DataFrame, grants: DataFrame) -> DataFrame:
     then joined to principals, so the large side of each join is reduced
     before it moves.  Privileges do not imply one another.
     """
-    holds = links.where(F.col("kind") == "principal_role") \
+    holds = links.where((F.col("kind") == "principal_role") & F.col("principal").isNotNull()) \
         .select("principal", "principal_role").distinct()
     role_cats = links.where(F.col("kind") == "catalog_role") \
         .select("principal_role", "catalog", "catalog_role").distinct()
@@ -25,6 +25,18 @@ def resolve_access(links: DataFrame, grants: DataFrame) -> DataFrame:
     return holds.join(role_grants, ["principal_role"]).select("principal", *GRANT_COLS).distinct()
 
 
+def access_drift(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Privileges that only one side's principals hold, from both sides' ``resolve_access``.
+
+    ``change`` is ``lost`` for what only the source has and ``gained`` for what
+    only the target has.
+    """
+    key = ["principal", *GRANT_COLS]
+    both = source.withColumn("here", F.lit(1)).unionByName(target.withColumn("here", F.lit(2)))
+    sides = both.groupBy(*key).agg(F.sum("here").alias("here"))
+    return sides.where("here < 3").select(*key, F.when(F.col("here") == 1, "lost").otherwise("gained").alias("change"))
+
+
 def dangling_links(links: DataFrame, entities: DataFrame) -> DataFrame:
     """Assignments that point at a principal or role missing from the same side.
 

@@ -121,6 +121,9 @@ RAW = {
         ("op_group", "string"), ("operation", "string"), ("catalog", "string"),
         ("namespace", "string"), ("name", "string"), ("item", "long"), ("latency_ms", "double"),
         ("status", "int"), ("headers", "string")]),
+    "source_listings": _flat([
+        ("delivered_at", "timestamp"), ("taken_at", "timestamp"), ("complete", "boolean"), ("catalog", "string"),
+        ("namespace", "string"), ("name", "string"), ("metadata_location", "string"), ("etag", "string")]),
     "sync_tags": _flat([("catalog", "string"), ("table_identifier", "string"), ("etag", "string")]),
     "identifier_lines": _flat([("file_name", "string"), ("line_no", "int"), ("value", "string")]),
 }

@@ -7,7 +7,7 @@ import duckdb
 
 TABLES = ["deploy_catalogs", "deploy_namespaces", "deploy_tables", "deploy_views", "catalog_policies",
           "access_entities", "access_links", "access_grants", "property_commits", "request_log",
-          "sync_tags", "identifier_lines"]
+          "sync_tags", "identifier_lines", "source_listings"]
 
 
 def norm(v, digits=6):
