@@ -157,3 +157,58 @@ SELECT catalog, namespace, name, status,
            AND l.namespace = j.namespace AND l.name = j.name) END AS changes
 FROM judged j
 """
+
+
+def _strategy(name: str, both: str, target_only: str) -> str:
+    return f"""
+  SELECT '{name}' AS strategy, k.kind, k.catalog, CASE
+      WHEN k.guard IS NOT NULL THEN k.guard
+      WHEN k.s AND k.t AND NOT coalesce(c.s AND (NOT c.t OR '{both}' = 'OVERWRITE'), false) THEN '{both}'
+      WHEN k.s THEN 'CREATE' ELSE '{target_only}' END AS action
+  FROM keys k LEFT JOIN cats c ON c.name = k.catalog
+  WHERE k.catalog IS NULL
+     OR (c.s AND CASE WHEN NOT c.t OR '{both}' = 'OVERWRITE' THEN k.s
+                      ELSE NOT EXISTS (SELECT 1 FROM spaces r WHERE NOT r.s AND r.catalog = k.catalog
+                                       AND len(r.namespace) < len(k.path)
+                                       AND k.path[1:len(r.namespace)] = r.namespace) END)"""
+
+
+ACTIONS_PER_STRATEGY = f"""
+WITH cats AS (SELECT name, bool_or(side = 'source') AS s, bool_or(side = 'target') AS t FROM deploy_catalogs GROUP BY name),
+  spaces AS (SELECT catalog, {NS} AS namespace, bool_or(side = 'source') AS s, bool_or(side = 'target') AS t
+             FROM deploy_namespaces GROUP BY ALL),
+  different AS (SELECT DISTINCT catalog, namespace, name FROM (SELECT DISTINCT * FROM deploy_tables)
+                GROUP BY side, catalog, namespace, name HAVING count(*) > 1),
+  unlisted AS (SELECT catalog, namespace FROM deploy_namespaces WHERE NOT tables_listed),
+  keys AS (
+    SELECT kind, catalog, NULL::VARCHAR[] AS path, bool_or(side = 'source') AS s, bool_or(side = 'target') AS t,
+           CASE WHEN name = CASE kind WHEN 'principal' THEN 'root' WHEN 'principal_role' THEN 'service_admin'
+                            ELSE 'catalog_admin' END
+                  OR bool_or(coalesce(list_contains(json_keys(properties), 'IS_OMNIPOTENT_PRINCIPAL'), false))
+                THEN CASE kind WHEN 'principal_role' THEN 'SKIP' ELSE 'SKIP_AND_SKIP_CHILDREN' END END AS guard
+    FROM access_entities GROUP BY kind, catalog, name
+    UNION ALL SELECT 'catalog', NULL, NULL, s, t, NULL FROM cats
+    UNION ALL SELECT 'namespace', catalog, namespace, s, t, NULL FROM spaces
+    UNION ALL
+    SELECT 'table', catalog, list_append(any_value({NS}), name), bool_or(side = 'source'), bool_or(side = 'target'), NULL
+    FROM deploy_tables t ANTI JOIN different USING (catalog, namespace, name) ANTI JOIN unlisted USING (catalog, namespace)
+    GROUP BY catalog, namespace, name)
+SELECT strategy, kind, catalog, action, count(*) AS n FROM (
+  {_strategy('CREATE_ONLY', 'SKIP', 'SKIP_AND_SKIP_CHILDREN')} UNION ALL
+  {_strategy('CREATE_AND_OVERWRITE', 'OVERWRITE', 'SKIP_AND_SKIP_CHILDREN')} UNION ALL
+  {_strategy('REPLICATE', 'OVERWRITE', 'REMOVE')})
+GROUP BY ALL
+"""
+
+MOVED_TABLES = f"""
+SELECT catalog, {NS} AS namespace, name,
+       CASE WHEN NOT ok THEN 'failed_to_register' WHEN name LIKE '%\\_hist' ESCAPE '\\' THEN 'failed_to_delete'
+            ELSE 'migrated' END AS status,
+       CASE WHEN ok THEN location END AS metadata_location
+FROM (
+  SELECT s.catalog, s.namespace, s.name, any_value(s.metadata_location) AS location,
+         count(*) = 1 AND json_array_length(s.namespace) BETWEEN 1 AND 3 AND NOT bool_or(EXISTS (
+           SELECT 1 FROM deploy_tables t WHERE t.side = 'target' AND t.catalog = s.catalog AND t.namespace = s.namespace
+             AND t.name = s.name)) AS ok
+  FROM (SELECT DISTINCT * FROM deploy_tables WHERE side = 'source') s GROUP BY s.catalog, s.namespace, s.name)
+"""

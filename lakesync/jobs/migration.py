@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesync.functions import dotted, full_match
 from lakesync.jobs.common import SOURCE, TARGET, listings
 from lakesync.operators.filters import select_tables
 from lakesync.plans import migrate as M
+from lakesync.schemas import TABLE_KEY
 from lakesync.session import new_run_dir, publish
 from lakesync.sources.identifiers import write_identifier_lists
 
@@ -64,6 +66,49 @@ def register_tables(spark: SparkSession, base_dir: str, catalog: str = "lake_sta
     return outcomes
 
 
+def move_deployment(spark: SparkSession, base_dir: str, out_dir: str | None = None, regex: str | None = None,
+                    min_depth: int = 1, max_depth: int | None = 3, held: str | None = ".*_hist") -> DataFrame:
+    """Move every source table, or those whose whole dotted identifier matches ``regex``, to the target.
+
+    The target holds namespaces of ``min_depth`` to ``max_depth`` levels.
+    Tables whose name matches ``held`` are under retention: the source refuses
+    to remove them, so they end up on both sides.
+
+    Publishes, in this order, the outcomes, the target's tables, its
+    namespaces with those created for registered tables, the source without
+    the migrated tables, the failed identifiers of each catalog as retry
+    lists, and the ``summary``.  A run that stops in between has lost no table.
+    Returns one outcome per distinct source table.
+    """
+    L = listings(spark, base_dir)
+    out_dir = out_dir or new_run_dir(spark, "move_deployment")
+    src, tgt = (L.raw("deploy_tables", side).drop("side").withColumn("namespace", path_col()).distinct()
+                for side in (SOURCE, TARGET))
+    ids = select_tables(src, regex).select(*TABLE_KEY).distinct()
+    outcomes = M.register_outcomes(ids, src, tgt, min_depth, max_depth, TABLE_KEY)
+    outcomes = spark.read.parquet(publish(outcomes, f"{out_dir}/outcomes"))
+    publish(tgt.unionByName(M.registered_rows(outcomes, tgt.columns, TABLE_KEY)), f"{out_dir}/target_tables")
+    spaces = L.raw("deploy_namespaces", TARGET).drop("side").withColumn("namespace", path_col())
+    created = M.namespaces_to_create(outcomes, spaces).select(
+        "catalog", "namespace", F.lit(None).cast("string").alias("properties"), F.lit(True).alias("tables_listed"))
+    publish(spaces.unionByName(created), f"{out_dir}/target_namespaces")
+    refused = None if held is None else full_match(F.col("name"), held)
+    outcomes = spark.read.parquet(publish(M.deletion_outcomes(outcomes, src, refused, TABLE_KEY), f"{out_dir}/deletions"))
+    gone = outcomes.where(F.col("status") == M.MIGRATED).select(*TABLE_KEY)
+    publish(src.join(gone, TABLE_KEY, "left_anti"), f"{out_dir}/source_tables")
+    failed = outcomes.where(F.col("status").isin(M.FAILED_TO_REGISTER, M.FAILED_TO_DELETE))
+    failed.select("catalog", F.col("status").alias("list"), dotted(F.col("namespace"), F.col("name")).alias("line")) \
+        .write.partitionBy("catalog", "list").text(f"{out_dir}/lists")
+    publish(M.summarize_migration(outcomes), f"{out_dir}/summary")
+    return outcomes
+
+
+def migrate_deployment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move all source tables to the target and tell what became of each."""
+    return move_deployment(spark, base_dir).select(
+        *TABLE_KEY, "status", F.col("row.metadata_location").alias("metadata_location"))
+
+
 def register_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the listed ``lake_staging`` tables on the target; one outcome per identifier."""
     return register_tables(spark, base_dir).select("namespace", "name", "status",

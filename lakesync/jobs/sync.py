@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakesync.functions import dotted
 from lakesync.jobs.common import SOURCE, TARGET, listings, parse_table_text, table_rows
 from lakesync.operators import diff as D
+from lakesync.plans import compare as C
 from lakesync.plans import state as T
 from lakesync.plans import sync as S
 from lakesync.session import current_version, cut_lineage, new_run_dir, publish, write_pointer, write_version
@@ -303,3 +304,14 @@ def sync_all_state(spark: SparkSession, base_dir: str, opts: S.SyncOptions = OPT
         part = df.select(F.lit(kind).alias("kind"), *cols, properties.alias("properties"))
         out = part if out is None else out.unionByName(D.distinct_rows(part) if kind == "table" else part)
     return out
+
+
+def compare_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many keys each of the three strategies would create, overwrite, remove and skip, per kind and catalog."""
+    L = listings(spark, base_dir)
+    tables = S.plan_tables(table_rows(L, SOURCE), table_rows(L, TARGET), None, failed_scopes(L), OPTS)
+    comparable = tables.where(F.col("action") != D.CONFLICT).select(
+        *TABLE_KEY, F.col("source").isNotNull().alias("s"), F.col("target").isNotNull().alias("t"))
+    return C.compare_strategies(
+        L.raw("deploy_catalogs"), L.entities().select("side", "kind", "catalog", "name", "properties"),
+        L.namespaces().select("side", "catalog", "namespace"), comparable)

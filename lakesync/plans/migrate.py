@@ -9,7 +9,9 @@ The target is always written before the source is reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.operators.hierarchy import missing_prefixes
@@ -29,15 +31,18 @@ def identifiers_from_lines(lines: DataFrame) -> DataFrame:
         .distinct()
 
 
+KEY = ("namespace", "name")
+
+
 def register_outcomes(ids: DataFrame, source: DataFrame, target: DataFrame,
-                      min_depth: int = 0, max_depth: int | None = None) -> DataFrame:
+                      min_depth: int = 0, max_depth: int | None = None, key: Sequence[str] = KEY) -> DataFrame:
     """One outcome per identifier, with the pointer to copy for registered ones.
 
     A row fails alone when the source lacks the table or holds two different
     rows for it, when the target already has it, or when its namespace depth
     is outside what the target can hold.
     """
-    key = ["namespace", "name"]
+    key = list(key)
     src = (source.groupBy(*key)
            .agg(F.min(F.struct(*[c for c in source.columns if c not in key])).alias("_lo"),
                 F.max(F.struct(*[c for c in source.columns if c not in key])).alias("_hi")))
@@ -53,31 +58,34 @@ def register_outcomes(ids: DataFrame, source: DataFrame, target: DataFrame,
                     F.when(ok, F.col("_lo")).alias("row"))
 
 
-def registered_rows(outcomes: DataFrame, columns) -> DataFrame:
+def registered_rows(outcomes: DataFrame, columns, key: Sequence[str] = KEY) -> DataFrame:
     """The source rows to add to the target, pointers copied unchanged."""
     reg = outcomes.where(F.col("row").isNotNull())
-    return reg.select(*[F.col(c) if c in ("namespace", "name") else F.col("row")[c].alias(c) for c in columns])
+    return reg.select(*[F.col(c) if c in key else F.col("row")[c].alias(c) for c in columns])
 
 
-def deletion_outcomes(outcomes: DataFrame, source: DataFrame) -> DataFrame:
+def deletion_outcomes(outcomes: DataFrame, source: DataFrame, held: Column | None = None,
+                      key: Sequence[str] = KEY) -> DataFrame:
     """Turn registered tables into ``migrated`` ones, or ``failed_to_delete`` where they must stay in the source.
 
     A table may only be removed while ``source`` still holds the pointer that
     was registered.  One that has been committed to or dropped since stays as
-    it is there, and its identifier goes on the list of failed deletions.
+    it is there, and its identifier goes on the list of failed deletions.  So
+    does one that is ``held``, which the source refuses to let go.
     """
-    key = ["namespace", "name"]
+    key = list(key)
     pointer = F.col("metadata_location")
     now = source.groupBy(*key).agg(F.collect_set(F.coalesce(pointer, F.lit(""))).alias("_now"))
     same = F.coalesce(F.col("_now") == F.array(F.coalesce(F.col("row.metadata_location"), F.lit(""))), F.lit(False))
+    if held is not None:
+        same = same & ~held
     status = F.when(F.col("status") != REGISTERED, F.col("status")).when(same, MIGRATED).otherwise(FAILED_TO_DELETE)
     return outcomes.join(now, key, "left").withColumn("status", status).select(outcomes.columns)
 
 
 def namespaces_to_create(outcomes: DataFrame, target_namespaces: DataFrame) -> DataFrame:
     """Missing non-empty namespace prefixes of the registered tables."""
-    reg = outcomes.where(F.col("row").isNotNull()).select("namespace")
-    return missing_prefixes(reg, target_namespaces.select("namespace"))
+    return missing_prefixes(outcomes.where(F.col("row").isNotNull()), target_namespaces)
 
 
 def summarize_migration(outcomes: DataFrame, registered_status: str = MIGRATED) -> DataFrame:

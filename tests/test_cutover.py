@@ -1,11 +1,9 @@
 """The cutover checks against SQL statements of their results, and their harder cases on built rows."""
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
-from lakesync.jobs import cutover
+from lakesync.jobs import cutover, migration, sync
 from lakesync.jobs import cutover_sql as SQL
 from lakesync.operators.asof import running_max
 from tests.compare import duck_rows, multiset
@@ -18,6 +16,8 @@ JOBS = {
     cutover.sensitive_access: SQL.REQUESTS_WHILE_MARKED,
     cutover.listing_history: SQL.POINTER_PERIODS,
     cutover.backup_lag: SQL.COPIES_BEHIND,
+    sync.compare_strategies: SQL.ACTIONS_PER_STRATEGY,
+    migration.migrate_deployment: SQL.MOVED_TABLES,
 }
 
 

@@ -1,73 +1,96 @@
-"""Migrating tables end to end over a small listing folder built by the test."""
+"""Moving tables end to end over listings that hold every combination of where a table is."""
 
 import json
+from itertools import product
 
-from pyspark.sql import functions as F
+import pytest
 
 from lakesync.jobs import migration
 from lakesync.plans.migrate import deletion_outcomes
 from lakesync.schemas import RAW
 from lakesync.session import current_version
 
+CATALOG = "lake_staging"
+#: Copies of a table on the source (2: they differ) and on the target, its depth, and whether it is under retention.
+CASES = list(product([1, 2], [0, 1], [0, 1, 2, 4], [False, True]))
 
-def _table(side, ns, name):
-    loc = "s3://b/" + "/".join(ns + [name])
-    return (side, "lake_staging", json.dumps(ns), name, loc + "/metadata/v1.json", 'W/"1"', f"u-{name}", loc,
-            json.dumps([{"id": 1, "name": "id", "type": "long", "required": True}]), "[1]", "{}")
 
+def key(case):
+    copies, there, depth, held = case
+    return [f"level{i}" for i in range(depth)], f"t_{copies}{there}{depth}" + "_hist" * held
 
-def _write_listings(spark, base):
-    tables = [_table("source", ["sales"], "orders"), _table("source", ["sales"], "refunds"),
-              _table("source", ["stock"], "items"), _table("source", ["stock"], "bins"),
-              _table("source", ["web", "x"], "visits"), _table("target", ["sales"], "refunds")]
-    spark.createDataFrame(tables, RAW["deploy_tables"]).write.parquet(f"{base}/deploy_tables.parquet")
-    namespaces = [("target", "lake_staging", json.dumps(["sales"]), None, True),
-                  ("target", "lake_staging", json.dumps(["stock"]), None, True)]
-    spark.createDataFrame(namespaces, RAW["deploy_namespaces"]).write.parquet(f"{base}/deploy_namespaces.parquet")
-    # Made-up identifier file lines for the test, padded and repeated on purpose.
-    lines = [("ids.txt", 1, " sales.orders"), ("ids.txt", 2, "sales.refunds\t"), ("ids.txt", 3, "stock.items"),
-             ("ids.txt", 4, "stock.bins"), ("ids.txt", 5, "stock.bins"), ("ids.txt", 6, "absent.items"),
-             ("ids.txt", 7, "web.x.visits"), ("ids.txt", 8, "  ")]
-    spark.createDataFrame(lines, RAW["identifier_lines"]).write.parquet(f"{base}/identifier_lines.parquet")
 
+def row(side, case, version):
+    path, name = key(case)
+    place = "/".join(["mem:/", *path, name])
+    return (side, CATALOG, json.dumps(path), name, f"{place}/{side}{version}", None, name, place, "[]", None, None)
 
-def test_migration_moves_registered_tables_and_loses_none(spark, tmp_path):
-    base, out = str(tmp_path / "listings"), str(tmp_path / "run")
-    _write_listings(spark, base)
+
+@pytest.fixture(scope="module")
+def base(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("listings"))
+    rows = [row("source", c, v) for c in CASES for v in range(c[0])] + [row("target", c, 0) for c in CASES if c[1]]
+    rows += rows[:5]
+    spark.createDataFrame(rows, RAW["deploy_tables"]).write.parquet(f"{folder}/deploy_tables.parquet")
+    spark.createDataFrame([("target", CATALOG, '["level0"]', None, True)], RAW["deploy_namespaces"]) \
+        .write.parquet(f"{folder}/deploy_namespaces.parquet")
+    # Made-up identifier file lines for the test: every table, padded, and one that exists nowhere.
+    lines = [".".join([*key(c)[0], key(c)[1]]) + "\t" for c in CASES] + ["level0.nowhere"]
+    spark.createDataFrame([("all", i, v) for i, v in enumerate(lines)], RAW["identifier_lines"]) \
+        .write.parquet(f"{folder}/identifier_lines.parquet")
+    return folder
+
+
+def names(spark, path):
+    return sorted(r["name"] for r in spark.read.parquet(current_version(spark, path)).collect())
+
+
+def expected(case, min_depth, max_depth, retention):
+    copies, there, depth, held = case
+    if copies > 1 or there or not min_depth <= depth <= max_depth:
+        return "failed_to_register"
+    return "failed_to_delete" if held and retention else "migrated"
+
+
+def check_run(spark, out, outcomes, min_depth, max_depth, retention):
+    want = {key(c)[1]: expected(c, min_depth, max_depth, retention) for c in CASES}
+    got = {r["name"]: r["status"] for r in outcomes.collect()}
+    assert {n: s for n, s in got.items() if n != "nowhere"} == want
+    moved = [n for n, s in want.items() if s != "failed_to_register"]
+    assert names(spark, f"{out}/target_tables") == sorted(moved + [key(c)[1] for c in CASES if c[1]])
+    assert set(names(spark, f"{out}/source_tables")) == {n for n, s in want.items() if s != "migrated"}
+    summary = spark.read.parquet(current_version(spark, f"{out}/summary")).first()
+    failed = [s for s in got.values() if s != "migrated"]
+    assert (summary["registered"], summary["success"]) == (len(moved), False)
+    assert summary["failed_to_register"] + summary["failed_to_delete"] == len(failed)
+    for r in spark.read.parquet(current_version(spark, f"{out}/target_tables")).where("name LIKE 't_10%'").collect():
+        assert r["metadata_location"].endswith("/source0")
+
+
+def test_listed_tables_move_and_none_is_lost(spark, base, tmp_path):
+    out = str(tmp_path)
     outcomes = migration.register_tables(spark, base, out_dir=out, delete_from_source=True)
-    status = {".".join(r["namespace"] + [r["name"]]): r["status"] for r in outcomes.collect()}
-    assert status == {"sales.orders": "migrated", "sales.refunds": "failed_to_register", "stock.items": "migrated",
-                      "stock.bins": "migrated", "absent.items": "failed_to_register", "web.x.visits": "migrated"}
-    target = spark.read.parquet(current_version(spark, f"{out}/target_tables"))
-    source = spark.read.parquet(current_version(spark, f"{out}/source_tables"))
-    def names(df):
-        return sorted(r["name"] for r in df.collect())
-
-    assert names(target) == ["bins", "items", "orders", "refunds", "visits"]
-    assert names(source) == ["refunds"]
-    pointers = {r["name"]: r["metadata_location"] for r in target.collect()}
-    assert pointers["orders"] == "s3://b/sales/orders/metadata/v1.json"
+    check_run(spark, out, outcomes, 0, 9, retention=False)
+    retry = {r["value"].split(".")[-1] for r in spark.read.text(f"{out}/lists/failed_to_register").collect()}
+    assert retry == {r["name"] for r in outcomes.where("status = 'failed_to_register'").collect()}
+
+
+def test_a_whole_deployment_moves_within_the_depth_and_retention(spark, base, tmp_path):
+    out = str(tmp_path)
+    check_run(spark, out, migration.move_deployment(spark, base, out), 1, 3, retention=True)
     made = spark.read.parquet(current_version(spark, f"{out}/target_namespaces"))
-    assert sorted(tuple(json.loads(r["namespace"])) if isinstance(r["namespace"], str) else tuple(r["namespace"])
-                  for r in made.collect()) == [("sales",), ("stock",), ("web",), ("web", "x")]
-    retry = sorted(r["value"] for r in spark.read.text(f"{out}/lists/failed_to_register").collect())
-    assert retry == ["absent.items", "sales.refunds"]
-    summary = spark.read.parquet(current_version(spark, f"{out}/summary")).collect()[0]
-    assert (summary["registered"], summary["failed_to_register"], summary["success"]) == (4, 2, False)
-    assert outcomes.where(F.col("status") == "migrated").count() == 4
-
-
-def test_registration_by_pattern_reports_its_counts(spark, tmp_path):
-    base = str(tmp_path / "listings")
-    _write_listings(spark, base)
-    chosen = {r"stock\..*": (2, 0, True), ".*": (4, 1, False), "stock": (0, 0, False)}
-    for at, (regex, expected) in enumerate(chosen.items()):
-        out = str(tmp_path / f"run{at}")
+    assert sorted(r["namespace"] for r in made.collect()) == [["level0"], ["level0", "level1"]]
+    lists = spark.read.text(f"{out}/lists")
+    assert {r["value"] for r in lists.where("list = 'failed_to_delete'").collect()} == {
+        "level0.t_101_hist", "level0.level1.t_102_hist"}
+
+
+def test_registration_by_pattern_reports_its_counts(spark, base, tmp_path):
+    for at, (regex, wanted) in enumerate({r"level0\.t_101": (1, 0, True), r".*t_11.": (0, 4, False), "t_10": (0, 0, False)}.items()):
+        out = str(tmp_path / str(at))
         migration.register_tables(spark, base, out_dir=out, regex=regex)
-        summary = spark.read.parquet(current_version(spark, f"{out}/summary")).collect()[0]
-        assert (summary["registered"], summary["failed_to_register"], summary["success"]) == expected
-    shallow = migration.register_tables(spark, base, out_dir=str(tmp_path / "shallow"), regex=".*", max_depth=1)
-    assert {r["name"] for r in shallow.where("status = 'registered'").collect()} == {"orders", "items", "bins"}
+        summary = spark.read.parquet(current_version(spark, f"{out}/summary")).first()
+        assert (summary["registered"], summary["failed_to_register"], summary["success"]) == wanted, regex
 
 
 def test_tables_changed_since_registration_stay_in_the_source(spark):

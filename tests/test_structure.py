@@ -36,15 +36,16 @@ def test_missing_prefixes_counts_each_once(spark):
 
 
 def test_identifier_lines(spark):
-    # Made-up identifier file lines for the test.
-    lines = spark.createDataFrame([
-        ("f", 1, "north. south"), ("f", 2, "    east 42 "), ("f", 3, "  "), ("f", 4, ""), ("f", 5, "    up%s7"),
-        ("g", 1, "left.right"), ("g", 2, "\tleft.right "), ("g", 3, "one.two"), ("g", 4, "one.two")],
-        "file_name string, line_no int, value string")
-    got = {(r["file_name"], r["identifier"]): r["parts"] for r in clean_identifiers(lines).collect()}
-    assert got[("f", "north. south")] == ["north", " south"]
-    assert ("f", "east 42") in got and ("f", "up%s7") in got
-    assert len([k for k in got if k[0] == "g"]) == 2
+    """Made-up lines: every control character at the ends, empty parts, letter case, repeats within and across files."""
+    edges = [chr(c) for c in range(0x21)]
+    lines = [("trim", f"{c}Zeta{c}.k{c}") for c in edges] + [("blank", c) for c in [*edges, "", "".join(edges)]]
+    lines += [("parts", "..q"), ("parts", "q.."), ("case", "Kappa.t"), ("case", "kappa.t"), ("copy", "kappa.t"),
+              ("copy", "kappa.t\t")]
+    df = spark.createDataFrame([(f, i, v) for i, (f, v) in enumerate(lines)], "file_name string, line_no int, value string")
+    got = sorted((r["file_name"], r["parts"]) for r in clean_identifiers(df).collect())
+    inner = [("trim", [f"Zeta{c}", "k"]) for c in edges]
+    assert got == sorted(inner + [("parts", ["", "", "q"]), ("parts", ["q", "", ""]), ("case", ["Kappa", "t"]),
+                                  ("case", ["kappa", "t"]), ("copy", ["kappa", "t"])])
 
 
 def test_normalize_namespaces_rejects(spark):
@@ -67,23 +68,24 @@ def test_redaction_in_any_case(spark):
 
 
 def test_registration_outcomes(spark):
+    """One table per reason to fail, and one that has none."""
     schema = "namespace array<string>, name string, metadata_location string"
-    src = spark.createDataFrame([(["sales"], "orders", "m1"), (["sales"], "refunds", "m2"), (["stock"], "items", "m3"),
-                                 (["stock"], "bins", "m4"), (["web"], "visits", "m5")], schema)
-    tgt = spark.createDataFrame([(["sales"], "refunds", "m2")], schema)
-    ids = spark.createDataFrame([(["sales"], "orders"), (["sales"], "refunds"), (["stock"], "items"), (["absent"], "items"),
-                                 (["web"], "visits")], "namespace array<string>, name string")
-    out = M.register_outcomes(ids, src, tgt)
-    status = {(".".join(r["namespace"]), r["name"]): r["status"] for r in out.collect()}
-    assert status[("sales", "refunds")] == "failed_to_register" and status[("absent", "items")] == "failed_to_register"
-    assert status[("sales", "orders")] == "registered" and status[("web", "visits")] == "registered"
-    made = [r["namespace"] for r in M.namespaces_to_create(out, spark.createDataFrame(
-        [(["sales"],), (["stock"],)], "namespace array<string>")).collect()]
-    assert made == [["web"]]
-    summary = M.summarize_migration(out, "registered").collect()[0]
-    assert (summary["registered"], summary["failed_to_register"], summary["success"]) == (3, 2, False)
-    one_level = M.register_outcomes(ids, src, tgt, max_depth=0)
-    assert {r["status"] for r in one_level.collect()} == {"failed_to_register"}
+    path = ["p1", "p2"]
+    src = spark.createDataFrame([(path, "fine", "v7"), (path, "two_pointers", "v1"), (path, "two_pointers", "v2"),
+                                 (path, "taken", "v3"), (path, "Taken", "v4"), ([], "at_root", "v5"),
+                                 (path * 2, "deep", "v6")], schema)
+    tgt = spark.createDataFrame([(path, "taken", "elsewhere")], schema)
+    ids = src.select("namespace", "name").distinct().union(
+        spark.createDataFrame([(path, "unknown")], "namespace array<string>, name string"))
+    out = M.register_outcomes(ids, src, tgt, min_depth=1, max_depth=3)
+    rows = {r["name"]: r["row"] and r["row"]["metadata_location"] for r in out.collect()}
+    assert rows == {"fine": "v7", "Taken": "v4", "two_pointers": None, "taken": None, "at_root": None, "deep": None,
+                    "unknown": None}
+    assert {r["status"] for r in out.where("row IS NULL").collect()} == {"failed_to_register"}
+    made = M.namespaces_to_create(out, spark.createDataFrame([(["p1"],)], "namespace array<string>")).collect()
+    assert [r["namespace"] for r in made] == [path]
+    counts = M.summarize_migration(out, "registered").first()
+    assert tuple(counts) == (2, 5, 0, False)
 
 
 def test_no_break_space_is_white_space_only_for_namespaces(spark):
