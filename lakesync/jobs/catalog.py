@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakesync.jobs import audit, changes, diffs, migration, structure, sync, usage
+from lakesync.jobs import audit, changes, cutover, diffs, migration, structure, sync, usage
 
 JOBS = {
     "diff_replicate": diffs.diff_replicate,
@@ -73,6 +73,16 @@ JOBS = {
     "sync_grants": sync.sync_grants,
     "sync_tables": sync.sync_tables,
     "sync_all": sync.sync_all,
+    "sync_all_state": sync.sync_all_state,
+    "compare_strategies": sync.compare_strategies,
+    "migrate_deployment": migration.migrate_deployment,
+    "access_drift": cutover.access_drift,
+    "broken_views": cutover.broken_views,
+    "diverged_tables": cutover.diverged_tables,
+    "verify_catalogs_views": cutover.verify_catalogs_views,
+    "sensitive_access": cutover.sensitive_access,
+    "listing_history": cutover.listing_history,
+    "backup_lag": cutover.backup_lag,
     "register_tables": migration.register_tables_job,
     "migrate_tables": migration.migrate_tables,
     "migration_summary": migration.migration_summary,

@@ -1,15 +1,16 @@
-"""The repeatable sync as a stream of complete source snapshots.
-
-A producer writes each source table listing to its own folder and only then
-drops a manifest (``snapshot_id``, ``path``) into the manifest folder, so a
-manifest always names a complete snapshot: a partial listing is never
-reconciled.  The stream reads manifests; for every micro-batch it takes
-the snapshots newer than the last one applied, in id order, plans the
-tables against the current target state, applies the plan and carries the
-version-tag state forward.  Each snapshot's target and tags go to a folder
-named by snapshot id, and the pointer to the latest is published last, so
-a replayed micro-batch finds its snapshots already applied and a restart
-from the checkpoint neither skips nor repeats a snapshot.
+"""The repeatable sync as a stream of source listings.
+
+Listings are exported over time and delivered in any order: one may come
+again, come late or break off.  A producer writes each delivery to its own
+folder and only then its manifest (``snapshot_id``, ``path``), where the id
+grows with the time the listing was taken.  The stream reads manifests.  A
+delivery that broke off (a row with ``complete`` false) or that is not newer
+than what was applied last changes nothing; any other is planned against the
+current target, applied, and the version tags are carried forward.  Each
+listing's target and tags go to a folder named by its id, and the pointer to
+the latest is published last, so a replayed micro-batch finds its listing
+already applied and a restart from the checkpoint neither skips nor repeats
+one.
 """
 
 from __future__ import annotations
@@ -23,18 +24,17 @@ from pyspark.sql import types as T
 
 from lakesync.operators import diff as D
 from lakesync.plans import sync as S
-from lakesync.schemas import RAW, TABLE_KEY
+from lakesync.schemas import TABLE_KEY
 from lakesync.session import publish, read_pointer, write_pointer
 from lakesync.sources.version_state import read_version_state, write_new_version
 
 MANIFEST = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("path", T.StringType())])
-TEXT = ("fields", "identifier_field_ids", "properties")
 
 
-def _rows(raw: DataFrame) -> DataFrame:
+def _rows(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Listing rows keyed by parsed namespace, other nested columns kept as text."""
     return raw.select(*[F.from_json("namespace", "array<string>").alias("namespace") if c == "namespace"
-                        else F.col(c) for c in raw.columns if c != "side"])
+                        else F.col(c) for c in columns])
 
 
 def _state(spark: SparkSession, out_dir: str) -> dict | None:
@@ -48,13 +48,12 @@ def _state(spark: SparkSession, out_dir: str) -> dict | None:
 def apply_snapshot(spark: SparkSession, snapshot: DataFrame, target: DataFrame, tags: DataFrame,
                    out_dir: str, snapshot_id: int) -> dict:
     """Sync one complete snapshot into the target; returns the new state pointer."""
-    tgt_rows = _rows(target)
-    plan = S.plan_tables(_rows(snapshot), tgt_rows, tags, None, S.SyncOptions())
+    tgt_rows = _rows(target, target.columns)
+    plan = S.plan_tables(_rows(snapshot, target.columns), tgt_rows, tags, None, S.SyncOptions())
     base = f"{out_dir}/snapshot_id={snapshot_id}"
     plan_path = publish(plan.select(F.lit(snapshot_id).alias("snapshot_id"), *TABLE_KEY, "action"), f"{base}/plan")
     applied = D.apply_diff(tgt_rows, plan, TABLE_KEY)
-    new_target = applied.select(F.lit("target").alias("side"),
-                                *[F.to_json("namespace").alias("namespace") if c == "namespace" else F.col(c)
+    new_target = applied.select(*[F.to_json("namespace").alias("namespace") if c == "namespace" else F.col(c)
                                   for c in applied.columns])
     target_path = publish(new_target, f"{base}/target")
     upd = plan.where(F.col("action").isin(D.CREATE, D.OVERWRITE)).select(
@@ -73,7 +72,12 @@ def apply_snapshot(spark: SparkSession, snapshot: DataFrame, target: DataFrame,
 
 def start_sync_stream(spark: SparkSession, manifest_dir: str, target: DataFrame, tags: DataFrame,
                       out_dir: str, checkpoint_dir: str):
-    """Start the stream over manifests (``availableNow``); returns the ``StreamingQuery``."""
+    """Start the stream over manifests (``availableNow``); returns the ``StreamingQuery``.
+
+    ``target`` holds the target's tables with the columns to keep, which every
+    listing has too; ``tags`` are the stored version tags to start from.
+    """
+    target = target.drop("side")
     manifests = spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", 1).json(manifest_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -82,12 +86,14 @@ def start_sync_stream(spark: SparkSession, manifest_dir: str, target: DataFrame,
         for row in sorted(batch.select("snapshot_id", "path").collect()):
             if last is not None and row.snapshot_id <= last:
                 continue
+            snap = spark.read.parquet(row.path)
+            if "complete" in snap.columns and not snap.where("NOT complete").isEmpty():
+                continue
             if state:
-                cur_target = spark.read.schema(RAW["deploy_tables"]).parquet(state["target"])
+                cur_target = spark.read.schema(target.schema).parquet(state["target"])
                 cur_tags = read_version_state(spark, state["tags"])
             else:
                 cur_target, cur_tags = target, tags
-            snap = spark.read.schema(RAW["deploy_tables"]).parquet(row.path)
             state = apply_snapshot(spark, snap, cur_target, cur_tags, out_dir, row.snapshot_id)
             last = row.snapshot_id
 
