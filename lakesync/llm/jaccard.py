@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ SLICE_BITS = 15
 PROFILE = 128
 PAIRS_AT_ONCE = 1 << 18
 POSTING_BLOCK = 20_000
-FIRST_PASS = 8
+EARLY_ROUNDS = 4
+SHINGLE_PARTS = 8
+PAIR_BYTES = 4 << 20
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -130,8 +133,8 @@ def _candidates(shared: DataFrame, percent: int, every_pair: bool) -> DataFrame:
     """Pairs ``a, b`` of nodes in different groups that no bound rules out.
 
     ``every_pair`` gives all of them.  Otherwise each node gets only the pair
-    with its smallest partner for each bucket of shingles.  A shingle that more than
-    20,000 nodes share is worked on in blocks of pairs of node blocks.
+    with its smallest partner.  A shingle that more than 20,000 nodes share is
+    worked on in blocks of pairs of node blocks.
     """
     width = shuffle_width(shared.sparkSession)
     parts = F.ceil(F.col("size") / POSTING_BLOCK)
@@ -167,8 +170,9 @@ def _candidates(shared: DataFrame, percent: int, every_pair: bool) -> DataFrame:
         pairs = _thin(found, every_pair)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return (cells.select("bucket", "cell", "node", "grp", "n_shingles", "place", "profile").groupBy("bucket")
-            .applyInArrow(pair, "a long, b long").distinct())
+    pairs = (cells.select("bucket", "cell", "node", "grp", "n_shingles", "place", "profile").groupBy("bucket")
+             .applyInArrow(pair, "a long, b long"))
+    return pairs.distinct() if every_pair else pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
 
 def _thin(found: list[np.ndarray], every_pair: bool) -> np.ndarray:
@@ -190,21 +194,26 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = np.zeros(len(batch), bool)
-            sets = []
-            for side in ("text_a", "text_b"):
-                doc, hashes = zip(*[(d + w.rows.start, h) for w in word_blocks(batch.column(side), lower=True)
-                                    for d, h in [shingles(w, width)]])
-                sets.append((np.concatenate(doc), np.concatenate(hashes)))
-            doc, hashes = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
-            order = np.lexsort((hashes, doc))
-            doc, hashes = doc[order], hashes[order]
-            twice = (doc[1:] == doc[:-1]) & (hashes[1:] == hashes[:-1])
-            both = np.bincount(doc[1:][twice], minlength=len(batch))
-            union = np.bincount(doc, minlength=len(batch)) - both
-            similar = 100 * both >= percent * union
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(similar)) for c in ("a", "b")],
-                                             names=["a", "b"])
+            size = sum(pc.binary_length(batch.column(side)).to_numpy() for side in ("text_a", "text_b"))
+            block = np.cumsum(size.astype(np.int64)) // PAIR_BYTES
+            edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+            for at, to in zip(edges[:-1], edges[1:]):
+                yield similar(batch.slice(at, to - at))
+
+    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = []
+        for side in ("text_a", "text_b"):
+            doc, hashes = zip(*[(d + w.rows.start, h) for w in word_blocks(batch.column(side), lower=True)
+                                for d, h in [shingles(w, width)]])
+            sets.append((np.concatenate(doc), np.concatenate(hashes)))
+        doc, hashes = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
+        order = np.lexsort((hashes, doc))
+        doc, hashes = doc[order], hashes[order]
+        twice = (doc[1:] == doc[:-1]) & (hashes[1:] == hashes[:-1])
+        both = np.bincount(doc[1:][twice], minlength=len(batch))
+        union = np.bincount(doc, minlength=len(batch)) - both
+        enough = pa.array(100 * both >= percent * union)
+        return pa.RecordBatch.from_arrays([batch.column(c).filter(enough) for c in ("a", "b")], names=["a", "b"])
 
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
@@ -223,22 +232,31 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     smallest id that can be reached by links.  Repeated rows give repeated
     results; a null id stays null and names no component but its own.
 
-    Documents with equal sets count as one from the start.  The first pass
-    tests a few promising pairs per document, from an eighth of the shingles,
-    and the second every pair between the components that this leaves.  So a
-    large group of near copies costs a few tests for each member, and no link
-    between components is missed.
+    Documents with equal sets count as one from the start.  A few early rounds,
+    each from another eighth of the shingles, test one promising pair for every
+    document against another component.  Then every pair between the components
+    that are left is tested.  So a large group of near copies costs a few tests
+    for each member, and no link between components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = saved(signatures(docs, width, percent), "signatures")
     classes = saved(signed.where("node IS NOT NULL").dropDuplicates(["node"]), "classes")
     shared = saved(_shared_prefixes(classes).join(classes.select("node", "n_shingles", "profile"), "node"), "shared")
-    some = shared.where(F.pmod("key", F.lit(FIRST_PASS)) == 0).withColumn("grp", F.col("node"))
-    links = _verified(_candidates(some, percent, every_pair=False), classes, docs, width, percent)
-    groups = connected_components(links)
-    grouped = shared.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
-    rest = _verified(_candidates(grouped, percent, every_pair=True), classes, docs, width, percent)
-    groups = connected_components(links.unionByName(rest)).withColumnRenamed("node", "member")
+    links = groups = None
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        if groups is None:
+            return rows.withColumn("grp", F.col("node"))
+        return rows.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
+
+    for turn in range(EARLY_ROUNDS + 1):
+        last = turn == EARLY_ROUNDS
+        rows = shared if last else shared.where(F.pmod("key", F.lit(SHINGLE_PARTS)) == turn)
+        found = _verified(_candidates(grouped(rows), percent, every_pair=last), classes, docs, width, percent)
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = saved(connected_components(links), "groups")
+    groups = groups.withColumnRenamed("node", "member")
     labelled = signed.join(groups, signed["node"] == groups["member"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = (labelled.where("component IS NOT NULL").groupBy(F.col("component").alias("of"))
