@@ -11,16 +11,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from lakesync.llm.words import mix
+
 SCHEMA = "bucket int, owners binary, counts binary, keys binary, places binary"
 
 
 def deal(owner: np.ndarray, keys: np.ndarray, places: np.ndarray | None, buckets: int,
-         key_bytes: int = 8) -> pa.RecordBatch:
+         key_bytes: int = 8, by_owner: bool = False) -> pa.RecordBatch:
     """Rows of ``SCHEMA`` for hashes ``keys`` of documents ``owner``; equal owners must lie together.
 
     With fewer than 8 ``key_bytes`` only the lowest bytes travel; the bucket is chosen by the others.
+    With ``by_owner`` a document's hashes all go to one bucket instead, to answer it.
     """
-    bucket = ((keys >> np.uint64(8 * key_bytes % 64)) % np.uint64(buckets)).astype(np.int32)
+    chosen = mix(owner.astype(np.int64).view(np.uint64)) if by_owner else keys >> np.uint64(8 * key_bytes % 64)
+    bucket = (chosen % np.uint64(buckets)).astype(np.int32)
     places = np.zeros(0, np.int32) if places is None else places
     order = np.argsort(bucket, kind="stable")
     bucket, owner, keys = bucket[order], owner[order], keys[order].astype("<u8")
@@ -56,3 +60,13 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First index and length of every run of equal values."""
     start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return start, np.diff(start, append=len(keys))
+
+
+def by_owner(table: pa.Table) -> pa.Table:
+    """One row per document with all its packed hashes, from the rows dealt to its bucket."""
+    owner, keys, _ = gather(table)
+    order = np.argsort(owner, kind="stable")
+    owner, keys = owner[order], keys[order]
+    start, length = runs(owner)
+    return pa.table({"owner": owner[start], "found": pa.array(
+        [keys[a:a + n].tobytes() for a, n in zip(start, length)], pa.binary())})

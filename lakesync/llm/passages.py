@@ -21,7 +21,6 @@ from lakesync.llm.words import Words, window_hashes, word_blocks
 
 ANCHOR_BYTES = 5
 _LOW = np.uint64((1 << 8 * ANCHOR_BYTES) - 1)
-ANSWERS = "owner long, found binary"
 
 
 def _anchors(words: Words, block: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,13 +30,10 @@ def _anchors(words: Words, block: int) -> tuple[np.ndarray, np.ndarray]:
     return at, (hashes & ~np.uint64(1)) | fixed
 
 
-def _answers(owner: np.ndarray, keys: np.ndarray) -> pa.Table:
-    """One row per document with its keys."""
+def _answers(owner: np.ndarray, keys: np.ndarray, width: int) -> pa.Table:
+    """The documents' keys, packed for the buckets that gather each document's answers."""
     order = np.argsort(owner, kind="stable")
-    owner, keys = owner[order], keys[order]
-    start, length = buckets.runs(owner)
-    return pa.table({"owner": owner[start], "found": pa.array(
-        [keys[a:a + n].tobytes() for a, n in zip(start, length)], pa.binary())})
+    return pa.Table.from_batches([buckets.deal(owner[order], keys[order], None, width, by_owner=True)])
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -63,22 +59,23 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         owner, keys, fixed = owner[order], keys[order] & ~np.uint64(1), fixed[order]
         start, length = buckets.runs(keys)
         if not len(start):
-            return _answers(owner, keys)
+            return _answers(owner, keys, width)
         first_fixed = np.minimum.reduceat(np.where(fixed, owner, np.iinfo(np.int64).max), start)
         last = np.maximum.reduceat(owner, start)
         hit = (np.repeat(first_fixed, length) < owner) | (fixed & (np.repeat(last, length) > owner))
-        return _answers(owner[hit], keys[hit])
+        return _answers(owner[hit], keys[hit], width)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = np.asarray(batch.column("doc_id")), batch.column("found").to_pylist()
+            ids = batch.column("doc_id").fill_null(0).to_numpy()  # rows without an id have no answers
+            found = batch.column("found")
             for words in word_blocks(batch.column("text")):
                 at, keys = _anchors(words, block)
                 hit = np.zeros(len(words.hash) + window, np.int32)
                 edges = np.searchsorted(at, words.first)
                 for doc in range(len(edges) - 1):
                     part = slice(edges[doc], edges[doc + 1])
-                    hits = np.frombuffer(b"".join(found[words.rows.start + doc] or ()), np.uint64)
+                    hits = np.frombuffer(found[words.rows.start + doc].as_py() or b"", np.uint64)
                     hit[at[part]] = np.isin(keys[part] & _LOW & ~np.uint64(1), hits)
                 near = np.concatenate([[0], np.cumsum(hit)])
                 start, hashes = window_hashes(words, window)
@@ -89,17 +86,17 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         owner, keys, _ = buckets.gather(table)
         start, length = buckets.runs(keys)
         again = owner > np.repeat(owner[start], length)
-        return _answers(owner[again], keys[again])
+        return _answers(owner[again], keys[again], width)
 
     def asked(answers: DataFrame) -> DataFrame:
         # Both uses join the same rows in the same way, so Spark shuffles the texts once.
-        each = answers.groupBy("owner").agg(F.collect_list("found").alias("found"))
+        each = answers.groupBy("bucket").applyInArrow(buckets.by_owner, "owner long, found binary")
         return docs.join(each, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "found")
 
     hits = (docs.where("doc_id IS NOT NULL").mapInArrow(probe, buckets.SCHEMA).groupBy("bucket")
-            .applyInArrow(meet, ANSWERS))
+            .applyInArrow(meet, buckets.SCHEMA))
     again = (asked(hits).mapInArrow(extend, buckets.SCHEMA).groupBy("bucket")
-             .applyInArrow(repeated, ANSWERS))
+             .applyInArrow(repeated, buckets.SCHEMA))
     return asked(again)
 
 
@@ -117,16 +114,16 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch.column("found").to_pylist()
+            found = batch.column("found")
             for words in word_blocks(batch.column("text")):
                 start, hashes = window_hashes(words, window)
                 edges = np.searchsorted(start, words.first)
                 gone = np.zeros(len(words.hash) + window + 1, np.int32)
                 for doc in range(len(edges) - 1):
-                    if found[words.rows.start + doc]:
+                    hits = found[words.rows.start + doc].as_py()
+                    if hits:
                         part = slice(edges[doc], edges[doc + 1])
-                        again = start[part][np.isin(hashes[part], np.frombuffer(
-                            b"".join(found[words.rows.start + doc]), np.uint64))]
+                        again = start[part][np.isin(hashes[part], np.frombuffer(hits, np.uint64))]
                         gone[again] += 1
                         gone[again + window] -= 1
                 gone = np.cumsum(gone)[:len(words.hash)] > 0
