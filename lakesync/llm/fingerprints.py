@@ -7,7 +7,8 @@ have the same anchors wherever they stand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakesync.llm.tables import shuffle_width
 from lakesync.llm.words import mix, text_blocks
 
 PIECE, INNER = 24, 8
@@ -95,7 +97,72 @@ def likeness(a: pa.Array, b: pa.Array) -> np.ndarray:
 
     Two fingerprints without anchors are alike.
     """
-    left, right = (np.frombuffer(bytes.fromhex("".join(x.to_pylist())), "<u2").reshape(-1, SLOTS) for x in (a, b))
+    return _alike(*(np.frombuffer(bytes.fromhex("".join(x.to_pylist())), "<u2").reshape(-1, SLOTS) for x in (a, b)))
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     used = ((left > 0) | (right > 0)).sum(1)
     same = ((left == right) & (left > 0)).sum(1)
     return np.where(used > 0, same / np.maximum(used, 1), 1.0)
+
+
+def _with_next(docs: DataFrame) -> DataFrame:
+    """Rows dealt into ranges of ids, each range followed by a copy of the row after it (``ahead``), in order."""
+    width = shuffle_width(docs.sparkSession)
+    steps = [i / width for i in range(1, width)] or [0.5]
+    bounds = docs.agg(F.percentile_approx("doc_id", steps, 10_000).alias("at"), F.min("doc_id").alias("first")).first()
+    starts = sorted(set(bounds["at"] or []) - {bounds["first"]})
+    place = F.lit(0)
+    for i in range(0, len(starts), 100):  # nested no deeper than a sum of comparisons
+        place = place + sum((F.col("doc_id") >= s).cast("int") for s in starts[i:i + 100])
+    place = F.coalesce(place, F.lit(0))
+    begins = F.col("doc_id").isin([bounds["first"], *starts])
+    before = F.when(F.col("doc_id") == bounds["first"], len(starts)).otherwise(place - 1)
+    here = F.struct(place.alias("range"), F.lit(False).alias("ahead"))
+    copies = F.when(begins, F.array(here, F.struct(before.alias("range"), F.lit(True).alias("ahead")))) \
+        .otherwise(F.array(here))
+    return (docs.withColumn("copy", F.explode(copies)).select("copy.range", "copy.ahead", "doc_id", "text")
+            .repartition(width, "range").sortWithinPartitions("range", "ahead", "doc_id"))
+
+
+def follow_edits(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """How far every text's fingerprint follows an edit, and how well it tells the text from the next one.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``edit``
+    makes the edited text from a text and that of the next ``doc_id`` (after
+    the last: the first).  Returns ``doc_id, n_chars, edited_sha256,
+    fingerprint, edited_fingerprint, near_edited, near_next``, one row per
+    row.  A null text is empty.  A single document is its own next one.  Rows
+    that share an id are each other's next in any order; rows without an id
+    come first.
+
+    One pass over the ordered texts does it all, a few MB of them at a time.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, marks = [], np.zeros((0, SLOTS), "<u2")
+        for batch in batches:
+            for part, data, offsets in text_blocks(batch.column("text")):
+                block = batch.slice(part.start, part.stop - part.start)
+                rows += zip(*(block.column(c).to_pylist() for c in ("ahead", "doc_id", "text")))
+                marks = np.concatenate([marks, sketch(data, offsets)])
+                yield judged(rows, marks)
+                rows, marks = rows[-1:], marks[-1:]
+        yield judged(rows + rows, np.concatenate([marks, marks]))
+
+    def judged(rows: list[tuple], marks: np.ndarray) -> pa.RecordBatch:
+        """All rows but the last, each beside the one after it."""
+        own = np.array([i for i in range(len(rows) - 1) if not rows[i][0]], np.int64)
+        edited = pa.array([edit(rows[i][2], rows[i + 1][2]) for i in own], pa.string())
+        after = np.concatenate([np.zeros((0, SLOTS), "<u2")] + [sketch(d, o) for _, d, o in text_blocks(edited)])
+        return pa.RecordBatch.from_arrays([
+            pa.array([rows[i][1] for i in own], pa.int64()), pa.array([len(rows[i][2]) for i in own], pa.int64()),
+            pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited.to_pylist()], pa.string()),
+            pa.array([marks[i].tobytes().hex() for i in own], pa.string()),
+            pa.array([m.tobytes().hex() for m in after], pa.string()),
+            pa.array(_alike(marks[own], after), pa.float64()), pa.array(_alike(marks[own], marks[own + 1]), pa.float64())],
+            names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return _with_next(docs).select("ahead", "doc_id", "text").mapInArrow(
+        compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                 "near_edited double, near_next double")
