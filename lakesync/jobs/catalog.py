@@ -83,6 +83,9 @@ JOBS = {
     "sensitive_access": cutover.sensitive_access,
     "listing_history": cutover.listing_history,
     "backup_lag": cutover.backup_lag,
+    "table_usage": cutover.table_usage,
+    "cutover_report": cutover.cutover_report,
+    "migrate_views": cutover.migrate_views,
     "register_tables": migration.register_tables_job,
     "migrate_tables": migration.migrate_tables,
     "migration_summary": migration.migration_summary,

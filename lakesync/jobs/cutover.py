@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.functions import map_has_key
+from lakesync.functions import dotted, map_has_key
 from lakesync.jobs.common import SOURCE, TARGET, listings
 from lakesync.operators import access as A
 from lakesync.operators import deliveries as L
 from lakesync.operators import views as V
 from lakesync.operators.asof import running_max
+from lakesync.operators.hierarchy import missing_prefixes
 from lakesync.schemas import TABLE_KEY
+from lakesync.session import cut_lineage, new_run_dir, publish
 
 INITIAL_ATTRIBUTE = "InitialAttribute_"
 
@@ -137,3 +139,93 @@ def backup_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     lists = listings(spark, base_dir)
     return L.backup_lag(_deliveries(lists), lists.tables(TARGET).select(*TABLE_KEY, "metadata_location"),
                         lists.namespaces(TARGET).select("catalog", "namespace", "tables_listed"))
+
+
+def table_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each source table is read, written, committed to and used by views, so unused ones can stay behind."""
+    lists = listings(spark, base_dir)
+    tables = lists.tables(SOURCE).select(*V.VIEW).distinct()
+    requests = (lists.requests().where("operation IN ('fetch_table', 'update_table') AND name IS NOT NULL AND status < 400")
+                .select("request_id", "ts", "operation", *TABLE_KEY).dropDuplicates(["request_id"]))
+    commits = (lists.commits().where("entity_kind = 'table'").select(*TABLE_KEY, "seq", "ts").dropDuplicates(["seq", *TABLE_KEY])
+               .select("ts", F.lit("commit").alias("operation"), *TABLE_KEY))
+    used = requests.select("ts", "operation", *TABLE_KEY).unionByName(commits).groupBy(*TABLE_KEY).agg(
+        *[F.count_if(F.col("operation") == op).alias(name)
+          for op, name in (("fetch_table", "reads"), ("update_table", "writes"), ("commit", "commits"))],
+        F.max("ts").alias("last_used"))
+    read = V.resolved(V.view_relations(_views(lists).where(F.col("side") == SOURCE)), tables, "inner")
+    views = (read.select(*V.VIEW, "object").distinct().groupBy("object").agg(F.count(F.lit(1)).alias("views"))
+             .select("object.catalog", "object.namespace", "object.name", "views"))
+    return tables.join(used, TABLE_KEY, "left").join(views, TABLE_KEY, "left").select(
+        *TABLE_KEY, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("reads", "writes", "commits", "views")], "last_used")
+
+
+def cutover_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the target can take over each source catalog, with counts of what stands in the way."""
+    lists = listings(spark, base_dir)
+    on = lambda side: F.bool_or(F.col("side") == side)
+    spaces = lists.namespaces().groupBy("catalog", "namespace").agg(
+        on(SOURCE).alias("s"), on(TARGET).alias("t"), F.bool_and("tables_listed").alias("listed"))
+    pointers = lambda side: F.array_sort(F.collect_set(F.when(F.col("side") == side, F.col("metadata_location"))))
+    tables = lists.tables().groupBy(*TABLE_KEY).agg(pointers(SOURCE).alias("s"), pointers(TARGET).alias("t"))
+    tables = tables.join(spaces.where("NOT listed"), ["catalog", "namespace"], "left_anti").where(F.size("s") > 0)
+    views = lists.views().groupBy(*TABLE_KEY).agg(on(SOURCE).alias("s"), on(TARGET).alias("t"))
+    found = {
+        "missing_namespaces": spaces.where("s AND NOT t"),
+        "unlisted_namespaces": spaces.where("NOT listed"),
+        "missing_tables": tables.where(F.size("t") == 0),
+        "outdated_tables": tables.where((F.size("t") > 0) & (F.col("s") != F.col("t"))),
+        "missing_views": views.where("s AND NOT t"),
+        "broken_views": broken_views(spark, base_dir).where(F.col("side") == TARGET).select(*TABLE_KEY).distinct(),
+        "lost_access": access_drift(spark, base_dir).where("change = 'lost'"),
+    }
+    faults = None
+    for name, rows in found.items():
+        part = rows.groupBy("catalog").agg(F.count(F.lit(1)).alias("n")).withColumn("fault", F.lit(name))
+        faults = part if faults is None else faults.unionByName(part)
+    faults = faults.groupBy("catalog").pivot("fault", list(found)).agg(F.sum("n"))
+    cats = lists.raw("deploy_catalogs").groupBy(F.col("name").alias("catalog")).agg(
+        on(SOURCE).alias("s"), on(TARGET).alias("on_target")).where("s")
+    counts = {name: F.coalesce(name, F.lit(0)) for name in found}
+    return cats.join(faults, "catalog", "left").select(
+        "catalog", "on_target", *[c.alias(name) for name, c in counts.items()],
+        (F.col("on_target") & (sum(counts.values(), F.lit(0)) == 0)).alias("ready"))
+
+
+def migrate_views(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recreate the source's views on the target, each once everything it reads exists there.
+
+    Works in rounds: each creates all views that only waited for what the
+    round before created, so the number of rounds is the longest chain of
+    views and not their number.  Publishes the target's views, then its
+    namespaces, then the identifiers of blocked views for a retry.  A second
+    run finds nothing left to create.
+    """
+    lists = listings(spark, base_dir)
+    out_dir = out_dir or new_run_dir(spark, "migrate_views")
+    source = lists.views(SOURCE).withColumn("side", F.lit(TARGET))
+    relations = cut_lineage(V.view_relations(source))
+    there = _table_keys(lists).unionByName(lists.views().select(*V.VIEW)).where(F.col("side") == TARGET).distinct()
+    waiting = cut_lineage(source.select(*V.VIEW).distinct().join(there, V.VIEW, "left_anti"))
+    created = waiting.limit(0)
+    while True:
+        missing = V.resolved(relations, there.unionByName(created), "left_anti")
+        new = cut_lineage(waiting.join(created, V.VIEW, "left_anti").join(missing, V.VIEW, "left_anti"))
+        if new.isEmpty():
+            break
+        created = cut_lineage(created.unionByName(new))
+    counts = missing.groupBy(*V.VIEW).agg(F.count(F.lit(1)).alias("missing"))
+    flag = lambda keys, name: keys.withColumn(name, F.lit(True))
+    status = F.when(F.col("new"), "created").when(F.col("waits"), "blocked").otherwise("exists")
+    outcomes = (source.select(*V.VIEW).distinct().join(counts, V.VIEW, "left").join(flag(created, "new"), V.VIEW, "left")
+                .join(flag(waiting, "waits"), V.VIEW, "left")
+                .select(*TABLE_KEY, status.alias("status"), F.coalesce("missing", F.lit(0)).alias("missing")))
+    outcomes = spark.read.parquet(publish(outcomes, f"{out_dir}/outcomes"))
+    publish(lists.views(TARGET).unionByName(source.join(created, V.VIEW, "left_semi")), f"{out_dir}/target_views")
+    spaces = lists.namespaces(TARGET).drop("side")
+    made = missing_prefixes(created, spaces).select("catalog", "namespace", F.lit(None).cast("map<string,string>")
+                                                    .alias("properties"), F.lit(True).alias("tables_listed"))
+    publish(spaces.unionByName(made), f"{out_dir}/target_namespaces")
+    publish(outcomes.where("status = 'blocked'").select("catalog", dotted(F.col("namespace"), F.col("name")).alias("view")),
+            f"{out_dir}/blocked", "json")
+    return outcomes

@@ -2,6 +2,8 @@
 
 from lakesync.jobs.expected_sql import NS
 
+_SAME_KEY = "{0}.catalog = o.catalog AND {0}.namespace = o.namespace AND {0}.name = o.name"
+
 
 def _prop(column: str, key: str) -> str:
     return f"json_extract_string({column}, '$.\"{key}\"')"
@@ -212,3 +214,47 @@ FROM (
              AND t.name = s.name)) AS ok
   FROM (SELECT DISTINCT * FROM deploy_tables WHERE side = 'source') s GROUP BY s.catalog, s.namespace, s.name)
 """
+
+USES_PER_TABLE = f"""
+WITH {_RELATIONS},
+  tables AS (SELECT DISTINCT side, catalog, {NS} AS namespace, name FROM deploy_tables WHERE side = 'source'),
+  requests AS (SELECT DISTINCT ON (request_id) operation, ts, catalog, {NS} AS namespace, name FROM request_log
+               WHERE status < 400 AND operation IN ('fetch_table', 'update_table')),
+  commits AS (SELECT seq, max(ts) AS ts, catalog, {NS} AS namespace, name FROM property_commits
+              WHERE entity_kind = 'table' GROUP BY seq, catalog, namespace, name)
+SELECT o.catalog, o.namespace, o.name,
+  (SELECT count(*) FROM requests q WHERE operation = 'fetch_table' AND {_SAME_KEY.format('q')}) AS reads,
+  (SELECT count(*) FROM requests q WHERE operation = 'update_table' AND {_SAME_KEY.format('q')}) AS writes,
+  (SELECT count(*) FROM commits q WHERE {_SAME_KEY.format('q')}) AS commits,
+  (SELECT count(DISTINCT (r.catalog, r.namespace, r.name)) FROM relations r
+   WHERE ((contains(relation, '.') AND relation = array_to_string(list_concat([o.catalog], o.namespace, [o.name]), '.'))
+     OR (NOT contains(relation, '.') AND r.catalog = o.catalog AND r.namespace = o.namespace AND r.relation = o.name))
+     AND r.side = 'source') AS views,
+  greatest((SELECT max(ts) FROM requests q WHERE {_SAME_KEY.format('q')}),
+           (SELECT max(ts) FROM commits q WHERE {_SAME_KEY.format('q')})) AS last_used
+FROM tables o
+"""
+
+CATALOGS_READY = f"""
+WITH drift AS ({ACCESS_ON_ONE_SIDE}), broken AS ({RELATIONS_MISSING}),
+  unlisted AS (SELECT DISTINCT catalog, namespace FROM deploy_namespaces WHERE NOT tables_listed),
+  judged AS (SELECT catalog, namespace, name,
+                    list_sort(list(DISTINCT metadata_location) FILTER (side = 'source')) AS s,
+                    list_sort(list(DISTINCT metadata_location) FILTER (side = 'target')) AS t
+             FROM deploy_tables ANTI JOIN unlisted USING (catalog, namespace) GROUP BY ALL),
+  lone AS (SELECT 'namespace' AS kind, catalog FROM deploy_namespaces GROUP BY catalog, namespace HAVING NOT bool_or(side = 'target')
+           UNION ALL
+           SELECT 'view', catalog FROM deploy_views GROUP BY catalog, namespace, name HAVING NOT bool_or(side = 'target')),
+  counts AS (
+    SELECT c.name AS catalog, bool_or(c.side = 'target') AS on_target,
+      (SELECT count(*) FROM lone l WHERE kind = 'namespace' AND l.catalog = c.name) AS missing_namespaces,
+      (SELECT count(*) FROM unlisted l WHERE l.catalog = c.name) AS unlisted_namespaces,
+      (SELECT count(*) FROM judged l WHERE l.catalog = c.name AND s IS NOT NULL AND t IS NULL) AS missing_tables,
+      (SELECT count(*) FROM judged l WHERE l.catalog = c.name AND s <> t) AS outdated_tables,
+      (SELECT count(*) FROM lone l WHERE kind = 'view' AND l.catalog = c.name) AS missing_views,
+      (SELECT count(DISTINCT (namespace, name)) FROM broken l WHERE side = 'target' AND l.catalog = c.name) AS broken_views,
+      (SELECT count(*) FROM drift l WHERE change = 'lost' AND l.catalog = c.name) AS lost_access
+    FROM deploy_catalogs c GROUP BY c.name HAVING bool_or(c.side = 'source'))
+SELECT *, on_target AND missing_namespaces + unlisted_namespaces + missing_tables + outdated_tables + missing_views
+          + broken_views + lost_access = 0 AS ready FROM counts
+"""

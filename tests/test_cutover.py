@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesync.jobs import cutover, migration, sync
 from lakesync.jobs import cutover_sql as SQL
+from lakesync.jobs.expected_sql import NS
 from lakesync.operators.asof import running_max
 from tests.compare import duck_rows, multiset
 
@@ -16,6 +17,8 @@ JOBS = {
     cutover.sensitive_access: SQL.REQUESTS_WHILE_MARKED,
     cutover.listing_history: SQL.POINTER_PERIODS,
     cutover.backup_lag: SQL.COPIES_BEHIND,
+    cutover.table_usage: SQL.USES_PER_TABLE,
+    cutover.cutover_report: SQL.CATALOGS_READY,
     sync.compare_strategies: SQL.ACTIONS_PER_STRATEGY,
     migration.migrate_deployment: SQL.MOVED_TABLES,
 }
@@ -38,3 +41,34 @@ def test_running_max_reaches_across_partitions(spark):
     assert len(got) == len(rows)
     for (k, t), m in got.items():
         assert m == max((v for a, b, v in rows if a == k and b <= t and v is not None), default=None), (k, t)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_views_are_created_once_all_they_read_exists(spark, data_root, folder):
+    """Against a loop that creates one view at a time; a second run over its result creates nothing."""
+    base = f"{data_root}/{folder}"
+    con_rows = duck_rows(base, f"WITH {SQL._RELATIONS} SELECT catalog, namespace, name, relation FROM relations "
+                               "WHERE side = 'source' AND relation <> ''")
+    key = lambda c, n, name: (c, tuple(n), name)
+    there = {key(*r) for r in duck_rows(base, f"WITH {SQL._RELATIONS} SELECT catalog, namespace, name FROM objects "
+                                              "WHERE side = 'target'")}
+    views = {key(*r) for r in duck_rows(base, f"SELECT catalog, {NS}, name FROM deploy_views WHERE side = 'source'")}
+    reads = {v: set() for v in views}
+    for c, n, name, relation in con_rows:
+        reads[key(c, n, name)].add(relation)
+
+    def lacks(view, names):
+        return [r for r in reads[view] if (r not in names if "." in r else (view[0], view[1], r) not in have)]
+
+    have, status = set(there), {v: "exists" if v in there else "blocked" for v in views}
+    dots = lambda v: ".".join([v[0], *v[1], v[2]])
+    names, changed = {dots(v) for v in have}, True
+    while changed:
+        changed = False
+        for v in views:
+            if status[v] == "blocked" and not lacks(v, names):
+                status[v], changed = "created", True
+                have.add(v)
+                names.add(dots(v))
+    got = {key(*r[:3]): (r["status"], r["missing"]) for r in cutover.migrate_views(spark, base).collect()}
+    assert got == {v: (status[v], len(lacks(v, names))) for v in views}
