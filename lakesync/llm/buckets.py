@@ -44,14 +44,19 @@ def deal(owner: np.ndarray, keys: np.ndarray, places: np.ndarray | None, buckets
         names=list(rows))
 
 
+def unpacked(data: np.ndarray, key_bytes: int = 8) -> np.ndarray:
+    """Hashes from their lowest ``key_bytes`` bytes each; the others are 0."""
+    whole = np.zeros((len(data) // key_bytes, 8), np.uint8)
+    whole[:, :key_bytes] = data.reshape(-1, key_bytes)
+    return whole.view("<u8").ravel()
+
+
 def gather(table: pa.Table, key_bytes: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The owners, hashes and places (if any) of all rows of one bucket, sorted by hash, then owner."""
     joined = {c: np.frombuffer(b"".join(table[c].to_pylist()), t)
               for c, t in (("owners", "<i8"), ("counts", "<i4"), ("keys", np.uint8), ("places", "<i4"))}
     owner = np.repeat(joined["owners"], joined["counts"])
-    whole = np.zeros((len(owner), 8), np.uint8)
-    whole[:, :key_bytes] = joined["keys"].reshape(-1, key_bytes)
-    keys, places = whole.view("<u8").ravel(), joined["places"]
+    keys, places = unpacked(joined["keys"], key_bytes), joined["places"]
     order = np.lexsort((owner, keys))
     return owner[order], keys[order], places[order] if len(places) else places
 
@@ -62,11 +67,11 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(start, append=len(keys))
 
 
-def by_owner(table: pa.Table) -> pa.Table:
+def by_owner(table: pa.Table, key_bytes: int = 8) -> pa.Table:
     """One row per document with all its packed hashes, from the rows dealt to its bucket."""
-    owner, keys, _ = gather(table)
+    owner, keys, _ = gather(table, key_bytes)
     order = np.argsort(owner, kind="stable")
-    owner, keys = owner[order], keys[order]
+    owner, packed = owner[order], keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
     start, length = runs(owner)
     return pa.table({"owner": owner[start], "found": pa.array(
-        [keys[a:a + n].tobytes() for a, n in zip(start, length)], pa.binary())})
+        [packed[a:a + n].tobytes() for a, n in zip(start, length)], pa.binary())})

@@ -30,10 +30,10 @@ def _anchors(words: Words, block: int) -> tuple[np.ndarray, np.ndarray]:
     return at, (hashes & ~np.uint64(1)) | fixed
 
 
-def _answers(owner: np.ndarray, keys: np.ndarray, width: int) -> pa.Table:
+def _answers(owner: np.ndarray, keys: np.ndarray, width: int, key_bytes: int = 8) -> pa.Table:
     """The documents' keys, packed for the buckets that gather each document's answers."""
     order = np.argsort(owner, kind="stable")
-    return pa.Table.from_batches([buckets.deal(owner[order], keys[order], None, width, by_owner=True)])
+    return pa.Table.from_batches([buckets.deal(owner[order], keys[order], None, width, key_bytes, by_owner=True)])
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -59,11 +59,11 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         owner, keys, fixed = owner[order], keys[order] & ~np.uint64(1), fixed[order]
         start, length = buckets.runs(keys)
         if not len(start):
-            return _answers(owner, keys, width)
+            return _answers(owner, keys, width, ANCHOR_BYTES)
         first_fixed = np.minimum.reduceat(np.where(fixed, owner, np.iinfo(np.int64).max), start)
         last = np.maximum.reduceat(owner, start)
         hit = (np.repeat(first_fixed, length) < owner) | (fixed & (np.repeat(last, length) > owner))
-        return _answers(owner[hit], keys[hit], width)
+        return _answers(owner[hit], keys[hit], width, ANCHOR_BYTES)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +75,8 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
                 edges = np.searchsorted(at, words.first)
                 for doc in range(len(edges) - 1):
                     part = slice(edges[doc], edges[doc + 1])
-                    hits = np.frombuffer(found[words.rows.start + doc].as_py() or b"", np.uint64)
+                    hits = buckets.unpacked(np.frombuffer(found[words.rows.start + doc].as_py() or b"", np.uint8),
+                                            ANCHOR_BYTES)
                     hit[at[part]] = np.isin(keys[part] & _LOW & ~np.uint64(1), hits)
                 near = np.concatenate([[0], np.cumsum(hit)])
                 start, hashes = window_hashes(words, window)
@@ -88,16 +89,17 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         again = owner > np.repeat(owner[start], length)
         return _answers(owner[again], keys[again], width)
 
-    def asked(answers: DataFrame) -> DataFrame:
+    def asked(answers: DataFrame, key_bytes: int) -> DataFrame:
         # Both uses join the same rows in the same way, so Spark shuffles the texts once.
-        each = answers.groupBy("bucket").applyInArrow(buckets.by_owner, "owner long, found binary")
+        each = answers.groupBy("bucket").applyInArrow(
+            lambda table: buckets.by_owner(table, key_bytes), "owner long, found binary")
         return docs.join(each, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "found")
 
     hits = (docs.where("doc_id IS NOT NULL").mapInArrow(probe, buckets.SCHEMA).groupBy("bucket")
             .applyInArrow(meet, buckets.SCHEMA))
-    again = (asked(hits).mapInArrow(extend, buckets.SCHEMA).groupBy("bucket")
+    again = (asked(hits, ANCHOR_BYTES).mapInArrow(extend, buckets.SCHEMA).groupBy("bucket")
              .applyInArrow(repeated, buckets.SCHEMA))
-    return asked(again)
+    return asked(again, 8)
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
