@@ -125,6 +125,15 @@ def sensitive_access(spark: SparkSession, base_dir: str, mark: str = "pii") -> D
                  F.min("ts").alias("first_at"), F.max("ts").alias("last_at")))
 
 
+def personal_data_readers(spark: SparkSession, base_dir: str, mark: str = "pii",
+                          privilege: str = "TABLE_READ_DATA") -> DataFrame:
+    """How many principals can read each source table whose property ``mark`` is ``true``, and by which kind of grant."""
+    lists = listings(spark, base_dir)
+    marked = lists.tables(SOURCE).where(F.col("properties")[mark] == "true").select(*TABLE_KEY).distinct()
+    grants = lists.grants(SOURCE).where(F.col("privilege") == privilege)
+    return A.table_readers(marked, A.resolve_access(lists.links(SOURCE), grants))
+
+
 def _deliveries(lists) -> DataFrame:
     return lists.parsed("source_listings")
 

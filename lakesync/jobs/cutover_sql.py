@@ -258,3 +258,21 @@ WITH drift AS ({ACCESS_ON_ONE_SIDE}), broken AS ({RELATIONS_MISSING}),
 SELECT *, on_target AND missing_namespaces + unlisted_namespaces + missing_tables + outdated_tables + missing_views
           + broken_views + lost_access = 0 AS ready FROM counts
 """
+
+READERS_OF_MARKED_TABLES = f"""
+WITH {_REACHED},
+  marked AS (SELECT DISTINCT catalog, {NS} AS namespace, name FROM deploy_tables
+             WHERE side = 'source' AND {_prop('properties', 'pii')} = 'true'),
+  readers AS (
+    SELECT m.catalog, m.namespace, m.name, r.principal, r.type FROM marked m
+    JOIN reached r ON r.side = 'source' AND r.privilege = 'TABLE_READ_DATA' AND r.catalog = m.catalog AND (
+      r.type = 'catalog'
+      OR (r.type = 'namespace' AND len(r.namespace) > 0 AND r.namespace = m.namespace[1:len(r.namespace)])
+      OR (r.type = 'table' AND r.namespace = m.namespace AND r.object_name = m.name)))
+SELECT m.catalog, m.namespace, m.name, count(DISTINCT principal) AS readers,
+       count(DISTINCT principal) FILTER (type = 'catalog') AS by_catalog,
+       count(DISTINCT principal) FILTER (type = 'namespace') AS by_namespace,
+       count(DISTINCT principal) FILTER (type = 'table') AS by_table
+FROM marked m LEFT JOIN readers r ON r.catalog = m.catalog AND r.namespace = m.namespace AND r.name = m.name
+GROUP BY m.catalog, m.namespace, m.name
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.functions import path_prefixes
+
 GRANT_COLS = ["catalog", "type", "namespace", "object_name", "privilege"]
 
 
@@ -37,6 +39,50 @@ def access_drift(source: DataFrame, target: DataFrame) -> DataFrame:
     return sides.where("here < 3").select(*key, F.when(F.col("here") == 1, "lost").otherwise("gained").alias("change"))
 
 
+def table_readers(tables: DataFrame, access: DataFrame) -> DataFrame:
+    """How many principals reach each table, and through grants of which width.
+
+    ``tables`` holds ``catalog, namespace, name``; ``access`` the rows of
+    ``resolve_access`` for the privilege in question.  Adds ``readers``
+    (distinct principals), ``by_catalog``, ``by_namespace`` and ``by_table``.
+
+    Tables never meet principals.  A principal counts once, at its widest
+    grant above a table; a table then adds up the few counts on its own path.
+    """
+    scope = ["catalog", "namespace"]
+    kind, path = F.col("type"), F.col("namespace")
+    whole = access.where(kind == "catalog").select("principal", "catalog").distinct()
+    spaces = access.where((kind == "namespace") & (F.size(path) > 0)).select("principal", *scope).distinct()
+    single = access.where((kind == "table") & path.isNotNull() & F.col("object_name").isNotNull()) \
+        .select("principal", *scope, F.col("object_name").alias("name")).distinct()
+
+    def inside(rows: DataFrame, with_self: bool) -> DataFrame:
+        """The rows whose principal also has a grant on a namespace above."""
+        above = rows.select(*rows.columns, F.explode(path_prefixes(path, with_self)).alias("_above"))
+        wider = spaces.select("principal", "catalog", F.col("namespace").alias("_above"))
+        return above.join(wider, ["principal", "catalog", "_above"], "left_semi").select(*rows.columns).distinct()
+
+    outermost = spaces.join(inside(spaces, False), spaces.columns, "left_anti")
+    covered = whole.withColumn("_covered", F.lit(True))
+    new = F.count_if(F.col("_covered").isNull())
+    in_catalog = whole.groupBy("catalog").agg(F.count(F.lit(1)).alias("by_catalog"))
+    in_space = (outermost.join(covered, ["principal", "catalog"], "left").groupBy(*scope)
+                .agg(F.count(F.lit(1)).alias("held"), new.alias("new")))
+    wider = inside(single, True).withColumn("_inside", F.lit(True))
+    on_table = (single.join(wider, single.columns, "left").join(covered, ["principal", "catalog"], "left")
+                .groupBy(*scope, "name").agg(
+                    F.count(F.lit(1)).alias("by_table"),
+                    F.count_if(F.col("_covered").isNull() & F.col("_inside").isNull()).alias("only_table")))
+    above = tables.select(*scope).distinct().select(*scope, F.explode(path_prefixes(path)).alias("_above"))
+    in_space = above.join(in_space.withColumnRenamed("namespace", "_above"), ["catalog", "_above"]) \
+        .groupBy(*scope).agg(F.sum("held").alias("by_namespace"), F.sum("new").alias("only_namespace"))
+    number = lambda c: F.coalesce(c, F.lit(0))
+    return (tables.join(on_table, [*scope, "name"], "left").join(in_space, scope, "left").join(in_catalog, "catalog", "left")
+            .select(*tables.columns,
+                    (number("by_catalog") + number("only_namespace") + number("only_table")).alias("readers"),
+                    *[number(c).alias(c) for c in ("by_catalog", "by_namespace", "by_table")]))
+
+
 def dangling_links(links: DataFrame, entities: DataFrame) -> DataFrame:
     """Assignments that point at a principal or role missing from the same side.
 

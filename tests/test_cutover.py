@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakesync.jobs import cutover, migration, sync
 from lakesync.jobs import cutover_sql as SQL
 from lakesync.jobs.expected_sql import NS
+from lakesync.operators.access import table_readers
 from lakesync.operators.asof import running_max
 from tests.compare import duck_rows, multiset
 
@@ -15,6 +16,7 @@ JOBS = {
     cutover.diverged_tables: SQL.TABLES_WITH_SEVERAL_POINTERS,
     cutover.verify_catalogs_views: SQL.CATALOG_AND_VIEW_FAULTS,
     cutover.sensitive_access: SQL.REQUESTS_WHILE_MARKED,
+    cutover.personal_data_readers: SQL.READERS_OF_MARKED_TABLES,
     cutover.listing_history: SQL.POINTER_PERIODS,
     cutover.backup_lag: SQL.COPIES_BEHIND,
     cutover.table_usage: SQL.USES_PER_TABLE,
@@ -72,3 +74,19 @@ def test_views_are_created_once_all_they_read_exists(spark, data_root, folder):
                 names.add(dots(v))
     got = {key(*r[:3]): (r["status"], r["missing"]) for r in cutover.migrate_views(spark, base).collect()}
     assert got == {v: (status[v], len(lacks(v, names))) for v in views}
+
+
+def test_readers_count_once_at_their_widest_grant(spark):
+    """Made-up grants: nested namespaces, a table inside them, and one principal that has all of it."""
+    grant = lambda who, kind, path=None, name=None: (who, "c", kind, path, name, "TABLE_READ_DATA")
+    access = spark.createDataFrame([
+        grant("ann", "catalog"), grant("ann", "namespace", ["a"]), grant("ann", "table", ["a", "b"], "t"),
+        grant("bo", "namespace", ["a"]), grant("bo", "namespace", ["a", "b"]), grant("bo", "table", ["a", "b"], "t"),
+        grant("cy", "table", ["a", "b"], "t"), grant("cy", "namespace", ["ab"]), grant("cy", "view", ["a", "b"], "t"),
+        grant("di", "namespace", []), grant("di", "namespace"), grant("di", "table", None, "t")],
+        "principal string, catalog string, type string, namespace array<string>, object_name string, privilege string")
+    tables = spark.createDataFrame([("c", ["a", "b"], "t"), ("c", ["a"], "t"), ("c", ["x"], "t"), ("d", ["a"], "t")],
+                                   "catalog string, namespace array<string>, name string")
+    got = {(r[0], tuple(r[1])): tuple(r[3:]) for r in table_readers(tables, access).collect()}
+    assert got == {("c", ("a", "b")): (3, 1, 2, 3), ("c", ("a",)): (2, 1, 2, 0), ("c", ("x",)): (1, 1, 0, 0),
+                   ("d", ("a",)): (0, 0, 0, 0)}
