@@ -1,7 +1,8 @@
 """Send a change plan to an external catalog and record one outcome per row.
 
-Every tree below a top-level namespace is sent by one task in wave order (see
-``lakesync.operators.ordering``), and the trees are sent side by side.
+The plan goes out wave by wave (see ``lakesync.operators.ordering``): a wave
+starts once every row of the one before has its outcome, and its rows are
+spread over tasks, so even a single large tree is sent by many at a time.
 Outcomes are written out at once, before anything reads them.  A client must
 treat "already there with the same pointer" as success, so a retried task
 repeats nothing harmful.
@@ -17,21 +18,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesync.session import new_run_dir
+
 OUTCOME_SCHEMA = "kind string, catalog string, namespace array<string>, name string, action string, " \
                  "wave int, status string, reason string"
 
 
-def _send(client_factory: Callable[[], object], halt_on_failure: bool):
+def _send(client_factory: Callable[[], object]):
     def run(batches):
         client = client_factory()
-        failed_wave = None
         for pdf in batches:
             status, reason = [], []
             for row in pdf.itertuples(index=False):
-                if failed_wave is not None and row.wave > failed_wave:
-                    status.append("not_attempted")
-                    reason.append("halted")
-                    continue
                 try:
                     client.apply(row.kind, row.catalog, list(row.namespace) if row.namespace is not None else None,
                                  row.name, row.action, row.payload)
@@ -40,25 +38,38 @@ def _send(client_factory: Callable[[], object], halt_on_failure: bool):
                 except Exception as exc:  # an outcome per row, whatever the client raises
                     status.append("failed")
                     reason.append(f"{type(exc).__name__}: {exc}")
-                    if halt_on_failure and failed_wave is None:
-                        failed_wave = row.wave
             yield pdf.drop(columns=["payload"]).assign(status=status, reason=reason)
     return run
 
 
 def push_changes(plan: DataFrame, client_factory: Callable[[], object], out_dir: str,
-                 halt_on_failure: bool = False) -> DataFrame:
+                 halt_on_failure: bool = False, requests_at_once: int | None = None) -> DataFrame:
     """Apply ``plan`` (``kind, catalog, namespace, name, action, wave, payload``) through a client.
 
-    Rows whose action changes nothing are not sent.  Everything below one
-    top-level namespace of a catalog goes to one task, which sends it in wave
-    order, so parents exist before their children and the trees are sent side
-    by side.  ``halt_on_failure`` stops the later waves of the rows that the
-    task still has to send.  Returns the outcomes, read back from ``out_dir``.
+    Rows whose action changes nothing are not sent.  Each wave is sent by up
+    to ``requests_at_once`` tasks (by default as many as the cluster runs at a
+    time), whatever trees its rows belong to.  With ``halt_on_failure`` no row
+    of a later wave is sent after a failure anywhere; such rows are recorded
+    as ``not_attempted``.  Returns the outcomes, read back from ``out_dir``.
     """
     # Tasks run this module's code even where the package is not installed on the workers.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    work = plan.where(F.col("action").isin("CREATE", "OVERWRITE", "REMOVE"))
-    ordered = work.repartition("catalog", F.get("namespace", F.lit(0))).sortWithinPartitions("wave")
-    ordered.mapInPandas(_send(client_factory, halt_on_failure), OUTCOME_SCHEMA).write.parquet(out_dir)
-    return plan.sparkSession.read.schema(OUTCOME_SCHEMA).parquet(out_dir)
+    spark = plan.sparkSession
+    width = requests_at_once or spark.sparkContext.defaultParallelism
+    stored = new_run_dir(spark, "push_plan")
+    plan.where(F.col("action").isin("CREATE", "OVERWRITE", "REMOVE")).withColumn("_wave", F.col("wave")) \
+        .write.partitionBy("_wave").parquet(stored)
+    work = spark.read.schema(plan.withColumn("_wave", F.col("wave")).schema).parquet(stored)
+    outcomes = spark.read.schema(OUTCOME_SCHEMA)
+    # The number of waves follows the depth of the deepest path, not the number of changes.
+    for (wave,) in work.select("_wave").distinct().orderBy("_wave").collect():
+        rows = work.where(F.col("_wave") == wave).drop("_wave").repartition(width)
+        rows.mapInPandas(_send(client_factory), OUTCOME_SCHEMA).write.mode("append").parquet(out_dir)
+        if halt_on_failure and not outcomes.parquet(out_dir).where("status = 'failed'").isEmpty():
+            work.where(F.col("_wave") > wave).drop("_wave", "payload").select(
+                "*", F.lit("not_attempted").alias("status"), F.lit("halted").alias("reason")) \
+                .write.mode("append").parquet(out_dir)
+            break
+    else:
+        spark.createDataFrame([], OUTCOME_SCHEMA).write.mode("append").parquet(out_dir)
+    return outcomes.parquet(out_dir)

@@ -1,5 +1,7 @@
 """Sending a plan through a client: outcomes per row, failures kept, halting between waves."""
 
+from pyspark import TaskContext
+
 from lakesync.sources.push import push_changes
 
 
@@ -45,3 +47,37 @@ def test_whole_reasons_and_waves_of_any_size(spark, tmp_path):
     plan = spark.createDataFrame(rows, PLAN_SCHEMA)
     out = push_changes(plan, RefusingClient, str(tmp_path / "long")).collect()
     assert len(out) == 6001 and all(len(r["reason"]) > 5000 for r in out)
+
+
+class MarkingClient:
+    """Leaves a file for every process that sends something, and refuses the table ``bad`` (made up for the test)."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def apply(self, kind, catalog, namespace, name, action, payload):
+        if name == "bad":
+            raise RuntimeError("refused")
+        with open(f"{self.root}/{TaskContext.get().partitionId()}", "a") as out:
+            out.write(f"{catalog}.{name}\n")
+
+
+def test_a_failure_stops_later_waves_of_all_trees_and_one_tree_takes_several_tasks(spark, tmp_path):
+    rows = [("table", "one", ["a"], f"t{i}", "CREATE", 2, "m") for i in range(200)]
+    rows += [("table", "other", ["z"], "bad", "CREATE", 2, "m"), ("table", "one", ["a", "b"], "late", "CREATE", 3, "m"),
+             ("table", "third", ["k"], "late", "REMOVE", 9, None)]
+    seen = tmp_path / "seen"
+    seen.mkdir()
+    plan = spark.createDataFrame(rows, PLAN_SCHEMA)
+    out = push_changes(plan, lambda: MarkingClient(str(seen)), str(tmp_path / "out"), True, 4).collect()
+    status = {(r["catalog"], r["name"]): r["status"] for r in out}
+    assert len(out) == len(rows) and status["other", "bad"] == "failed"
+    assert status["one", "late"] == status["third", "late"] == "not_attempted"
+    assert all(status["one", f"t{i}"] == "ok" for i in range(200))
+    sent = [line for part in seen.iterdir() for line in part.read_text().split()]
+    assert len(list(seen.iterdir())) == 4 and sorted(sent) == sorted(f"one.t{i}" for i in range(200))
+
+
+def test_a_plan_without_changes_gives_no_outcomes(spark, tmp_path):
+    plan = spark.createDataFrame([("table", "c", ["a"], "t", "SKIP", 1, "m")], PLAN_SCHEMA)
+    assert push_changes(plan, make_failing, str(tmp_path / "none")).collect() == []
