@@ -7,8 +7,11 @@ import io
 import numpy as np
 
 DEGREE = 16
-BUILD_BEAM = 64
-BATCH = 256
+BUILD_BEAM = 32
+#: Vectors inserted or searched for at a time.  Those inserted together are compared with one another exactly.
+BATCH = 1024
+#: The nearest candidates among which a node's neighbours are chosen.
+CANDIDATES = 48
 STEP = 4
 INCOMING = 32
 
@@ -64,16 +67,18 @@ class Hnsw:
 
     def _choose(self, own: np.ndarray, ids: np.ndarray, sims: np.ndarray, degree: int) -> np.ndarray:
         """Neighbours in different directions first: those closer to the node than to any one chosen before."""
-        order = np.argsort(-sims, 1, kind="stable")
+        order = np.argsort(-sims, 1, kind="stable")[:, :CANDIDATES]
         ids, sims = np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
         among = self.vectors[ids]
-        among = among @ among.transpose(0, 2, 1)
-        closest = np.full(ids.shape, -2, np.float32)
+        among = np.ascontiguousarray((among @ among.transpose(0, 2, 1)).transpose(1, 2, 0))
+        closest = np.full(ids.shape[::-1], -2, np.float32)
         chosen = np.zeros(ids.shape, bool)
+        count = np.zeros(len(ids), np.int64)
         for k in range(ids.shape[1]):
-            take = (ids[:, k] >= 0) & (sims[:, k] > closest[:, k]) & (chosen.sum(1) < degree)
+            take = (ids[:, k] >= 0) & (sims[:, k] > closest[k]) & (count < degree)
             chosen[:, k] = take
-            closest = np.where(take[:, None], np.maximum(closest, among[:, k]), closest)
+            count += take
+            np.maximum(closest[k + 1:], np.where(take, among[k, k + 1:], -2), out=closest[k + 1:])
         rank = np.argsort(np.where(ids < 0, 2, np.where(chosen, 0, 1)), 1, kind="stable")[:, :degree]
         out = np.full((len(ids), degree), -1, np.int32)
         out[:, :rank.shape[1]] = np.take_along_axis(ids, rank, 1)
