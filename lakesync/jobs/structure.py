@@ -133,6 +133,12 @@ def namespace_and_table_plan(L) -> DataFrame:
             .unionByName(tb.select(F.lit("table").alias("kind"), *TABLE_KEY, "action")))
 
 
+def _all_paths(L) -> DataFrame:
+    """The namespace of every namespace and table listed on either side."""
+    text = L.raw("deploy_namespaces").select("namespace").unionByName(L.raw("deploy_tables").select("namespace"))
+    return text.select(F.from_json("namespace", "array<string>").alias("namespace"))
+
+
 def order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number a namespace and table plan in waves that are safe to load in parallel.
 
@@ -141,7 +147,8 @@ def order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     after all creates: deeper first, tables before their namespace.
     """
     from lakesync.operators.ordering import assign_waves
-    return assign_waves(namespace_and_table_plan(listings(spark, base_dir)))
+    L = listings(spark, base_dir)
+    return assign_waves(namespace_and_table_plan(L), _all_paths(L))
 
 
 def inventory_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,5 +183,5 @@ def push_changes(spark: SparkSession, base_dir: str, client_factory, out_dir: st
                       "action", F.lit(None).cast("string").alias("payload"))
             .unionByName(tb.select(F.lit("table").alias("kind"), *TABLE_KEY, "action",
                                    D.payload_of_action()["metadata_location"].alias("payload"))))
-    return push(assign_waves(plan), client_factory, f"{out_dir or new_run_dir(spark, 'push_changes')}/outcomes",
+    return push(assign_waves(plan, _all_paths(L)), client_factory, f"{out_dir or new_run_dir(spark, 'push_changes')}/outcomes",
                 halt_on_failure)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def assign_waves(plan: DataFrame) -> DataFrame:
+def assign_waves(plan: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add ``wave`` to a namespace and table plan (``kind, catalog, namespace, name, action``).
 
     Creates and overwrites run top-down (a namespace at depth d in wave d, a
@@ -14,10 +14,12 @@ def assign_waves(plan: DataFrame) -> DataFrame:
     Removals follow, bottom-up: with K the deepest path, a table removed from
     a depth-e namespace gets wave K + 2 + 2(K - e) and a removed depth-d
     namespace K + 3 + 2(K - d), after everything below it.  K is one
-    aggregated number.
+    aggregated number, taken from the ``namespace`` column of ``paths``:
+    listings that hold every path of the plan, so that the plan itself need
+    not be computed twice.
     """
     depth = F.size("namespace")
-    k = plan.agg(F.max(depth)).collect()[0][0] or 0
+    k = (plan if paths is None else paths).agg(F.max(depth)).collect()[0][0] or 0
     is_table = F.col("kind") == "table"
     removing = F.col("action") == "REMOVE"
     up = F.when(is_table, depth + 1).otherwise(depth)
