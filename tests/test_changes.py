@@ -130,3 +130,54 @@ def test_work_dir_is_usable_for_checkpoints(spark):
     assert work_dir(spark)
     assert spark.sparkContext.getCheckpointDir()
     assert cut_lineage(spark.range(5)).count() == 5
+
+
+def test_the_last_request_for_an_edge_counts(spark):
+    edges = spark.createDataFrame([("a", "r"), ("b", "r"), (None, "r"), ("c", "r")], "who string, role string")
+    asked = spark.createDataFrame([
+        ("a", "r", "assign", 1),                             # there already
+        ("b", "r", "revoke", 1), ("b", "r", "revoke", 2),    # repeated
+        ("c", "r", "revoke", 2), ("c", "r", "assign", 3),    # revoked and given back
+        ("d", "r", "assign", 5), ("d", "r", "revoke", 4),    # out of order
+        ("e", "r", "revoke", 1),                             # never there
+        (None, "r", "revoke", 1), ("f", None, "add_grant", 1)], "who string, role string, op string, seq long")
+    got = C.change_edges(edges, asked, ["who", "role"])
+    want = {("a", "r"), ("c", "r"), ("d", "r"), ("f", None)}
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert {tuple(r) for r in C.change_edges(got, asked, ["who", "role"]).collect()} == want
+
+
+MAPPING = "catalog string, policy_namespace array<string>, policy_name string, target_type string, target_path array<string>"
+
+
+def test_policies_are_attached_detached_and_refused(spark):
+    policies = spark.createDataFrame([("c", ["n"], "keep"), ("c", ["n"], "trim")],
+                                     "catalog string, namespace array<string>, name string")
+    have = spark.createDataFrame([("c", ["n"], "keep", "table", ["n", "t"]), ("c", ["n"], "trim", "catalog", [])], MAPPING)
+    asked = spark.createDataFrame([
+        ("c", ["n"], "keep", "table", ["n", "t"], "detach", 1), ("c", ["n"], "keep", "namespace", ["n"], "attach", 2),
+        ("c", ["n"], "trim", "catalog", [], "attach", 3), ("c", ["m"], "keep", "catalog", [], "attach", 4),
+        ("d", ["n"], "keep", "catalog", [], "detach", 5)], MAPPING + ", op string, seq long")
+    now, outcomes = C.attach_policies(have, policies, asked)
+    assert sorted((r["policy_name"], r["target_type"]) for r in now.collect()) == [("keep", "namespace"), ("trim", "catalog")]
+    assert [r["status"] for r in outcomes.orderBy("seq").collect()] == \
+        ["detached", "attached", "attached", "policy_not_found", "policy_not_found"]
+
+
+def test_no_policy_is_left_on_a_missing_target_or_without_one(spark, data_root):
+    from lakesync.jobs.changes import attach_policies
+    from tests.compare import duck_rows
+    base = f"{data_root}/sf0.01"
+    rows = attach_policies(spark, base).collect()
+    there = {(c, n) for c, n in duck_rows(base, """
+        SELECT catalog, array_to_string(CAST(namespace AS VARCHAR[]), chr(1)) FROM deploy_namespaces WHERE side = 'source'
+        UNION SELECT catalog, array_to_string(list_append(CAST(namespace AS VARCHAR[]), name), chr(1)) FROM deploy_tables
+        WHERE side = 'source'""")}
+    path = lambda r, c: (r["catalog"], "\x01".join(r[c]))
+    held = [r for r in rows if r["status"] == "in_force"]
+    assert all(r["target_type"] == "catalog" or path(r, "target_path") in there for r in held)
+    kept_in = duck_rows(base, """SELECT DISTINCT catalog, name, array_to_string(CAST(namespace AS VARCHAR[]), chr(1))
+                                 FROM catalog_policies""")
+    used = {(r["catalog"], r["policy_name"]) for r in held}
+    assert all((c, name) in used or (c, home) not in there for c, name, home in kept_in)
+    assert {r["status"] for r in rows} == {"in_force", "attached", "detached"}
