@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions import path_prefixes
-from lakesync.operators.hierarchy import root_depths
+from lakesync.operators.hierarchy import below_gaps, root_depths
 
 
 def create_namespaces(state: DataFrame, requests: DataFrame, catalogs: DataFrame) -> DataFrame:
@@ -25,12 +24,7 @@ def create_namespaces(state: DataFrame, requests: DataFrame, catalogs: DataFrame
     """
     have = state.select("catalog", "namespace").distinct()
     req_keys = requests.select("catalog", "namespace").distinct()
-    known = have.unionByName(req_keys).distinct().select(
-        F.col("catalog").alias("_c"), F.col("namespace").alias("_p"))
-    anc = req_keys.select("catalog", "namespace",
-                          F.explode(path_prefixes(F.col("namespace"), include_self=False)).alias("_p"))
-    orphan = anc.join(known, (anc.catalog == known._c) & (anc._p == known._p), "left_anti") \
-        .select("catalog", "namespace").distinct().withColumn("_orphan", F.lit(True))
+    orphan = below_gaps(req_keys, have.unionByName(req_keys)).withColumn("_orphan", F.lit(True))
     cats = catalogs.select(F.col("name").alias("catalog")).distinct().withColumn("_cat", F.lit(True))
     out = (requests.join(have.withColumn("_exists", F.lit(True)), ["catalog", "namespace"], "left")
            .join(orphan, ["catalog", "namespace"], "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions import parent_path, path_prefixes
+from lakesync.session import cut_lineage
 
 
 def with_parent(df: DataFrame, col: str = "namespace", out: str = "parent") -> DataFrame:
@@ -83,14 +84,22 @@ def missing_prefixes(namespaces: DataFrame, existing: DataFrame) -> DataFrame:
     return needed.join(existing.select(*keys, "namespace").distinct(), keys + ["namespace"], "left_anti")
 
 
+def below_gaps(rows: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """The distinct namespaces of ``rows`` with an ancestor that ``namespaces`` lacks.
+
+    Each of them lies in or under a listed namespace without its direct
+    parent.  Those are looked for first, so no path is compared with all its
+    ancestors, however deep the tree.  ``namespaces`` must hold those of ``rows``.
+    """
+    ns = namespaces.select("catalog", "namespace").distinct()
+    tops = with_parent(ns).where("parent IS NOT NULL").join(
+        ns.withColumnRenamed("namespace", "parent"), ["catalog", "parent"], "left_anti")
+    return inside_roots(rows.select("catalog", "namespace"), cut_lineage(tops.select("catalog", "namespace"))).distinct()
+
+
 def unreached(namespaces: DataFrame) -> DataFrame:
     """Namespaces with an ancestor missing from the listing, so a walk from the root never reaches them."""
-    ns = namespaces.select("catalog", "namespace").distinct()
-    anc = ns.select("catalog", "namespace",
-                    F.explode(path_prefixes(F.col("namespace"), include_self=False)).alias("_anc"))
-    present = ns.select(F.col("catalog").alias("_c"), F.col("namespace").alias("_anc"))
-    missing = anc.join(present, (anc.catalog == present._c) & (anc._anc == present._anc), "left_anti")
-    return missing.select("catalog", "namespace").distinct()
+    return below_gaps(namespaces, namespaces)
 
 
 def inventory_rollup(namespaces: DataFrame, tables: DataFrame, views: DataFrame) -> DataFrame:

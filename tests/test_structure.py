@@ -93,3 +93,15 @@ def test_no_break_space_is_white_space_only_for_namespaces(spark):
     lines = spark.createDataFrame([("f", 1, f"{nbsp}a.b{nbsp}\t")], "file_name string, line_no int, value string")
     assert normalize_namespaces(lines).collect()[0]["namespace"] == ["a", "b"]
     assert clean_identifiers(lines).collect()[0]["identifier"] == f"{nbsp}a.b{nbsp}"
+
+
+def test_gaps_hide_everything_below_them(spark):
+    """Against a check of every ancestor, with gaps at the top, in the middle, next to each other and of like names."""
+    listed = [("c", p.split("/")) for p in ("a", "a/b", "a/b/c", "a/x/y", "a/x/y/z", "a/x/y/z/w/v", "ab/c", "top/1/2/3", "m")]
+    listed += [("d", ["a", "x"]), ("d", ["a", "x"]), ("d", ["b"])]
+    ns = spark.createDataFrame(listed, "catalog string, namespace array<string>")
+    have = {(c, tuple(p)) for c, p in listed}
+    want = {(c, p) for c, p in have if any((c, p[:i]) not in have for i in range(1, len(p)))}
+    got = [(r[0], tuple(r[1])) for r in H.unreached(ns).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert H.unreached(ns.where("size(namespace) = 1")).collect() == []
