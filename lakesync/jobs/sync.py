@@ -15,7 +15,7 @@ from lakesync.operators import diff as D
 from lakesync.plans import compare as C
 from lakesync.plans import state as T
 from lakesync.plans import sync as S
-from lakesync.session import current_version, cut_lineage, new_run_dir, publish, write_pointer, write_version
+from lakesync.session import current_version, cut_lineage, new_run_dir, publish, started, write_pointer, write_version
 from lakesync.schemas import TABLE_KEY
 from lakesync.sources.version_state import read_version_state, write_new_version
 
@@ -187,16 +187,24 @@ def all_plans(L, opts: S.SyncOptions = OPTS) -> dict[str, DataFrame]:
     s_e, t_e = _entities(L, SOURCE), _entities(L, TARGET)
     links_s, links_t = L.raw("access_links", SOURCE), L.raw("access_links", TARGET)
     roles = S.marked_roles(s_e, t_e)
-    plans = {"principal_role": cut_lineage(S.plan_principal_like(s_e, t_e, "principal_role", opts))}
+    plans: dict[str, DataFrame] = {}
+
+    def keep(**wanted: Callable[[], DataFrame]) -> None:
+        """Work out plans that don't depend on one another."""
+        running = started(L.spark, {kind: lambda plan=plan: cut_lineage(plan()) for kind, plan in wanted.items()})
+        plans.update({kind: plan.result() for kind, plan in running.items()})
+
+    first = {"principal_role": lambda: S.plan_principal_like(s_e, t_e, "principal_role", opts),
+             "catalog": lambda: catalog_plan(L, opts)}
+    second = {"catalog_role": lambda: S.plan_catalog_roles(s_e, t_e, plans["catalog"], opts),
+              "namespace": lambda: S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), plans["catalog"], opts)}
     if opts.sync_principals:
-        plans["principal"] = cut_lineage(S.plan_principal_like(s_e, t_e, "principal", opts))
-        plans["role_assignment"] = cut_lineage(S.plan_role_assignments(links_s, links_t, plans["principal"], roles, opts))
-    plans["catalog"] = cut_lineage(catalog_plan(L, opts))
-    plans["catalog_role"] = cut_lineage(S.plan_catalog_roles(s_e, t_e, plans["catalog"], opts))
-    plans["catalog_role_assignment"] = cut_lineage(S.plan_catalog_role_assignments(
-        links_s, links_t, plans["catalog_role"], roles, opts))
-    plans["grant"] = cut_lineage(S.plan_grants(L.grants(SOURCE), L.grants(TARGET), plans["catalog_role"], opts))
-    plans["namespace"] = cut_lineage(S.plan_namespaces(L.namespaces(SOURCE), L.namespaces(TARGET), plans["catalog"], opts))
+        first["principal"] = lambda: S.plan_principal_like(s_e, t_e, "principal", opts)
+        second["role_assignment"] = lambda: S.plan_role_assignments(links_s, links_t, plans["principal"], roles, opts)
+    keep(**first)
+    keep(**second)
+    keep(catalog_role_assignment=lambda: S.plan_catalog_role_assignments(links_s, links_t, plans["catalog_role"], roles, opts),
+         grant=lambda: S.plan_grants(L.grants(SOURCE), L.grants(TARGET), plans["catalog_role"], opts))
     return plans
 
 
@@ -245,11 +253,13 @@ def sync_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     out_dir = out_dir or new_run_dir(spark, "sync_all")
     state = f"{out_dir}/state"
     plans = all_plans(L, opts)
-    written = {kind: write_version(df, f"{state}/{kind}") for kind, df in states_after(L, plans).items()}
-    namespaces = spark.read.parquet(written["namespace"])
+    writing = started(spark, {kind: lambda kind=kind, df=df: write_version(df, f"{state}/{kind}")
+                              for kind, df in states_after(L, plans).items()})
+    namespaces = spark.read.parquet(writing["namespace"].result())
     tables = run_table_sync(
         spark, L, stored_tags(spark, L, last_run and f"{last_run}/state/tables"), f"{state}/tables", plans["catalog"],
         opts, lambda target, plan: T.tables_after(target, plan, plans["catalog"], plans["namespace"], namespaces))
+    written = {kind: path.result() for kind, path in writing.items()}
     written["tables"] = current_version(spark, f"{state}/tables/target")
     written["tags"] = current_version(spark, f"{state}/tables/tags")
     columns = {

@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +46,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def started(spark: SparkSession, jobs: dict[str, Callable]) -> dict[str, Future]:
+    """Start functions that run Spark jobs side by side; ``result()`` waits for one and raises what it raised.
+
+    Small jobs then share the cluster's free cores instead of waiting for the
+    slowest task of the job before.
+    """
+    work_dir(spark)
+    with_properties = {name: inheritable_thread_target(spark)(job) for name, job in jobs.items()}
+    pool = ThreadPoolExecutor(max(1, len(jobs)))
+    futures = {name: pool.submit(job) for name, job in with_properties.items()}
+    pool.shutdown(wait=False)
+    return futures
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of a ``file:`` or plain path, else None."""
     if path.startswith("file:"):
