@@ -81,3 +81,29 @@ def test_a_failure_stops_later_waves_of_all_trees_and_one_tree_takes_several_tas
 def test_a_plan_without_changes_gives_no_outcomes(spark, tmp_path):
     plan = spark.createDataFrame([("table", "c", ["a"], "t", "SKIP", 1, "m")], PLAN_SCHEMA)
     assert push_changes(plan, make_failing, str(tmp_path / "none")).collect() == []
+
+
+class OrderedClient:
+    """Notes the order and the task of what it sends, and refuses the namespace ``n30`` (made up for the test)."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def apply(self, kind, catalog, namespace, name, action, payload):
+        with open(self.path, "a") as out:
+            out.write(f"{TaskContext.get().taskAttemptId()} {len(namespace)}\n")
+        if namespace[-1] == "n30":
+            raise RuntimeError("refused")
+
+
+def test_a_long_chain_is_sent_in_order_by_one_task(spark, tmp_path):
+    rows = [("namespace", "c", [f"n{j}" for j in range(1, i + 1)], None, "CREATE", i, None) for i in range(40, 0, -1)]
+    plan = spark.createDataFrame(rows, PLAN_SCHEMA).repartition(5)
+    for halt, reached in ((False, 40), (True, 30)):
+        log = str(tmp_path / f"log{halt}")
+        out = push_changes(plan, lambda: OrderedClient(log), str(tmp_path / f"out{halt}"), halt).collect()
+        status = {r["wave"]: r["status"] for r in out}
+        assert len(out) == 40 and status[30] == "failed" and status[29] == "ok"
+        assert status[31] == ("not_attempted" if halt else "ok")
+        sent = [line.split() for line in open(log)]
+        assert [int(depth) for _, depth in sent] == list(range(1, reached + 1)) and len({task for task, _ in sent}) == 1
