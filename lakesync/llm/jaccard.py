@@ -9,6 +9,7 @@ sets discard most pairs, and the pairs that are left are counted exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ SLICE_BITS = 15
 PROFILE = 128
 PAIRS_AT_ONCE = 1 << 18
 POSTING_BLOCK = 20_000
-EARLY_ROUNDS = 4
+LOOK_AHEAD = 64
 SHINGLE_PARTS = 8
 PAIR_BYTES = 4 << 20
 
@@ -129,59 +130,73 @@ def _shared_prefixes(classes: DataFrame) -> DataFrame:
             .applyInArrow(meet, "key long, node long, place int, size long"))
 
 
-def _candidates(shared: DataFrame, percent: int, every_pair: bool) -> DataFrame:
+def _candidates(shared: DataFrame, percent: int, turn: int | None = None) -> DataFrame:
     """Pairs ``a, b`` of nodes in different groups that no bound rules out.
 
-    ``every_pair`` gives all of them.  Otherwise each node gets only the pair
-    with its smallest partner.  A shingle that more than 20,000 nodes share is
-    worked on in blocks of pairs of node blocks.
+    Without ``turn`` that is every such pair; a shingle that more than 20,000
+    nodes share is then worked on in blocks of pairs of node blocks.  With a
+    ``turn``, each node gets one partner at most, drawn anew in every turn from
+    the next few nodes of other groups, so both the work and the pairs grow
+    with the number of nodes.
     """
     width = shuffle_width(shared.sparkSession)
+    every_pair, seed = turn is None, turn or 0
     parts = F.ceil(F.col("size") / POSTING_BLOCK)
-    cells = (shared.withColumn("part", F.pmod(F.xxhash64("node"), parts))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)) if every_pair else F.col("part")
+    cells = (shared.withColumn("part", F.pmod(F.xxhash64("node", F.lit(seed)), parts))
+             .withColumn("other", others)
              .withColumn("cell", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
              .withColumn("bucket", F.pmod("cell", F.lit(width))))
 
     def pair(key, table):
-        table = table.sort_by([("cell", "ascending"), ("node", "ascending")])
-        cell, node, group, size, place = (np.asarray(table[c].combine_chunks())
-                                          for c in ("cell", "node", "grp", "n_shingles", "place"))
+        dealt = mix((np.asarray(table["cell"]) ^ np.asarray(table["grp"])).view(np.uint64) + np.uint64(seed))
+        table = (table.append_column("dealt", pa.array(dealt.view(np.int64)))
+                 .sort_by([("cell", "ascending"), ("dealt", "ascending")]))
+        cell, node, dealt, size, place = (np.asarray(table[c].combine_chunks())
+                                          for c in ("cell", "node", "dealt", "n_shingles", "place"))
         profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
         start, length = buckets.runs(cell)
-        left = np.repeat(start + length, length) - np.arange(len(cell))
-        found = []
-        for step in range(1, int(length.max(initial=1))):
-            low = np.flatnonzero(left > step)
-            high = low + step
+        end, length = np.repeat(start + length, length), np.repeat(length, length)
+        start, members = buckets.runs(dealt)
+        after, members = np.repeat(start + members, members), np.repeat(members, members)
+        ahead = end - after if every_pair else np.minimum(length - members, LOOK_AHEAD)
+        found, step, rows = [], 0, np.arange(len(cell))
+        while len(rows := rows[ahead[rows] > step]):
+            low, high = rows, after[rows] + step
+            high = high - np.where(high < end[rows], 0, length[rows])
+            step += 1
             need = -(-(size[low] + size[high]) * percent // (100 + percent))
             # Where a pair first meets, all it shares lies from there on; later meetings of it need not pass.
             most = np.minimum(size[low] - place[low], size[high] - place[high])
-            fits = ((group[low] != group[high]) & (most >= need)
-                    & (np.minimum(size[low], size[high]) >= need))
+            fits = (most >= need) & (np.minimum(size[low], size[high]) >= need)
             low, high, need = low[fits], high[fits], need[fits]
             for at in range(0, len(low), PAIRS_AT_ONCE):
                 a, b = low[at:at + PAIRS_AT_ONCE], high[at:at + PAIRS_AT_ONCE]
                 apart = np.abs((profile[a] - profile[b]).view(np.int8).astype(np.int16)).sum(1)
                 near = apart <= size[a] + size[b] - 2 * need[at:at + PAIRS_AT_ONCE]
-                found.append(np.stack([node[a[near]], node[b[near]]], 1))
+                found.append(np.sort(np.stack([node[a[near]], node[b[near]]], 1), axis=1))
             if sum(map(len, found)) > 1 << 22:
-                found = [_thin(found, every_pair)]
-        pairs = _thin(found, every_pair)
+                found = [_thin(found, turn)]
+        pairs = _thin(found, turn)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     pairs = (cells.select("bucket", "cell", "node", "grp", "n_shingles", "place", "profile").groupBy("bucket")
              .applyInArrow(pair, "a long, b long"))
-    return pairs.distinct() if every_pair else pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    if every_pair:
+        return pairs.distinct()
+    drawn = (pairs.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b", F.lit(seed)).alias("draw"), "a", "b")
+             .groupBy("node").agg(F.min(F.struct("draw", "a", "b")).alias("pair")))
+    return drawn.select("pair.a", "pair.b").distinct()
 
 
-def _thin(found: list[np.ndarray], every_pair: bool) -> np.ndarray:
-    """Distinct pairs (smaller node first), or each node's pair with its smallest partner."""
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-    if every_pair or not len(pairs):
-        return np.unique(pairs, axis=0)
-    pairs = pairs[np.lexsort((pairs[:, 0], pairs[:, 1]))]
-    return pairs[np.concatenate([[True], pairs[1:, 1] != pairs[:-1, 1]])]
+def _thin(found: list[np.ndarray], turn: int | None) -> np.ndarray:
+    """Distinct pairs; with a ``turn`` only those that one of their nodes draws in it."""
+    pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+    if turn is None or not len(pairs):
+        return pairs
+    draw = mix(mix(pairs[:, 0].view(np.uint64) + np.uint64(turn)) ^ pairs[:, 1].view(np.uint64))
+    pairs = pairs[np.argsort(draw)]
+    return pairs[np.unique(np.concatenate([np.unique(pairs[:, side], return_index=True)[1] for side in (0, 1)]))]
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -192,7 +207,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     texts = saved(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_hash")))
                   .select("node", "text").dropDuplicates(["node"]), "texts")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = sum(pc.binary_length(batch.column(side)).to_numpy() for side in ("text_a", "text_b"))
             block = np.cumsum(size.astype(np.int64)) // PAIR_BYTES
@@ -217,7 +232,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return saved(joined.select("a", "b", "text_a", "text_b").mapInArrow(count, "a long, b long"), "links")
+    return saved(joined.select("a", "b", "text_a", "text_b").mapInArrow(test, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -232,11 +247,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     smallest id that can be reached by links.  Repeated rows give repeated
     results; a null id stays null and names no component but its own.
 
-    Documents with equal sets count as one from the start.  A few early rounds,
-    each from another eighth of the shingles, test one promising pair for every
-    document against another component.  Then every pair between the components
-    that are left is tested.  So a large group of near copies costs a few tests
-    for each member, and no link between components is missed.
+    Documents with equal sets count as one from the start.  In each of several
+    turns every document is tested against one that it draws from the other
+    components, until a turn finds few links.  Then every pair between the
+    components that are left is tested.  So a large group of near copies costs
+    a few tests for each member, and no link between components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = saved(signatures(docs, width, percent), "signatures")
@@ -249,13 +264,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             return rows.withColumn("grp", F.col("node"))
         return rows.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
 
-    for turn in range(EARLY_ROUNDS + 1):
-        last = turn == EARLY_ROUNDS
-        rows = shared if last else shared.where(F.pmod("key", F.lit(SHINGLE_PARTS)) == turn)
-        found = _verified(_candidates(grouped(rows), percent, every_pair=last), classes, docs, width, percent)
-        if groups is None or not found.isEmpty():
+    def link(rows: DataFrame, turn: int | None = None) -> int:
+        nonlocal links, groups
+        found = _verified(_candidates(grouped(rows), percent, turn), classes, docs, width, percent)
+        n_links = found.count()
+        if groups is None or n_links:
             links = found if links is None else links.unionByName(found)
             groups = saved(connected_components(links), "groups")
+        return n_links
+
+    # Groups that still find n links in a turn can have some n * n pairs left to test.
+    few = classes.count() ** 0.5
+    for turn in count():
+        part = F.pmod("key", F.lit(SHINGLE_PARTS)) == turn % SHINGLE_PARTS
+        if link(shared.where(part | (F.col("size") > LOOK_AHEAD)), turn) <= few:
+            break
+    link(shared)
     groups = groups.withColumnRenamed("node", "member")
     labelled = signed.join(groups, signed["node"] == groups["member"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
