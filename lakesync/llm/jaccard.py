@@ -28,7 +28,7 @@ PROFILE = 128
 PAIRS_AT_ONCE = 1 << 18
 POSTING_BLOCK = 20_000
 LOOK_AHEAD = 64
-SHINGLE_PARTS = 8
+PARTNERS = 4
 PAIR_BYTES = 4 << 20
 
 
@@ -135,7 +135,7 @@ def _candidates(shared: DataFrame, percent: int, turn: int | None = None) -> Dat
 
     Without ``turn`` that is every such pair; a shingle that more than 20,000
     nodes share is then worked on in blocks of pairs of node blocks.  With a
-    ``turn``, each node gets one partner at most, drawn anew in every turn from
+    ``turn``, each node draws four partners at most, anew in every turn, from
     the next few nodes of other groups, so both the work and the pairs grow
     with the number of nodes.
     """
@@ -184,9 +184,14 @@ def _candidates(shared: DataFrame, percent: int, turn: int | None = None) -> Dat
              .applyInArrow(pair, "a long, b long"))
     if every_pair:
         return pairs.distinct()
-    drawn = (pairs.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b", F.lit(seed)).alias("draw"), "a", "b")
-             .groupBy("node").agg(F.min(F.struct("draw", "a", "b")).alias("pair")))
-    return drawn.select("pair.a", "pair.b").distinct()
+    draws = [F.min(F.struct(F.xxhash64("a", "b", F.lit(draw)), "a", "b")) for draw in _draws(turn)]
+    drawn = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").groupBy("node").agg(F.array(*draws).alias("pairs"))
+    return drawn.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
+
+
+def _draws(turn: int) -> range:
+    """A number for each partner that a node draws in a turn."""
+    return range(turn * PARTNERS, (turn + 1) * PARTNERS)
 
 
 def _thin(found: list[np.ndarray], turn: int | None) -> np.ndarray:
@@ -194,9 +199,11 @@ def _thin(found: list[np.ndarray], turn: int | None) -> np.ndarray:
     pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
     if turn is None or not len(pairs):
         return pairs
-    draw = mix(mix(pairs[:, 0].view(np.uint64) + np.uint64(turn)) ^ pairs[:, 1].view(np.uint64))
-    pairs = pairs[np.argsort(draw)]
-    return pairs[np.unique(np.concatenate([np.unique(pairs[:, side], return_index=True)[1] for side in (0, 1)]))]
+    kept = []
+    for draw in _draws(turn):
+        order = np.argsort(mix(mix(pairs[:, 0].view(np.uint64) + np.uint64(draw)) ^ pairs[:, 1].view(np.uint64)))
+        kept += [order[np.unique(pairs[order, side], return_index=True)[1]] for side in (0, 1)]
+    return pairs[np.unique(np.concatenate(kept))]
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -248,7 +255,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     results; a null id stays null and names no component but its own.
 
     Documents with equal sets count as one from the start.  In each of several
-    turns every document is tested against one that it draws from the other
+    turns every document is tested against four that it draws from the other
     components, until a turn finds few links.  Then every pair between the
     components that are left is tested.  So a large group of near copies costs
     a few tests for each member, and no link between components is missed.
@@ -257,7 +264,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     signed = saved(signatures(docs, width, percent), "signatures")
     classes = saved(signed.where("node IS NOT NULL").dropDuplicates(["node"]), "classes")
     shared = saved(_shared_prefixes(classes).join(classes.select("node", "n_shingles", "profile"), "node"), "shared")
-    links = groups = None
+    groups = None
 
     def grouped(rows: DataFrame) -> DataFrame:
         if groups is None:
@@ -265,19 +272,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return rows.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
 
     def link(rows: DataFrame, turn: int | None = None) -> int:
-        nonlocal links, groups
+        nonlocal groups
         found = _verified(_candidates(grouped(rows), percent, turn), classes, docs, width, percent)
         n_links = found.count()
         if groups is None or n_links:
-            links = found if links is None else links.unionByName(found)
-            groups = saved(connected_components(links), "groups")
+            known = found if groups is None else found.unionByName(groups.toDF("a", "b"))
+            groups = connected_components(known)
         return n_links
 
     # Groups that still find n links in a turn can have some n * n pairs left to test.
     few = classes.count() ** 0.5
     for turn in count():
-        part = F.pmod("key", F.lit(SHINGLE_PARTS)) == turn % SHINGLE_PARTS
-        if link(shared.where(part | (F.col("size") > LOOK_AHEAD)), turn) <= few:
+        if link(shared.where(F.col("size") > LOOK_AHEAD) if turn else shared, turn) <= few:
             break
     link(shared)
     groups = groups.withColumnRenamed("node", "member")
