@@ -28,7 +28,8 @@ PROFILE = 128
 PAIRS_AT_ONCE = 1 << 18
 POSTING_BLOCK = 20_000
 LOOK_AHEAD = 64
-PARTNERS = 4
+CELLS = 4
+PARTNERS = 16
 PAIR_BYTES = 4 << 20
 
 
@@ -130,28 +131,49 @@ def _shared_prefixes(classes: DataFrame) -> DataFrame:
             .applyInArrow(meet, "key long, node long, place int, size long"))
 
 
-def _candidates(shared: DataFrame, percent: int, turn: int | None = None) -> DataFrame:
-    """Pairs ``a, b`` of nodes in different groups that no bound rules out.
+def _drawn_cells(shared: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Four cells for each node to look for a partner in: ``cell, node, place, n_shingles, profile``.
 
-    Without ``turn`` that is every such pair; a shingle that more than 20,000
-    nodes share is then worked on in blocks of pairs of node blocks.  With a
-    ``turn``, each node draws four partners at most, anew in every turn, from
-    the next few nodes of other groups, so both the work and the pairs grow
-    with the number of nodes.
+    A node picks the shared shingles that hash lowest, by another hash for each
+    pick and turn, so near copies mostly pick the same ones.  A shingle that more
+    than 20,000 nodes share counts as several, one for each part of its nodes.
+    """
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("size") / POSTING_BLOCK))
+    picks = [F.min(F.xxhash64("key", part, F.lit(n))) for n in range(turn * CELLS, (turn + 1) * CELLS)]
+    picked = shared.groupBy("node").agg(F.array(*picks).alias("cells"))
+    return (picked.join(classes.select("node", "n_shingles", "profile"), "node")
+            .select(F.explode("cells").alias("cell"), "node", F.lit(0).alias("place"), "n_shingles", "profile"))
+
+
+def _all_cells(shared: DataFrame) -> DataFrame:
+    """Cells in which all nodes that share a shingle meet: ``cell, node, place, n_shingles, profile``.
+
+    A shingle that more than 20,000 nodes share has a cell for each pair of blocks of its nodes.
     """
-    width = shuffle_width(shared.sparkSession)
-    every_pair, seed = turn is None, turn or 0
     parts = F.ceil(F.col("size") / POSTING_BLOCK)
-    others = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)) if every_pair else F.col("part")
-    cells = (shared.withColumn("part", F.pmod(F.xxhash64("node", F.lit(seed)), parts))
-             .withColumn("other", others)
-             .withColumn("cell", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
-             .withColumn("bucket", F.pmod("cell", F.lit(width))))
+    return (shared.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+            .select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+                    "node", "place", "n_shingles", "profile"))
+
+
+def _candidates(cells: DataFrame, percent: int, partners: int | None = None) -> DataFrame:
+    """Pairs ``a, b`` of nodes that meet in a cell, are in different groups and that no bound rules out.
+
+    Without ``partners`` that is every such pair.  Otherwise each node of a cell
+    takes that many at most, from the next few nodes of other groups, so both the
+    work and the pairs grow with the number of nodes.  Only groups that are as
+    large there or larger count: a few nodes look for a large group, not all of
+    the large group for them.
+    """
+    width = shuffle_width(cells.sparkSession)
 
     def pair(key, table):
-        dealt = mix((np.asarray(table["cell"]) ^ np.asarray(table["grp"])).view(np.uint64) + np.uint64(seed))
-        table = (table.append_column("dealt", pa.array(dealt.view(np.int64)))
-                 .sort_by([("cell", "ascending"), ("dealt", "ascending")]))
+        # In another order in every cell, so that a node meets other members of a group in each.
+        for name, of in (("dealt", "grp"), ("order", "node")):
+            mixed = mix((np.asarray(table["cell"]) ^ np.asarray(table[of])).view(np.uint64))
+            table = table.append_column(name, pa.array(mixed.view(np.int64)))
+        table = table.sort_by([("cell", "ascending"), ("dealt", "ascending"), ("order", "ascending")])
         cell, node, dealt, size, place = (np.asarray(table[c].combine_chunks())
                                           for c in ("cell", "node", "dealt", "n_shingles", "place"))
         profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
@@ -159,7 +181,8 @@ def _candidates(shared: DataFrame, percent: int, turn: int | None = None) -> Dat
         end, length = np.repeat(start + length, length), np.repeat(length, length)
         start, members = buckets.runs(dealt)
         after, members = np.repeat(start + members, members), np.repeat(members, members)
-        ahead = end - after if every_pair else np.minimum(length - members, LOOK_AHEAD)
+        ahead = np.minimum(length - members, LOOK_AHEAD) if partners else end - after
+        wanted = np.full(len(cell), partners or 0)
         found, step, rows = [], 0, np.arange(len(cell))
         while len(rows := rows[ahead[rows] > step]):
             low, high = rows, after[rows] + step
@@ -169,41 +192,25 @@ def _candidates(shared: DataFrame, percent: int, turn: int | None = None) -> Dat
             # Where a pair first meets, all it shares lies from there on; later meetings of it need not pass.
             most = np.minimum(size[low] - place[low], size[high] - place[high])
             fits = (most >= need) & (np.minimum(size[low], size[high]) >= need)
+            if partners:
+                fits &= members[low] <= members[high]
             low, high, need = low[fits], high[fits], need[fits]
             for at in range(0, len(low), PAIRS_AT_ONCE):
                 a, b = low[at:at + PAIRS_AT_ONCE], high[at:at + PAIRS_AT_ONCE]
                 apart = np.abs((profile[a] - profile[b]).view(np.int8).astype(np.int16)).sum(1)
                 near = apart <= size[a] + size[b] - 2 * need[at:at + PAIRS_AT_ONCE]
                 found.append(np.sort(np.stack([node[a[near]], node[b[near]]], 1), axis=1))
+                if partners:
+                    wanted[a[near]] -= 1
+                    ahead[a[wanted[a] == 0]] = 0
             if sum(map(len, found)) > 1 << 22:
-                found = [_thin(found, turn)]
-        pairs = _thin(found, turn)
+                found = [np.unique(np.concatenate(found), axis=0)]
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    pairs = (cells.select("bucket", "cell", "node", "grp", "n_shingles", "place", "profile").groupBy("bucket")
-             .applyInArrow(pair, "a long, b long"))
-    if every_pair:
-        return pairs.distinct()
-    draws = [F.min(F.struct(F.xxhash64("a", "b", F.lit(draw)), "a", "b")) for draw in _draws(turn)]
-    drawn = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").groupBy("node").agg(F.array(*draws).alias("pairs"))
-    return drawn.select(F.explode("pairs").alias("pair")).select("pair.a", "pair.b").distinct()
-
-
-def _draws(turn: int) -> range:
-    """A number for each partner that a node draws in a turn."""
-    return range(turn * PARTNERS, (turn + 1) * PARTNERS)
-
-
-def _thin(found: list[np.ndarray], turn: int | None) -> np.ndarray:
-    """Distinct pairs; with a ``turn`` only those that one of their nodes draws in it."""
-    pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-    if turn is None or not len(pairs):
-        return pairs
-    kept = []
-    for draw in _draws(turn):
-        order = np.argsort(mix(mix(pairs[:, 0].view(np.uint64) + np.uint64(draw)) ^ pairs[:, 1].view(np.uint64)))
-        kept += [order[np.unique(pairs[order, side], return_index=True)[1]] for side in (0, 1)]
-    return pairs[np.unique(np.concatenate(kept))]
+    return (cells.withColumn("bucket", F.pmod("cell", F.lit(width)))
+            .select("bucket", "cell", "node", "grp", "n_shingles", "place", "profile").groupBy("bucket")
+            .applyInArrow(pair, "a long, b long").distinct())
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -255,37 +262,39 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     results; a null id stays null and names no component but its own.
 
     Documents with equal sets count as one from the start.  In each of several
-    turns every document is tested against four that it draws from the other
-    components, until a turn finds few links.  Then every pair between the
-    components that are left is tested.  So a large group of near copies costs
-    a few tests for each member, and no link between components is missed.
+    turns every document is tested against a few of other components that share
+    one of four shingles with it, until a turn joins few components.  Then every
+    pair between the components that are left is tested.  So a large group of near
+    copies costs a few tests for each member, and no link between components is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = saved(signatures(docs, width, percent), "signatures")
     classes = saved(signed.where("node IS NOT NULL").dropDuplicates(["node"]), "classes")
     shared = saved(_shared_prefixes(classes).join(classes.select("node", "n_shingles", "profile"), "node"), "shared")
-    groups = None
+    groups, n_joined = None, 0
 
     def grouped(rows: DataFrame) -> DataFrame:
         if groups is None:
             return rows.withColumn("grp", F.col("node"))
         return rows.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
 
-    def link(rows: DataFrame, turn: int | None = None) -> int:
-        nonlocal groups
-        found = _verified(_candidates(grouped(rows), percent, turn), classes, docs, width, percent)
-        n_links = found.count()
-        if groups is None or n_links:
+    def link(cells: DataFrame, partners: int | None = None) -> int:
+        """Test pairs that meet in ``cells``; returns how many groups fewer there are."""
+        nonlocal groups, n_joined
+        found = _verified(_candidates(grouped(cells), percent, partners), classes, docs, width, percent)
+        before = n_joined
+        if groups is None or not found.isEmpty():
             known = found if groups is None else found.unionByName(groups.toDF("a", "b"))
             groups = connected_components(known)
-        return n_links
+            n_joined = groups.where("node <> component").count()
+        return n_joined - before
 
-    # Groups that still find n links in a turn can have some n * n pairs left to test.
+    # Where a turn still joins n groups, some n * n pairs of groups can be left to test.
     few = classes.count() ** 0.5
     for turn in count():
-        if link(shared.where(F.col("size") > LOOK_AHEAD) if turn else shared, turn) <= few:
+        if link(_drawn_cells(shared, classes, turn), PARTNERS if turn else 1) <= few:
             break
-    link(shared)
+    link(_all_cells(shared))
     groups = groups.withColumnRenamed("node", "member")
     labelled = signed.join(groups, signed["node"] == groups["member"], "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
